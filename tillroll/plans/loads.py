@@ -121,18 +121,32 @@ def _store_steps(fetched: DataFrame) -> DataFrame:
     return df.withColumn("staff_numbers", F.coalesce(F.col("staff_numbers"), F.lit(0.0)).cast("int"))
 
 
+def store_type_and_coordinates(df: DataFrame, keep_missing: bool = False) -> DataFrame:
+    """The last steps: normalise the store type, then check the coordinates."""
+    return _store_finish(df, keep_missing)
+
+
 def _store_finish(df: DataFrame, keep_missing: bool) -> DataFrame:
     df = df.withColumn("store_type", capitalize(strip_outer("store_type")))
     return df.where(coordinates_valid(F.col("latitude"), F.col("longitude"), keep_missing))
 
 
+def store_steps(fetched: DataFrame) -> DataFrame:
+    """Store cleaning up to (not including) the first-row-per-code step."""
+    return _store_steps(fetched)
+
+
+def store_winners(steps: DataFrame) -> DataFrame:
+    """The first row per store code, in store-number order."""
+    return dedup_first(steps, ["store_code"], ["store_number"])
+
+
 def clean_stores(fetched: DataFrame, keep_missing: bool = False) -> DataFrame:
     """Clean fetched store records (one per store number) into the store dimension.
 
     With ``keep_missing`` a store lacking coordinates (the web portal) stays.
     """
-    df = _store_steps(fetched)
-    df = dedup_first(df, ["store_code"], ["store_number"])
+    df = store_winners(_store_steps(fetched))
     return _store_finish(df, keep_missing).select(*STORE_COLUMNS)
 
 
