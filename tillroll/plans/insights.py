@@ -15,7 +15,7 @@ from tillroll.operators.analytics import attach_total, percent_of, revenue_by, t
 from tillroll.operators.cleaning import sales_channel
 from tillroll.plans.warehouse import Warehouse
 
-QTY = F.col("product_quantity")
+QTY = "product_quantity"
 
 
 def _dated(orders: DataFrame, dates: DataFrame, *date_cols: str) -> DataFrame:

@@ -118,7 +118,7 @@ def _store_steps(fetched: DataFrame) -> DataFrame:
                          "staff_numbers": coerce_number("staff_numbers")})
     df = require_values(df, ["address", "locality", "store_code"])
     df = parse_inferred_dates(df, "opening_date", ["store_number"], STRICT_DATE_FORMATS)
-    return df.withColumn("staff_numbers", F.coalesce(F.col("staff_numbers"), F.lit(0.0)).cast("int"))
+    return df.withColumn("staff_numbers", F.coalesce(F.col("staff_numbers"), F.lit(0.0)).try_cast("int"))
 
 
 def store_type_and_coordinates(df: DataFrame, keep_missing: bool = False) -> DataFrame:
