@@ -147,21 +147,6 @@ def last_by(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Data
     return lasts.select(*keys, "_last.*").select(*df.columns)
 
 
-def first_rank_flag(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                    flag: str = "_is_first") -> DataFrame:
-    """Mark the first row per key, keeping every row (for reject reporting).
-
-    The first row's order value per key comes from an aggregate with partial
-    aggregation; joining it back marks the winner without a per-key sort.
-    """
-    order = F.struct(*[F.col(c) for c in order_by])
-    firsts = (df.groupBy(*keys).agg(F.min(order).alias("_first_order")))
-    cond = [df[k].eqNullSafe(firsts[k]) for k in keys]
-    joined = df.join(firsts, on=cond, how="left")
-    return (joined.withColumn(flag, F.struct(*[df[c] for c in order_by]) == F.col("_first_order"))
-            .drop("_first_order", *[firsts[k] for k in keys]))
-
-
 def union_by_name(dfs: Sequence[DataFrame]) -> DataFrame:
     """Union-all aligned by column name; absent columns become NULL."""
     out = dfs[0]
