@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillroll import tables
 from tillroll.plans import ingest, loads
 from tillroll.sources.documents import read_document_tables
-from tillroll.sources.files import (DATE_TEXT_COLUMNS, PRODUCT_TEXT_COLUMNS, read_column_json, read_csv_text,
+from tillroll.sources.files import (DATE_TEXT_COLUMNS, PRODUCT_TEXT_COLUMNS, read_json_table, read_csv,
                                     write_column_json, write_csv)
-from tillroll.sources.service import fetch_replies, latest_successes, pending_keys
+from tillroll.sources.service import fetch_records, latest_successes, pending_keys
 
 
 def fresh(scratch, name):
@@ -62,7 +62,7 @@ def fake_service(url, headers, timeout):
 
 def test_fetch_retries_and_side_output(spark):
     keys = spark.range(8).withColumnRenamed("id", "store_number")
-    replies = fetch_replies(keys, "http://service/stores/{key}", transport=fake_service, backoff=0.0,
+    replies = fetch_records(keys, "http://service/stores/{key}", transport=fake_service, backoff=0.0,
                             partitions=2).cache()
     ok = {r.store_number: r.store_code for r in latest_successes(replies).collect()}
     assert ok == {k: f"S-{k}" for k in range(8) if k != 3}
@@ -97,7 +97,7 @@ def test_csv_round_trip_with_odd_values(spark, scratch):
     df = spark.createDataFrame(rows, "csv_row bigint, " + ", ".join(f"{c} string" for c in PRODUCT_TEXT_COLUMNS))
     folder = fresh(scratch, "csv")
     write_csv(df, folder)
-    got = {r.csv_row: r for r in read_csv_text(spark, folder, PRODUCT_TEXT_COLUMNS).collect()}
+    got = {r.csv_row: r for r in read_csv(spark, folder, PRODUCT_TEXT_COLUMNS).collect()}
     assert got[0].product_name == 'Lamp, "deluxe"' and got[0].product_price == "£1,200.00"
     assert got[1].product_name == "  padded  " and got[1].category == "line\nbreak"
     assert got[1].product_price is None and got[1].weight is None and got[1].date_added is None
@@ -108,6 +108,6 @@ def test_column_json_round_trip(spark, sf001, scratch):
     details = tables.read_source(spark, sf001, tables.DATE_DETAILS)
     folder = fresh(scratch, "json")
     write_column_json(details, folder, rows_per_document=700)
-    back = read_column_json(spark, folder)
+    back = read_json_table(spark, folder)
     cols = ["row_label", *DATE_TEXT_COLUMNS]
     assert rows_of(back, cols) == rows_of(details, cols)

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators.analytics import next_in_order, running_max_before
+from tillroll.operators.analytics import next_event, running_max_before
 from tillroll.plans import checks, reports
 from tillroll.plans.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ def test_gaps_match_brute_force(spark, sf001):
     wh = Warehouse(spark, sf001)
     times = reports.distinct_sale_times(wh.dates)
     got = {(r.year, r.sale_time): r.n for r in
-           next_in_order(times, ["year"], "sale_time", F.date_trunc("day", "sale_time"), "n").collect()}
+           next_event(times, ["year"], "sale_time", F.date_trunc("day", "sale_time"), "n").collect()}
     by_year = {}
     for (year, t) in got:
         by_year.setdefault(year, []).append(t)
@@ -95,3 +95,20 @@ def test_hot_store_does_not_change_channel_totals(spark):
     web = [q for s, _, q in rows if s == "WEB-1"]
     off = [q for s, _, q in rows if s != "WEB-1"]
     assert got == {"web": (len(web), sum(web)), "offline": (len(off), sum(off))}
+
+
+def test_both_mean_gap_forms_agree(spark, sf001):
+    wh = Warehouse(spark, sf001)
+    fast = {r.year: r.avg_time_difference_seconds for r in reports.longest_mean_gaps(wh.dates, k=1000).collect()}
+    slow = {r.year: r.avg_time_difference.total_seconds() for r in reports.mean_gaps_by_window(wh.dates).collect()}
+    assert fast.keys() == slow.keys()
+    for y in fast:
+        assert fast[y] == pytest.approx(slow[y], abs=1e-3)
+
+
+def test_unknown_dataset_raises(spark, sf001):
+    from tillroll.plans import loads
+    with pytest.raises(ValueError):
+        loads.load_dataset(spark, "nope", sf001)
+    with pytest.raises(ValueError):
+        loads.land_raw(spark, "orders", sf001)

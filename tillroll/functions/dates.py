@@ -92,6 +92,11 @@ def assemble_timestamp(year, month, day, clock, clock_pattern: str = CLOCK_TIME)
                   text.try_cast("timestamp_ntz"))
 
 
+def time_between(start, end) -> Column:
+    """The interval from ``start`` to ``end`` (day-time interval)."""
+    return _col(end) - _col(start)
+
+
 def seconds_between(start, end) -> Column:
     """Seconds from ``start`` to ``end`` as a double (microsecond precision)."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / 1e6

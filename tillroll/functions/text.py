@@ -25,6 +25,18 @@ def strip_outer(c) -> Column:
     return F.regexp_replace(_col(c), OUTER_SPACE, "")
 
 
+def normalize_text(c, case: str | None = None, strip: bool = False) -> Column:
+    """Optionally strip outer white space, then upper- or lower-case."""
+    c = _col(c)
+    if strip:
+        c = strip_outer(c)
+    if case == "upper":
+        c = F.upper(c)
+    elif case == "lower":
+        c = F.lower(c)
+    return c
+
+
 def capitalize(c) -> Column:
     """First character upper case, the rest lower case ('mary ANN' -> 'Mary ann')."""
     c = _col(c)

@@ -15,6 +15,57 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def line_revenue(price: Column, quantity: Column) -> Column:
+    """Revenue of an order line: price times quantity, in exact decimal."""
+    return price * quantity
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a dimension on its key; with ``inner``, orphan and NULL keys drop out."""
+    return fact.join(dim, key, how)
+
+
+def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    """Join the fact to several dimensions in turn, each on its own key."""
+    for dim, key in dims:
+        fact = join_dimension(fact, dim, key)
+    return fact
+
+
+def count_by(df: DataFrame, keys: Sequence[str], col: str, alias: str) -> DataFrame:
+    """Non-NULL values of ``col`` per group (the NULL group of a key counted on itself gives 0)."""
+    return df.groupBy(*keys).agg(F.count(col).alias(alias))
+
+
+def sum_by(df: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+    """Sums of columns or expressions per group; an all-NULL group gives NULL."""
+    return df.groupBy(*keys).agg(*[F.sum(expr).alias(name) for name, expr in measures.items()])
+
+
+def grand_total(df: DataFrame, sums: dict[str, Column] | None = None,
+                means: dict[str, Column] | None = None) -> DataFrame:
+    """One row of whole-table sums and means."""
+    aggs = [F.sum(e).alias(n) for n, e in (sums or {}).items()]
+    aggs += [F.avg(e).alias(n) for n, e in (means or {}).items()]
+    return df.agg(*aggs)
+
+
+def filter_groups(grouped: DataFrame, cond: Column) -> DataFrame:
+    """Keep groups whose aggregate or key satisfies ``cond`` (SQL HAVING)."""
+    return grouped.where(cond)
+
+
+def mean_interval(df: DataFrame, keys: Sequence[str], col: str, alias: str) -> DataFrame:
+    """Average of an interval column per group."""
+    return df.groupBy(*keys).agg(F.avg(col).alias(alias))
+
+
+def sort_rows(df: DataFrame, by: Sequence[tuple[str, bool]]) -> DataFrame:
+    """Sort by (column, descending) pairs; NULL sorts as the largest value either way."""
+    order = [F.col(c).desc_nulls_first() if desc else F.col(c).asc_nulls_last() for c, desc in by]
+    return df.orderBy(*order)
+
+
 def revenue_by(lines: DataFrame, products: DataFrame, keys: Sequence[str],
                price_col: str = "product_price") -> DataFrame:
     """Per ``keys``: total_sales, units, qty_rows and order_count of lines matching a product.
@@ -27,9 +78,9 @@ def revenue_by(lines: DataFrame, products: DataFrame, keys: Sequence[str],
     qty = F.col("product_quantity")
     per_product = lines.groupBy("product_code", *keys).agg(
         F.sum(qty).alias("_units"), F.count(qty).alias("_qty_rows"), F.count(F.lit(1)).alias("_lines"))
-    priced = per_product.join(products.select("product_code", price_col), "product_code", "inner")
+    priced = join_dimension(per_product, products.select("product_code", price_col), "product_code")
     return priced.groupBy(*keys).agg(
-        F.sum(F.col(price_col) * F.col("_units")).cast("decimal(38,2)").alias("total_sales"),
+        F.sum(line_revenue(F.col(price_col), F.col("_units"))).cast("decimal(38,2)").alias("total_sales"),
         F.sum("_units").alias("units"),
         F.sum("_qty_rows").alias("qty_rows"),
         F.sum("_lines").alias("order_count"))
@@ -50,7 +101,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def next_in_order(df: DataFrame, group: Sequence[str], time_col: str, bucket: Column,
+def next_event(df: DataFrame, group: Sequence[str], time_col: str, bucket: Column,
                   next_col: str = "next_value") -> DataFrame:
     """Add the next larger ``time_col`` within ``group`` (NULL for the last).
 

@@ -78,12 +78,36 @@ def card_number_length(c: Column) -> Column:
     return F.length(F.translate(c, " -", ""))
 
 
+def filter_card_length(df: DataFrame, col: str = "card_number", lo: int = 13, hi: int = 19,
+                       length_col: str = "card_number_length") -> DataFrame:
+    """Add the card number's length (spaces and hyphens ignored) and keep lo..hi; the number is unchanged."""
+    return df.withColumn(length_col, card_number_length(F.col(col))).where(F.col(length_col).between(lo, hi))
+
+
+def flag_digits(df: DataFrame, col: str, flag: str) -> DataFrame:
+    """Add ``flag``: true for non-empty all-ASCII-digit text, false otherwise (NULL included)."""
+    return df.withColumn(flag, is_ascii_digits(F.col(col)))
+
+
+def null_unless(df: DataFrame, col: str, cond: Column) -> DataFrame:
+    """Set ``col`` to NULL where ``cond`` does not hold; the row stays."""
+    return df.withColumn(col, F.when(cond, F.col(col)))
+
+
+def fill_constant(df: DataFrame, col: str, value) -> DataFrame:
+    """Replace NULLs in ``col`` with a constant."""
+    return df.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast columns (numbers truncate toward zero); values that do not fit become NULL."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
 def flag_and_null_invalid_cards(df: DataFrame, col: str = "card_number",
                                 flag: str = "is_card_number_valid") -> DataFrame:
     """Flag card numbers that are all ASCII digits; set the others to NULL."""
-    valid = is_ascii_digits(F.col(col))
-    return (df.withColumn(flag, valid)
-            .withColumn(col, F.when(F.col(flag), F.col(col))))
+    return null_unless(flag_digits(df, col, flag), col, F.col(flag))
 
 
 def sales_channel(store_code: Column, prefix: str = "WEB") -> Column:

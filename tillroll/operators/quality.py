@@ -19,7 +19,7 @@ from tillroll.functions.text import strip_outer
 NULL_LIKE = ("", "null", "n/a", "na", "nan", "none")
 
 
-def key_duplicates(df: DataFrame, key: str) -> DataFrame:
+def count_duplicates(df: DataFrame, key: str) -> DataFrame:
     """Rows, distinct keys (NULL is one key) and rows beyond the first per key."""
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     return (per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
@@ -27,7 +27,7 @@ def key_duplicates(df: DataFrame, key: str) -> DataFrame:
             .withColumn("extra_rows", F.col("row_count") - F.col("distinct_keys")))
 
 
-def uniqueness_report(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def check_unique(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: rows, distinct values (NULL counted as one), duplicates, unique flag."""
     parts = []
     for c in cols:

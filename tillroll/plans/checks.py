@@ -16,7 +16,7 @@ from tillroll.functions.numbers import weight_to_kg, weight_to_kg_unit_aware
 from tillroll.functions.text import is_ascii_digits, title_case
 from tillroll.operators.analytics import running_max_before
 from tillroll.operators.cleaning import coordinates_valid
-from tillroll.operators.quality import key_duplicates, longest_values as longest_of, null_profile, uniqueness_report
+from tillroll.operators.quality import count_duplicates, longest_values as longest_of, null_profile, check_unique
 from tillroll.plans import loads
 from tillroll.plans.warehouse import Warehouse
 
@@ -118,7 +118,7 @@ def late_rows(date_details: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECOND
 def check_product_identifiers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each product identifier is unique after cleaning."""
     listing = tables.read_source(spark, source_dir, tables.PRODUCT_LISTING)
-    return uniqueness_report(loads.product_rows_before_check(listing), loads.PRODUCT_IDENTIFIERS)
+    return check_unique(loads.product_rows_before_check(listing), loads.PRODUCT_IDENTIFIERS)
 
 
 def count_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def count_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for table, key in NATURAL_KEYS:
         df = wh.card_rows if table == tables.CARD_PAGES else wh.raw(table)
-        parts.append(key_duplicates(df, key).select(F.lit(table).alias("table_name"),
+        parts.append(count_duplicates(df, key).select(F.lit(table).alias("table_name"),
                                                     F.lit(key).alias("key_column"), "*"))
     return _union(parts)
 

@@ -19,7 +19,7 @@ from tillroll.plans import loads
 from tillroll.session import state_dir, warehouse_dir
 from tillroll.sources.database import register_landed_tables, snapshot_database
 from tillroll.sources.documents import align_by_header
-from tillroll.sources.service import (STORE_FIELDS, all_successful_bodies, fetch_replies, latest_successes,
+from tillroll.sources.service import (STORE_FIELDS, all_successful_bodies, fetch_records, latest_successes,
                                       pending_keys)
 from tillroll.sources.sinks import merge_latest, read_table
 
@@ -58,7 +58,7 @@ def fetch_and_land(spark: SparkSession, keys: DataFrame, url_template: str, repl
     options = dict(fetch_options)
     if transport is not None:
         options["transport"] = transport
-    replies = fetch_replies(todo, url_template, headers, partitions=partitions,
+    replies = fetch_records(todo, url_template, headers, partitions=partitions,
                             key_col=keys.columns[0], **options)
     replies.write.mode("append").parquet(replies_path)
     return spark.read.parquet(replies_path)

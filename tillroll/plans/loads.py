@@ -15,11 +15,12 @@ from tillroll.functions.dates import (MIXED_DATE_FORMATS, STRICT_DATE_FORMATS, p
                                       parse_inferred_dates, parse_mixed_dates)
 from tillroll.functions.numbers import coerce_number, parse_price, weight_to_kg
 from tillroll.functions.text import capitalize, format_phone, strip_outer
-from tillroll.operators.cleaning import (add_missing_keys, card_number_length, coordinates_valid,
-                                         dedup_first, distinct_rows, drop_columns, drop_incomplete,
-                                         flag_and_null_invalid_cards, impute_mean, null_tokens,
-                                         require_values)
-from tillroll.operators.quality import uniqueness_report
+from tillroll.functions.text import normalize_text
+from tillroll.operators.cleaning import (add_missing_keys, cast_columns, coordinates_valid, dedup_first,
+                                         distinct_rows, drop_columns, drop_incomplete, fill_constant,
+                                         filter_card_length, flag_and_null_invalid_cards, impute_mean,
+                                         null_tokens, require_values)
+from tillroll.operators.quality import check_unique
 from tillroll.session import cut_lineage, warehouse_dir
 from tillroll.sources.documents import align_by_header
 from tillroll.sources.service import latest_successes
@@ -59,7 +60,7 @@ def clean_users(users: DataFrame) -> DataFrame:
     })
     df = dedup_first(df, ["user_uuid"], ["index"])
     df = df.where(F.length("user_uuid") == 36)
-    df = df.withColumns({"country_code": F.upper("country_code"),
+    df = df.withColumns({"country_code": normalize_text("country_code", case="upper"),
                          "phone_number": format_phone("phone_number")})
     return df
 
@@ -96,9 +97,7 @@ def clean_cards(cards: DataFrame, orders_clean: DataFrame | None = None) -> Data
 
 def clean_cards_strict(cards: DataFrame) -> DataFrame:
     """Older card cleaning: plausible lengths and complete rows only."""
-    df = _parse_card_dates(cards)
-    df = df.withColumn("card_number_length", card_number_length(F.col("card_number")))
-    df = df.where(F.col("card_number_length").between(13, 19))
+    df = filter_card_length(_parse_card_dates(cards))
     return drop_incomplete(df.select(*STRICT_CARD_COLUMNS))
 
 
@@ -118,7 +117,7 @@ def _store_steps(fetched: DataFrame) -> DataFrame:
                          "staff_numbers": coerce_number("staff_numbers")})
     df = require_values(df, ["address", "locality", "store_code"])
     df = parse_inferred_dates(df, "opening_date", ["store_number"], STRICT_DATE_FORMATS)
-    return df.withColumn("staff_numbers", F.coalesce(F.col("staff_numbers"), F.lit(0.0)).try_cast("int"))
+    return cast_columns(fill_constant(df, "staff_numbers", 0.0), {"staff_numbers": "int"})
 
 
 def store_type_and_coordinates(df: DataFrame, keep_missing: bool = False) -> DataFrame:
@@ -158,8 +157,8 @@ def product_rows_before_check(listing: DataFrame) -> DataFrame:
     df = df.withColumn("converted_weight", weight_to_kg("weight"))
     df = drop_incomplete(df)
     df = df.withColumns({
-        "product_name": F.lower(strip_outer("product_name")),
-        "category": F.lower(strip_outer("category")),
+        "product_name": normalize_text("product_name", case="lower", strip=True),
+        "category": normalize_text("category", case="lower", strip=True),
         "product_price": parse_price("product_price"),
         "date_added": parse_mixed_dates("date_added", MIXED_DATE_FORMATS),
     })
@@ -187,7 +186,7 @@ def checked_products(listing: DataFrame) -> DataFrame:
     materialised data; the check result is three rows.
     """
     before = cut_lineage(product_rows_before_check(listing))
-    report = uniqueness_report(before, PRODUCT_IDENTIFIERS).collect()
+    report = check_unique(before, PRODUCT_IDENTIFIERS).collect()
     repeated = [r["column_name"] for r in report if not r["is_unique"]]
     if repeated:
         raise IdentifierError(f"product identifiers repeat in: {repeated}")
@@ -293,3 +292,33 @@ def land_raw_stores(spark: SparkSession, source_dir: str, warehouse: str | None
     """Land the fetched store records uncleaned, so cleaning reruns without the service."""
     fetched = fetched_stores(tables.read_source(spark, source_dir, tables.STORE_REPLIES))
     return replace_table(fetched, _target(spark, warehouse, "store_data_raw"))
+
+
+# Loads by dataset name: the six sources of the star schema.
+LOADS = {
+    "users": load_users,
+    "card_details": load_card_details,
+    "store_details": load_store_details,
+    "products": load_products,
+    "orders": load_orders,
+    "date_times": load_date_times,
+}
+# Uncleaned landings, for sources that are expensive to extract again.
+RAW_LANDINGS = {
+    "card_details": land_raw_cards,
+    "store_details": land_raw_stores,
+}
+
+
+def load_dataset(spark: SparkSession, dataset: str, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Extract, clean and replace one dataset by name; an unknown name raises."""
+    if dataset not in LOADS:
+        raise ValueError(f"unknown dataset {dataset!r}; expected one of {sorted(LOADS)}")
+    return LOADS[dataset](spark, source_dir, warehouse)
+
+
+def land_raw(spark: SparkSession, dataset: str, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Land one dataset uncleaned by name; an unknown name raises."""
+    if dataset not in RAW_LANDINGS:
+        raise ValueError(f"no raw landing for {dataset!r}; expected one of {sorted(RAW_LANDINGS)}")
+    return RAW_LANDINGS[dataset](spark, source_dir, warehouse)

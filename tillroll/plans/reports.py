@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import assemble_timestamp, seconds_between
-from tillroll.operators.analytics import (attach_total, next_in_order, percent_of, revenue_by,
-                                          top_k)
+from tillroll.functions.dates import time_between
+from tillroll.operators.analytics import (attach_total, count_by, filter_groups, join_dimension, mean_interval,
+                                          next_event, percent_of, revenue_by, sort_rows, sum_by, top_k)
 from tillroll.operators.cleaning import add_sales_channel as with_channel
 from tillroll.plans.warehouse import Warehouse
 
@@ -24,28 +25,26 @@ DEFAULT_COUNTRY = "DE"
 # --- store counts ---------------------------------------------------------
 
 def count_stores_by_country(stores: DataFrame) -> DataFrame:
-    out = stores.groupBy("country_code").agg(F.count("country_code").alias("total_no_stores"))
-    return out.orderBy(F.col("total_no_stores").desc(), F.col("country_code").asc_nulls_last())
+    out = count_by(stores, ["country_code"], "country_code", "total_no_stores")
+    return sort_rows(out, [("total_no_stores", True), ("country_code", False)])
 
 
 def localities_with_many_stores(stores: DataFrame, min_stores: int = 10) -> DataFrame:
-    out = (stores.groupBy("locality").agg(F.count("locality").alias("count"))
-           .where(F.col("count") >= min_stores))
-    return out.orderBy(F.col("count").desc(), F.col("locality").asc_nulls_last())
+    out = filter_groups(count_by(stores, ["locality"], "locality", "count"), F.col("count") >= min_stores)
+    return sort_rows(out, [("count", True), ("locality", False)])
 
 
 def total_staff_by_country(stores: DataFrame) -> DataFrame:
-    out = stores.groupBy("country_code").agg(F.sum("staff_numbers").cast("bigint").alias("total_staff"))
-    return (out.select("total_staff", "country_code")
-            .orderBy(F.col("total_staff").desc_nulls_first(), F.col("country_code").asc_nulls_last()))
+    out = sum_by(stores, ["country_code"], {"total_staff": F.col("staff_numbers").cast("bigint")})
+    return sort_rows(out.select("total_staff", "country_code"), [("total_staff", True), ("country_code", False)])
 
 
 # --- revenue by time ------------------------------------------------------
 
 def revenue_by_year_month(orders: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
     """total_sales, units and order_count per (year, month) of orders with a product and a date."""
-    dated = orders.select("date_uuid", "product_code", "product_quantity").join(
-        dates.select("date_uuid", "year", "month"), "date_uuid", "inner")
+    dated = join_dimension(orders.select("date_uuid", "product_code", "product_quantity"),
+                           dates.select("date_uuid", "year", "month"), "date_uuid")
     return revenue_by(dated, products, ["year", "month"])
 
 
@@ -134,10 +133,22 @@ def longest_mean_gaps(dates: DataFrame, k: int = 5) -> DataFrame:
     return top_k(gaps, [F.col("avg_time_difference_seconds").desc_nulls_first(), F.col("year").asc_nulls_last()], k)
 
 
+def mean_gaps_by_window(dates: DataFrame) -> DataFrame:
+    """The mean gap per year taken the long way: next sale time, interval, average.
+
+    Equal to ``longest_mean_gaps`` before its top-k; kept to cross-check it.
+    """
+    times = distinct_sale_times(dates)
+    nexts = next_event(times, ["year"], "sale_time", F.date_trunc("hour", F.col("sale_time")), "next_sale_time")
+    gaps = nexts.where(F.col("next_sale_time").isNotNull()).withColumn(
+        "gap", time_between("sale_time", "next_sale_time"))
+    return mean_interval(gaps, ["year"], "gap", "avg_time_difference")
+
+
 def gaps_between_sales(dates: DataFrame) -> DataFrame:
     """Every distinct sale time with the next one of the same year and the gap in seconds."""
     times = distinct_sale_times(dates)
-    nexts = next_in_order(times, ["year"], "sale_time", F.date_trunc("hour", F.col("sale_time")),
+    nexts = next_event(times, ["year"], "sale_time", F.date_trunc("hour", F.col("sale_time")),
                           "next_sale_time")
     return nexts.select("year", "sale_time", "next_sale_time",
                         seconds_between("sale_time", "next_sale_time").alias("gap_seconds"))

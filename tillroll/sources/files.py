@@ -30,7 +30,7 @@ def write_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str],
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str],
                   tokens: Sequence[str] = NULL_TOKENS, key: str | None = "csv_row") -> DataFrame:
     """Read CSV files with a header under a fixed all-text schema.
 
@@ -64,7 +64,7 @@ def write_column_json(df: DataFrame, path: str, label: str = "row_label",
     docs.select(F.to_json(F.struct(*columns)).alias("value")).write.mode("overwrite").text(path)
 
 
-def read_column_json(spark: SparkSession, path: str, label: str = "row_label",
+def read_json_table(spark: SparkSession, path: str, label: str = "row_label",
                      columns: Sequence[str] = DATE_TEXT_COLUMNS, multi_line: bool = False) -> DataFrame:
     """Read column-wise JSON documents back into one row per label.
 

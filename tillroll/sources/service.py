@@ -42,7 +42,7 @@ def http_get(url: str, headers: dict[str, str], timeout: float) -> tuple[int, st
         return 503, None
 
 
-def fetch_replies(keys: DataFrame, url_template: str, headers: dict[str, str] | None = None,
+def fetch_records(keys: DataFrame, url_template: str, headers: dict[str, str] | None = None,
                   transport: Callable[[str, dict[str, str], float], tuple[int, str | None]] = http_get,
                   timeout: float = 10.0, max_attempts: int = 3, backoff: float = 0.5,
                   partitions: int | None = None, key_col: str = "store_number") -> DataFrame:
