@@ -9,6 +9,8 @@ import pytest
 
 from tillroll import tables
 from tillroll.plans import checks, duckdb_sql as sql, ingest, insights, loads, reports
+from tillroll.plans.warehouse import build_sales_warehouse
+from tillroll.streaming import jobs as streams
 
 CASES = {
     "load_users": (loads.load_users, sql.LOAD_USERS_SQL),
@@ -51,6 +53,26 @@ CASES = {
     "resume_store_fetch": (ingest.resume_store_fetch, sql.RESUME_STORE_FETCH_SQL),
     "reject_date_details": (checks.reject_date_details, sql.REJECT_DATE_DETAILS_SQL),
     "restart_order_load": (ingest.restart_order_load, sql.LOAD_ORDERS_SQL),
+    "read_card_documents": (ingest.read_card_documents, sql.READ_CARD_DOCUMENTS_SQL),
+    "load_card_details": (loads.load_card_details, sql.LOAD_CARD_DETAILS_SQL),
+    "load_card_details_strict": (loads.load_card_details_strict, sql.LOAD_CARD_DETAILS_STRICT_SQL),
+    "missing_card_placeholders": (checks.missing_card_placeholders, sql.MISSING_CARD_PLACEHOLDERS_SQL),
+    "card_number_quality": (checks.card_number_quality, sql.CARD_NUMBER_QUALITY_SQL),
+    "revenue_by_card_provider": (insights.revenue_by_card_provider, sql.REVENUE_BY_CARD_PROVIDER_SQL),
+    "orders_with_expired_cards": (insights.orders_with_expired_cards, sql.ORDERS_WITH_EXPIRED_CARDS_SQL),
+    "count_duplicate_keys": (checks.count_duplicate_keys, sql.COUNT_DUPLICATE_KEYS_SQL),
+    "orphan_order_keys": (checks.orphan_order_keys, sql.ORPHAN_ORDER_KEYS_SQL),
+    "longest_values": (checks.longest_values, sql.LONGEST_VALUES_SQL),
+    "profile_null_rates": (checks.profile_null_rates, sql.PROFILE_NULL_RATES_SQL),
+    "reject_store_details": (checks.reject_store_details, sql.REJECT_STORE_DETAILS_SQL),
+    "late_sale_times": (checks.late_sale_times, sql.LATE_SALE_TIMES_SQL),
+    "upsert_store_details": (ingest.upsert_store_details, sql.UPSERT_STORE_DETAILS_SQL),
+    "upsert_orders_by_index": (ingest.upsert_orders_by_index, sql.UPSERT_ORDERS_BY_INDEX_SQL),
+    "stream_daily_channel_sales": (streams.stream_daily_channel_sales, sql.STREAM_DAILY_CHANNEL_SALES_SQL),
+    "customer_order_summary": (insights.customer_order_summary, sql.CUSTOMER_ORDER_SUMMARY_SQL),
+    "user_age_at_join": (insights.user_age_at_join, sql.USER_AGE_AT_JOIN_SQL),
+    "build_sales_warehouse": (build_sales_warehouse, sql.BUILD_SALES_WAREHOUSE_SQL),
+    "snapshot_source_database": (ingest.snapshot_source_database, sql.SNAPSHOT_SOURCE_DATABASE_SQL),
 }
 
 

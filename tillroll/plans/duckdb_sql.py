@@ -373,3 +373,255 @@ UNION ALL
 SELECT row_label, date_uuid, 'duplicate_uuid' FROM
   (SELECT *, row_number() OVER (PARTITION BY date_uuid ORDER BY row_label) AS rn FROM r WHERE reason IS NULL)
 WHERE rn > 1"""
+
+
+# --- card documents ------------------------------------------------------------
+
+_CARD_FIELDS = ["card_number", "expiry_date", "card_provider", "date_payment_confirmed"]
+
+CARD_ROWS_CTE = """
+hdr AS (SELECT doc_path, page, cells AS header FROM card_pages WHERE "row" = 0),
+card_rows AS (
+  SELECT c.doc_path, c.page, c."row",
+""" + ",\n".join(f"         CASE WHEN coalesce(list_position(h.header, '{f}'), 0) > 0 "
+                 f"THEN c.cells[list_position(h.header, '{f}')] END AS {f}" for f in _CARD_FIELDS) + """
+  FROM card_pages c LEFT JOIN hdr h ON c.doc_path = h.doc_path AND c.page = h.page WHERE c."row" > 0)"""
+
+_EXPIRY = ("CASE WHEN regexp_matches(expiry_date, '^[0-9]{2}/[0-9]{2}$') "
+           "AND CAST(substr(expiry_date, 1, 2) AS INTEGER) BETWEEN 1 AND 12 "
+           "THEN make_date(CASE WHEN CAST(substr(expiry_date, 4, 2) AS INTEGER) >= 69 "
+           "THEN 1900 + CAST(substr(expiry_date, 4, 2) AS INTEGER) ELSE 2000 + CAST(substr(expiry_date, 4, 2) AS INTEGER) END, "
+           "CAST(substr(expiry_date, 1, 2) AS INTEGER), 1) END")
+
+CLEAN_CARD_ROWS_CTE = CARD_ROWS_CTE + f""",
+c_fmt AS (SELECT {_format_index('date_payment_confirmed')} AS f FROM card_rows
+          WHERE date_payment_confirmed IS NOT NULL ORDER BY doc_path, page, "row" LIMIT 1),
+card_parsed AS (
+  SELECT doc_path, page, "row", card_number AS raw_card_number,
+         coalesce(regexp_matches(card_number, '^[0-9]+$'), false) AS is_card_number_valid,
+         {_EXPIRY} AS expiry_date, card_provider,
+         {_with_format('date_payment_confirmed', '(SELECT f FROM c_fmt)')} AS date_payment_confirmed
+  FROM card_rows),
+clean_card_rows AS (
+  SELECT doc_path, page, "row", CASE WHEN is_card_number_valid THEN raw_card_number END AS card_number,
+         expiry_date, card_provider, date_payment_confirmed, is_card_number_valid, raw_card_number
+  FROM card_parsed)"""
+
+READ_CARD_DOCUMENTS_SQL = _with(CARD_ROWS_CTE) + "SELECT * FROM card_rows"
+
+LOAD_CARD_DETAILS_SQL = _with(CLEAN_CARD_ROWS_CTE, ORDERS_CTE) + """
+SELECT card_number, expiry_date, card_provider, date_payment_confirmed, is_card_number_valid FROM clean_card_rows
+UNION ALL
+SELECT DISTINCT card_number, NULL, NULL, NULL, NULL FROM dim_orders
+WHERE card_number IS NOT NULL
+  AND card_number NOT IN (SELECT card_number FROM clean_card_rows WHERE card_number IS NOT NULL)"""
+
+LOAD_CARD_DETAILS_STRICT_SQL = _with(CLEAN_CARD_ROWS_CTE) + """
+SELECT * FROM (
+  SELECT raw_card_number AS card_number, expiry_date, card_provider, date_payment_confirmed,
+         CAST(length(replace(replace(raw_card_number, ' ', ''), '-', '')) AS INTEGER) AS card_number_length
+  FROM clean_card_rows)
+WHERE card_number_length BETWEEN 13 AND 19 AND card_number IS NOT NULL AND expiry_date IS NOT NULL
+  AND card_provider IS NOT NULL AND date_payment_confirmed IS NOT NULL"""
+
+MISSING_CARD_PLACEHOLDERS_SQL = _with(CLEAN_CARD_ROWS_CTE, ORDERS_CTE) + """
+SELECT card_number, CAST(COUNT(*) AS BIGINT) AS order_count FROM dim_orders
+WHERE card_number IS NOT NULL
+  AND card_number NOT IN (SELECT card_number FROM clean_card_rows WHERE card_number IS NOT NULL)
+GROUP BY card_number"""
+
+_VALID = "coalesce(regexp_matches(card_number, '^[0-9]+$'), false)"
+
+CARD_NUMBER_QUALITY_SQL = _with(CARD_ROWS_CTE) + f"""
+SELECT 'orders_table' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count,
+       CAST(COUNT(*) FILTER (WHERE {_VALID}) AS BIGINT) AS valid_count,
+       CAST(COUNT(*) FILTER (WHERE card_number IS NOT NULL AND NOT {_VALID}) AS BIGINT) AS invalid_count,
+       CAST(COUNT(*) FILTER (WHERE card_number IS NULL) AS BIGINT) AS null_count FROM orders_table
+UNION ALL
+SELECT 'card_pages', COUNT(*), COUNT(*) FILTER (WHERE {_VALID}),
+       COUNT(*) FILTER (WHERE card_number IS NOT NULL AND NOT {_VALID}),
+       COUNT(*) FILTER (WHERE card_number IS NULL) FROM card_rows"""
+
+REVENUE_BY_CARD_PROVIDER_SQL = _with(CLEAN_CARD_ROWS_CTE, PRODUCTS_CTE, ORDERS_CTE) + f"""
+, providers AS (SELECT card_number, card_provider FROM
+    (SELECT *, row_number() OVER (PARTITION BY card_number ORDER BY doc_path, page, "row") AS rn
+     FROM clean_card_rows WHERE card_number IS NOT NULL) WHERE rn = 1)
+SELECT c.card_provider, CAST(COUNT(*) AS BIGINT) AS order_count, CAST(SUM(o.product_quantity) AS BIGINT) AS units,
+       CAST(SUM({_REVENUE}) AS DECIMAL(38,2)) AS total_sales
+FROM dim_orders o JOIN providers c ON o.card_number = c.card_number
+JOIN dim_products p ON o.product_code = p.product_code
+GROUP BY c.card_provider"""
+
+ORDERS_WITH_EXPIRED_CARDS_SQL = _with(CLEAN_CARD_ROWS_CTE, ORDERS_CTE, DATES_CTE) + """
+, expiry AS (SELECT card_number, expiry_date FROM
+    (SELECT *, row_number() OVER (PARTITION BY card_number ORDER BY doc_path, page, "row") AS rn
+     FROM clean_card_rows WHERE card_number IS NOT NULL AND expiry_date IS NOT NULL) WHERE rn = 1),
+sold AS (SELECT o."index", o.card_number,
+                TRY_CAST(printf('%04d-%02d-%02d', d."year", d."month", d."day") AS DATE) AS sale_date
+         FROM dim_orders o JOIN dim_date_times d ON o.date_uuid = d.date_uuid)
+SELECT s."index", s.card_number, s.sale_date, e.expiry_date
+FROM sold s JOIN expiry e ON s.card_number = e.card_number
+WHERE s.sale_date > last_day(e.expiry_date)"""
+
+# --- data checks -------------------------------------------------------------------
+
+_NATURAL_KEYS = [("legacy_users", '"user_uuid"', "legacy_users"), ("orders_table", '"index"', "orders_table"),
+                 ("date_details", "date_uuid", "date_details"), ("product_listing", "product_code", "product_listing"),
+                 ("store_replies", "store_number", "store_replies"), ("card_pages", "card_number", "card_rows")]
+
+COUNT_DUPLICATE_KEYS_SQL = _with(CARD_ROWS_CTE) + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{k.strip(chr(34))}' AS key_column, CAST(COUNT(*) AS BIGINT) AS row_count, "
+    f"CAST(COUNT(DISTINCT {k}) + MAX(CASE WHEN {k} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_keys, "
+    f"CAST(COUNT(*) - COUNT(DISTINCT {k}) - MAX(CASE WHEN {k} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS extra_rows "
+    f"FROM {src}" for t, k, src in _NATURAL_KEYS)
+
+ORPHAN_ORDER_KEYS_SQL = _with(USERS_CTE, STORES_CTE, PRODUCTS_CTE, ORDERS_CTE, DATES_CTE, CLEAN_CARD_ROWS_CTE) + \
+    "\nUNION ALL\n".join(
+        f"""SELECT '{k}' AS key_column, CAST(COUNT(*) AS BIGINT) AS order_count,
+       CAST(COUNT(*) FILTER (WHERE o.{k} IS NULL) AS BIGINT) AS null_count,
+       CAST(COUNT(*) FILTER (WHERE o.{k} IS NOT NULL AND o.{k} NOT IN (SELECT {k} FROM {dim} WHERE {k} IS NOT NULL)) AS BIGINT) AS orphan_count,
+       CAST(coalesce(SUM(o.product_quantity) FILTER (WHERE o.{k} IS NOT NULL AND o.{k} NOT IN (SELECT {k} FROM {dim} WHERE {k} IS NOT NULL)), 0) AS BIGINT) AS orphan_units
+FROM dim_orders o"""
+        for k, dim in [("product_code", "dim_products"), ("store_code", "dim_store_details"),
+                       ("date_uuid", "dim_date_times"), ("user_uuid", "dim_users"), ("card_number", "clean_card_rows")])
+
+_TEXT_COLUMNS = {
+    "legacy_users": (['"index"'], ["first_name", "last_name", "date_of_birth", "company", "email_address", "address",
+                                   "country", "country_code", "phone_number", "join_date", "user_uuid"]),
+    "store_replies": (["store_number", "fetched_at"], ["body"]),
+    "product_listing": (["csv_row"], ["product_name", "product_price", "weight", "category", '"EAN"', "date_added",
+                                      "uuid", "removed", "product_code"]),
+    "orders_table": (["level_0"], ["date_uuid", "first_name", "last_name", "user_uuid", "card_number", "store_code",
+                                   "product_code"]),
+    "date_details": (["row_label"], ['"timestamp"', '"month"', '"year"', '"day"', "time_period", "date_uuid"]),
+}
+
+LONGEST_VALUES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c.strip(chr(34))}' AS column_name,
+       (SELECT CAST(max(length({c})) AS INTEGER) FROM {t}) AS max_length,
+       (SELECT {c} FROM {t} WHERE {c} IS NOT NULL ORDER BY length({c}) DESC, {', '.join(order)} LIMIT 1) AS longest_value"""
+    for t, (order, cols) in _TEXT_COLUMNS.items() for c in cols)
+
+_ALL_COLUMNS = {
+    "legacy_users": ([], ['"index"'], _TEXT_COLUMNS["legacy_users"][1]),
+    "card_pages": (["cells"], ["doc_path", "page", '"row"'], []),
+    "store_replies": ([], ["store_number", "fetched_at", "status"], ["body"]),
+    "product_listing": ([], ["csv_row"], _TEXT_COLUMNS["product_listing"][1]),
+    "orders_table": ([], ["level_0", '"index"', "col_1", "product_quantity"], _TEXT_COLUMNS["orders_table"][1]),
+    "date_details": ([], ["row_label"], _TEXT_COLUMNS["date_details"][1]),
+}
+_LIKE_NULL = "('', 'null', 'n/a', 'na', 'nan', 'none')"
+
+
+def _profile(table: str, col: str, kind: str) -> str:
+    if kind == "text":
+        tokens = rf"COUNT(*) FILTER (WHERE lower(regexp_replace({col}, '^\s+|\s+$', '', 'g')) IN {_LIKE_NULL})"
+    elif kind == "cells":
+        tokens = (rf"COUNT(*) FILTER (WHERE len(list_filter({col}, lambda x: x IS NULL OR "
+                  rf"lower(regexp_replace(x, '^\s+|\s+$', '', 'g')) IN {_LIKE_NULL})) > 0)")
+    else:
+        tokens = "0"
+    return (f"SELECT '{table}' AS table_name, '{col.strip(chr(34))}' AS column_name, CAST(COUNT(*) AS BIGINT) AS row_count, "
+            f"CAST(COUNT(*) - COUNT({col}) AS BIGINT) AS null_count, CAST({tokens} AS BIGINT) AS token_count FROM {table}")
+
+
+PROFILE_NULL_RATES_SQL = "\nUNION ALL\n".join(
+    _profile(t, c, kind) for t, (cells, plain, text) in _ALL_COLUMNS.items()
+    for kind, cols in (("cells", cells), ("plain", plain), ("text", text)) for c in cols)
+
+REJECT_STORE_DETAILS_SQL = _with(STORES_CTE) + """
+SELECT store_number, store_code,
+       CASE WHEN address IS NULL THEN 'address_missing' WHEN locality IS NULL THEN 'locality_missing'
+            ELSE 'store_code_missing' END AS reason
+FROM fetched WHERE address IS NULL OR locality IS NULL OR store_code IS NULL
+UNION ALL
+SELECT store_number, store_code, 'duplicate_code' FROM s3 WHERE rn_code > 1
+UNION ALL
+SELECT store_number, store_code, 'coordinates_invalid' FROM s3
+WHERE rn_code = 1 AND NOT coalesce(lat_p BETWEEN -90 AND 90 AND lon_f BETWEEN -180 AND 180, false)"""
+
+LATE_SALE_TIMES_SQL = """
+WITH t AS (
+  SELECT row_label, date_uuid,
+         CASE WHEN regexp_matches("year", '^[0-9]+$') AND regexp_matches("month", '^[0-9]+$')
+                   AND regexp_matches("day", '^[0-9]+$') AND regexp_matches("timestamp", '^[0-9]{2}:[0-9]{2}:[0-9]{2}$')
+                   AND TRY_CAST("year" AS INTEGER) BETWEEN 0 AND 9999
+              THEN TRY_CAST(printf('%04d-%02d-%02d ', TRY_CAST("year" AS INTEGER), TRY_CAST("month" AS INTEGER),
+                                   TRY_CAST("day" AS INTEGER)) || "timestamp" AS TIMESTAMP) END AS sale_time
+  FROM date_details),
+m AS (SELECT *, max(sale_time) OVER (ORDER BY row_label ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+      FROM t)
+SELECT row_label, date_uuid, sale_time, CAST(trunc(date_diff('microsecond', sale_time, newest) / 1e6) AS BIGINT) AS lateness_seconds
+FROM m WHERE date_diff('microsecond', sale_time, newest) / 1e6 > 86400"""
+
+# --- merges, streams, warehouse ----------------------------------------------------------
+
+UPSERT_STORE_DETAILS_SQL = """
+WITH parsed AS (
+  SELECT store_number, fetched_at,
+         CASE WHEN json_valid(body) THEN TRY_CAST(json_extract(body, '$.index') AS BIGINT) END AS "index",
+""" + ",\n".join(f"         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.{f}') END AS {f}"
+                 for f in _STORE_FIELDS) + """
+  FROM store_replies WHERE status = 200),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY store_code ORDER BY fetched_at DESC, store_number DESC) AS rn
+           FROM parsed WHERE store_code IS NOT NULL)
+SELECT store_code, store_number, fetched_at, "index", address, longitude, lat, locality, staff_numbers, opening_date,
+       store_type, latitude, country_code, continent
+FROM ranked WHERE rn = 1"""
+
+UPSERT_ORDERS_BY_INDEX_SQL = """
+WITH ranked AS (SELECT *, coalesce(regexp_matches(card_number, '^[0-9]+$'), false) AS valid,
+                       row_number() OVER (PARTITION BY "index" ORDER BY level_0 DESC) AS rn FROM orders_table)
+SELECT "index", date_uuid, user_uuid, CASE WHEN valid THEN card_number END AS card_number, store_code, product_code,
+       product_quantity, valid AS is_card_number_valid
+FROM ranked WHERE rn = 1"""
+
+STREAM_REVENUE_BY_MONTH_SQL = _with(PRODUCTS_CTE, ORDERS_CTE, DATES_CTE) + f"""
+SELECT d."year", d."month", CAST(SUM(o.product_quantity) AS BIGINT) AS units,
+       CAST(SUM({_REVENUE}) AS DECIMAL(38,2)) AS total_sales
+FROM dim_orders o JOIN dim_products p ON o.product_code = p.product_code
+JOIN dim_date_times d ON o.date_uuid = d.date_uuid GROUP BY d."year", d."month\""""
+
+STREAM_DAILY_CHANNEL_SALES_SQL = _with(ORDERS_CTE, DATES_CTE) + """
+, dated AS (SELECT o.*, TRY_CAST(printf('%04d-%02d-%02d', d."year", d."month", d."day") AS DATE) AS sale_date
+            FROM dim_orders o JOIN dim_date_times d ON o.date_uuid = d.date_uuid)
+SELECT sale_date, CASE WHEN starts_with(store_code, 'WEB') THEN 'web' WHEN store_code IS NOT NULL THEN 'offline' END AS channel,
+       CAST(COUNT(*) AS BIGINT) AS order_count, CAST(SUM(product_quantity) AS BIGINT) AS units
+FROM dated WHERE sale_date IS NOT NULL GROUP BY 1, 2"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = _with(USERS_CTE, PRODUCTS_CTE, ORDERS_CTE, DATES_CTE) + f"""
+SELECT o.user_uuid, CAST(COUNT(*) AS BIGINT) AS order_count, CAST(SUM(o.product_quantity) AS BIGINT) AS units,
+       CAST(SUM({_REVENUE}) AS DECIMAL(38,2)) AS total_sales,
+       MIN({SALE_TIME.replace('"year"', 'd."year"').replace('"month"', 'd."month"').replace('"day"', 'd."day"').replace('"timestamp"', 'd."timestamp"')}) AS first_sale,
+       MAX({SALE_TIME.replace('"year"', 'd."year"').replace('"month"', 'd."month"').replace('"day"', 'd."day"').replace('"timestamp"', 'd."timestamp"')}) AS last_sale
+FROM dim_orders o JOIN dim_users u ON o.user_uuid = u.user_uuid
+LEFT JOIN dim_products p ON o.product_code = p.product_code
+LEFT JOIN dim_date_times d ON o.date_uuid = d.date_uuid
+GROUP BY o.user_uuid"""
+
+USER_AGE_AT_JOIN_SQL = _with(USERS_CTE) + """
+, aged AS (SELECT country_code,
+                  year(join_date) - year(date_of_birth)
+                  - CASE WHEN month(join_date) > month(date_of_birth)
+                           OR (month(join_date) = month(date_of_birth) AND day(join_date) >= day(date_of_birth))
+                         THEN 0 ELSE 1 END AS age
+           FROM dim_users WHERE date_of_birth IS NOT NULL AND join_date IS NOT NULL AND join_date >= date_of_birth)
+SELECT country_code, CAST(COUNT(*) AS BIGINT) AS user_count, CAST(MIN(age) AS INTEGER) AS min_age,
+       CAST(MAX(age) AS INTEGER) AS max_age, AVG(age) AS avg_age
+FROM aged GROUP BY country_code"""
+
+BUILD_SALES_WAREHOUSE_SQL = _with(USERS_CTE, STORES_CTE, PRODUCTS_CTE, ORDERS_CTE, DATES_CTE, CLEAN_CARD_ROWS_CTE) + """
+SELECT 'dim_card_details' AS table_name, CAST(
+  (SELECT COUNT(*) FROM clean_card_rows) +
+  (SELECT COUNT(DISTINCT card_number) FROM dim_orders WHERE card_number IS NOT NULL
+     AND card_number NOT IN (SELECT card_number FROM clean_card_rows WHERE card_number IS NOT NULL)) AS BIGINT) AS row_count
+UNION ALL SELECT 'dim_date_times', (SELECT COUNT(*) FROM dim_date_times)
+UNION ALL SELECT 'dim_products', (SELECT COUNT(*) FROM dim_products)
+UNION ALL SELECT 'dim_store_details', (SELECT COUNT(*) FROM dim_store_details)
+UNION ALL SELECT 'dim_users', (SELECT COUNT(*) FROM dim_users)
+UNION ALL SELECT 'orders_table', (SELECT COUNT(*) FROM dim_orders)"""
+
+SNAPSHOT_SOURCE_DATABASE_SQL = """
+SELECT 'legacy_users' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count, 12 AS column_count FROM legacy_users
+UNION ALL
+SELECT 'orders_table', COUNT(*), 11 FROM orders_table"""
