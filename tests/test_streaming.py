@@ -72,3 +72,31 @@ def test_store_stream_matches_merge(spark, sf001):
     streamed = sorted((tuple(r) for r in jobs.stream_store_latest(spark, sf001).collect()), key=repr)
     merged = sorted((tuple(r) for r in upsert_store_details(spark, sf001).collect()), key=repr)
     assert streamed == merged
+
+
+class FakeState:
+    """Stands in for Spark's group state in a direct call of the state function."""
+
+    def __init__(self, exists=False):
+        self.exists = exists
+        self.updated = None
+
+    def update(self, value):
+        self.updated = value
+
+
+def test_first_arrival_streams_chunks():
+    import pandas as pd
+
+    def chunk(labels):
+        return pd.DataFrame({"timestamp": "10:00:00", "month": 1, "year": 2020, "day": 1, "time_period": "Morning",
+                             "date_uuid": "x", "row_label": labels})
+
+    state = FakeState()
+    out = pd.concat(list(jobs._first_arrival(("x",), iter([chunk([9, 7]), chunk([3, 12]), chunk([5])]), state)))
+    kept = out[out["reason"].isna()]
+    assert kept["row_label"].tolist() == [3]
+    assert sorted(out[out["reason"] == "duplicate_uuid"]["row_label"]) == [5, 7, 9, 12]
+    assert state.updated == (True,)
+    seen = pd.concat(list(jobs._first_arrival(("x",), iter([chunk([1])]), FakeState(exists=True))))
+    assert seen["reason"].tolist() == ["duplicate_uuid"]

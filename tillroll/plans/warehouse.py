@@ -8,6 +8,7 @@ does not use); built from a written warehouse, each is a Parquet scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,14 +127,20 @@ def build_sales_warehouse(spark: SparkSession, source_dir: str, warehouse: str |
     target = warehouse_dir(spark, warehouse).rstrip("/")
     raw = Warehouse(spark, source_dir)
     products = loads.checked_products(raw.raw(tables.PRODUCT_LISTING))
-    counts = []
-    counts.append(("orders_table", write_counted(raw.orders, f"{target}/orders_table")))
-    orders_written = spark.read.parquet(f"{target}/orders_table")
-    cards = loads.clean_cards(raw.card_rows, orders_written)
-    counts.append(("dim_users", write_counted(raw.users, f"{target}/dim_users")))
-    counts.append(("dim_card_details", write_counted(cards, f"{target}/dim_card_details")))
-    counts.append(("dim_store_details", write_counted(raw.stores, f"{target}/dim_store_details")))
-    counts.append(("dim_products", write_counted(products, f"{target}/dim_products")))
-    counts.append(("dim_date_times", write_counted(raw.dates, f"{target}/dim_date_times")))
+
+    def orders_then_cards() -> list[tuple[str, int]]:
+        rows = write_counted(raw.orders, f"{target}/orders_table")
+        cards = loads.clean_cards(raw.card_rows, spark.read.parquet(f"{target}/orders_table"))
+        return [("orders_table", rows), ("dim_card_details", write_counted(cards, f"{target}/dim_card_details"))]
+
+    def one(name: str, df: DataFrame):
+        return lambda: [(name, write_counted(df, f"{target}/{name}"))]
+
+    work = [orders_then_cards, one("dim_users", raw.users), one("dim_store_details", raw.stores),
+            one("dim_products", products), one("dim_date_times", raw.dates)]
+    # The loads are independent Spark jobs; submitting them together lets the
+    # scheduler run them side by side on a cluster.
+    with ThreadPoolExecutor(max_workers=len(work)) as pool:
+        counts = [row for rows in pool.map(lambda job: job(), work) for row in rows]
     return (spark.createDataFrame(counts, "table_name string, row_count bigint")
             .orderBy(F.col("table_name")))

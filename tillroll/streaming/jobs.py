@@ -158,13 +158,31 @@ KEPT_SCHEMA = ("timestamp string, month int, year int, day int, time_period stri
 
 
 def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per sale id: keep the lowest row label of the first micro-batch that has it."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("row_label", kind="stable")
-    rows["reason"] = "duplicate_uuid"
-    if not state.exists:
-        rows.iloc[0, rows.columns.get_loc("reason")] = None
+    """Per sale id: keep the lowest row label of the first micro-batch that has it.
+
+    The key's rows arrive in Arrow-sized chunks; only the best row so far is
+    held, every other row is emitted as a duplicate at once, so a sale id
+    repeated a million times never sits in memory as a whole.
+    """
+    best = None
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        chunk = chunk.sort_values("row_label", kind="stable")
+        if best is not None and best["row_label"].iloc[0] < chunk["row_label"].iloc[0]:
+            losers = chunk
+        else:
+            losers = chunk.iloc[1:] if best is None else pd.concat([best, chunk.iloc[1:]], ignore_index=True)
+            best = chunk.iloc[:1].copy()
+        if not losers.empty:
+            yield losers.assign(reason="duplicate_uuid")
+    if best is None:
+        return
+    if state.exists:
+        yield best.assign(reason="duplicate_uuid")
+    else:
         state.update((True,))
-    yield rows
+        yield best.assign(reason=None)
 
 
 def stream_sale_times(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
