@@ -112,3 +112,16 @@ def test_unknown_dataset_raises(spark, sf001):
         loads.load_dataset(spark, "nope", sf001)
     with pytest.raises(ValueError):
         loads.land_raw(spark, "orders", sf001)
+
+
+def test_reports_read_the_written_warehouse(spark, sf001, scratch):
+    import os
+    from tillroll.plans import insights
+    from tillroll.plans.warehouse import build_sales_warehouse
+    target = os.path.join(scratch, "written-warehouse")
+    build_sales_warehouse(spark, sf001, target).collect()
+    for job in (reports.sales_share_by_store_type, reports.top_sales_year_months, reports.sale_gap_by_year,
+                insights.cross_border_sales, insights.customer_order_summary):
+        from_sources = sorted(map(tuple, job(spark, sf001).collect()), key=repr)
+        from_tables = sorted(map(tuple, job(spark, sf001, warehouse=target).collect()), key=repr)
+        assert from_sources == from_tables, job.__name__

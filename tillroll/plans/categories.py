@@ -14,7 +14,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringI
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.warehouse import Warehouse
+from tillroll.plans.warehouse import open_warehouse
 
 HOLDOUT_BUCKETS = 5
 NUM_FEATURES = 1 << 18
@@ -52,6 +52,7 @@ def predict_categories(products: DataFrame, seed: int = 42) -> DataFrame:
     return scored.select("product_code", F.col("product_name"), "predicted_category")
 
 
-def predict_product_category(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+def predict_product_category(spark: SparkSession, source_dir: str, seed: int = 42,
+                             warehouse: str | None = None) -> DataFrame:
     """Learn categories from product names and predict the category of every product."""
-    return predict_categories(Warehouse(spark, source_dir).products, seed)
+    return predict_categories(open_warehouse(spark, source_dir, warehouse).products, seed)

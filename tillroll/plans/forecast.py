@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.insights import country_month_revenue
-from tillroll.plans.warehouse import Warehouse
+from tillroll.plans.warehouse import open_warehouse
 
 HORIZON_MONTHS = 12
 FORECAST_SCHEMA = "country_code string, year int, month int, forecast_sales double, history_months int"
@@ -54,7 +54,8 @@ def forecast_revenue(monthly: DataFrame, horizon: int = HORIZON_MONTHS) -> DataF
     return series.groupBy("country_code").applyInPandas(lambda pdf: forecast_series(pdf, horizon), FORECAST_SCHEMA)
 
 
-def forecast_monthly_revenue(spark: SparkSession, source_dir: str, horizon: int = HORIZON_MONTHS) -> DataFrame:
+def forecast_monthly_revenue(spark: SparkSession, source_dir: str, horizon: int = HORIZON_MONTHS,
+                             warehouse: str | None = None) -> DataFrame:
     """Forecast the next twelve months of revenue per store country."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return forecast_revenue(country_month_revenue(wh.orders, wh.products, wh.stores, wh.dates), horizon)

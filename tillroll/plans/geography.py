@@ -25,7 +25,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.warehouse import Warehouse
+from tillroll.plans.warehouse import open_warehouse
 from tillroll.session import cut_lineage
 
 # Mean Earth radius in km.
@@ -235,11 +235,12 @@ def location_clusters(stores: DataFrame, k: int = DEFAULT_CLUSTERS, seed: int =
                                    F.col("centre_longitude")).alias("distance_to_centre_km"))
 
 
-def nearest_store(spark: SparkSession, source_dir: str) -> DataFrame:
+def nearest_store(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """For each store, its nearest other store and the great-circle distance."""
-    return nearest_stores(Warehouse(spark, source_dir).stores)
+    return nearest_stores(open_warehouse(spark, source_dir, warehouse).stores)
 
 
-def store_location_clusters(spark: SparkSession, source_dir: str, k: int = DEFAULT_CLUSTERS) -> DataFrame:
+def store_location_clusters(spark: SparkSession, source_dir: str, k: int = DEFAULT_CLUSTERS,
+                            warehouse: str | None = None) -> DataFrame:
     """Stores clustered into regional groups for territory planning."""
-    return location_clusters(Warehouse(spark, source_dir).stores, k)
+    return location_clusters(open_warehouse(spark, source_dir, warehouse).stores, k)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import digits_only, strip_outer
-from tillroll.plans.warehouse import Warehouse
+from tillroll.plans.warehouse import open_warehouse
 from tillroll.session import cut_lineage
 
 MIN_PHONE_DIGITS = 7
@@ -57,6 +57,6 @@ def connected_accounts(users: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
     return labels.join(sizes, "label").select("user_uuid", F.col("label").alias("cluster_id"), "cluster_size")
 
 
-def user_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+def user_identity_clusters(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Accounts grouped into clusters of one person via shared e-mails or phones."""
-    return connected_accounts(Warehouse(spark, source_dir).users)
+    return connected_accounts(open_warehouse(spark, source_dir, warehouse).users)

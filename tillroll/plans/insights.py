@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import assemble_date, assemble_timestamp, completed_years
 from tillroll.operators.analytics import attach_total, percent_of, revenue_by, top_k
 from tillroll.operators.cleaning import sales_channel
-from tillroll.plans.warehouse import Warehouse
+from tillroll.plans.warehouse import open_warehouse
 
 QTY = "product_quantity"
 
@@ -230,119 +230,126 @@ def country_pairs(orders: DataFrame, users: DataFrame, stores: DataFrame, produc
 
 # --- jobs -----------------------------------------------------------------
 
-def revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_store(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Revenue, units and orders per store."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return store_revenue(wh.orders, wh.products, wh.stores)
 
 
-def revenue_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_country_month(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Monthly revenue per store country."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return country_month_revenue(wh.orders, wh.products, wh.stores, wh.dates).select(
         "country_code", "year", "month", "units", "total_sales")
 
 
-def web_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def web_share_by_month(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Share of monthly revenue taken by web orders (judged by store code)."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return web_share(wh.orders, wh.products, wh.dates)
 
 
-def top_products_by_revenue(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+def top_products_by_revenue(spark: SparkSession, source_dir: str, k: int = 10,
+                            warehouse: str | None = None) -> DataFrame:
     """The ``k`` products with the most revenue."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return best_products(wh.orders, wh.products, k)
 
 
-def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_category(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Revenue and units per product category with each category's share."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return category_shares(wh.orders, wh.products)
 
 
-def sales_by_time_period(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_by_time_period(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Orders, units and revenue per part of day."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return time_period_sales(wh.orders, wh.products, wh.dates)
 
 
-def revenue_by_card_provider(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_card_provider(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Orders and revenue per card provider."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return provider_revenue(wh.orders, wh.products, wh.cleaned_card_rows)
 
 
-def orders_with_expired_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+def orders_with_expired_cards(spark: SparkSession, source_dir: str,
+                              warehouse: str | None = None) -> DataFrame:
     """Orders paid with a card whose expiry month had ended before the sale date."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return expired_card_orders(wh.orders, wh.cleaned_card_rows, wh.dates)
 
 
-def revenue_per_staff_member(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_per_staff_member(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Revenue per employee of each store."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return staff_productivity(store_revenue(wh.orders, wh.products, wh.stores), wh.stores)
 
 
-def year_over_year_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def year_over_year_monthly_revenue(spark: SparkSession, source_dir: str,
+                                   warehouse: str | None = None) -> DataFrame:
     """Monthly revenue beside the same month of the previous year, with growth."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return year_over_year(month_revenue(wh.orders, wh.products, wh.dates))
 
 
-def monthly_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_revenue_running_total(spark: SparkSession, source_dir: str,
+                                  warehouse: str | None = None) -> DataFrame:
     """Monthly revenue with a running total restarting each year."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return running_total_in_year(month_revenue(wh.orders, wh.products, wh.dates))
 
 
-def store_rank_within_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def store_rank_within_country(spark: SparkSession, source_dir: str,
+                              warehouse: str | None = None) -> DataFrame:
     """Rank of each store by revenue among the stores of its country."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return rank_stores_in_country(store_revenue(wh.orders, wh.products, wh.stores))
 
 
-def new_users_by_join_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def new_users_by_join_month(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Users who joined in each month."""
-    return joins_by_month(Warehouse(spark, source_dir).users)
+    return joins_by_month(open_warehouse(spark, source_dir, warehouse).users)
 
 
-def user_age_at_join(spark: SparkSession, source_dir: str) -> DataFrame:
+def user_age_at_join(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Age of users when they joined, per country."""
-    return age_at_join(Warehouse(spark, source_dir).users)
+    return age_at_join(open_warehouse(spark, source_dir, warehouse).users)
 
 
-def store_openings_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def store_openings_by_year(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stores opened per year and store type."""
-    return openings_by_year(Warehouse(spark, source_dir).stores)
+    return openings_by_year(open_warehouse(spark, source_dir, warehouse).stores)
 
 
-def removed_products_still_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+def removed_products_still_sold(spark: SparkSession, source_dir: str,
+                                warehouse: str | None = None) -> DataFrame:
     """Products marked as removed from the catalogue that still have orders."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return removed_but_sold(wh.orders, wh.products)
 
 
-def busiest_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+def busiest_hours(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Orders and units per hour of the day."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return hourly_orders(wh.orders, wh.dates)
 
 
-def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_order_summary(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per customer: orders, units, revenue and first and last purchase."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return customer_summary(wh.orders, wh.users, wh.products, wh.dates)
 
 
-def repeat_customer_rate_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def repeat_customer_rate_by_country(spark: SparkSession, source_dir: str,
+                                    warehouse: str | None = None) -> DataFrame:
     """Share of buying customers who bought more than once, per customer country."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return repeat_rate(wh.orders, wh.users)
 
 
-def cross_border_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def cross_border_sales(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Revenue by customer country against store country."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return country_pairs(wh.orders, wh.users, wh.stores, wh.products)

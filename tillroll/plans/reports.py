@@ -16,7 +16,7 @@ from tillroll.functions.dates import time_between
 from tillroll.operators.analytics import (attach_total, count_by, filter_groups, join_dimension, mean_interval,
                                           next_event, percent_of, revenue_by, sort_rows, sum_by, top_k)
 from tillroll.operators.cleaning import add_sales_channel as with_channel
-from tillroll.plans.warehouse import Warehouse
+from tillroll.plans.warehouse import open_warehouse
 
 # The country the per-country store-type report looks at by default.
 DEFAULT_COUNTRY = "DE"
@@ -156,67 +156,74 @@ def gaps_between_sales(dates: DataFrame) -> DataFrame:
 
 # --- jobs -----------------------------------------------------------------
 
-def stores_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def stores_by_country(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Count stores per country, most first."""
-    return count_stores_by_country(Warehouse(spark, source_dir).stores)
+    return count_stores_by_country(open_warehouse(spark, source_dir, warehouse).stores)
 
 
-def top_localities(spark: SparkSession, source_dir: str, min_stores: int = 10) -> DataFrame:
+def top_localities(spark: SparkSession, source_dir: str, min_stores: int = 10,
+                   warehouse: str | None = None) -> DataFrame:
     """Localities with at least ``min_stores`` stores, most first."""
-    return localities_with_many_stores(Warehouse(spark, source_dir).stores, min_stores)
+    return localities_with_many_stores(open_warehouse(spark, source_dir, warehouse).stores, min_stores)
 
 
-def top_sales_months(spark: SparkSession, source_dir: str, k: int = 6) -> DataFrame:
+def top_sales_months(spark: SparkSession, source_dir: str, k: int = 6,
+                     warehouse: str | None = None) -> DataFrame:
     """The ``k`` calendar months with the most revenue, all years pooled."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return best_months(wh.orders, wh.products, wh.dates, k)
 
 
-def add_sales_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+def add_sales_channel(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every store of the store dimension with its web-or-offline channel."""
-    return store_channels(Warehouse(spark, source_dir).stores)
+    return store_channels(open_warehouse(spark, source_dir, warehouse).stores)
 
 
-def sales_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_by_channel(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Orders and units sold through web and offline stores."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return channel_sales(wh.orders, wh.stores)
 
 
-def sales_by_channel_keep_web(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_by_channel_keep_web(spark: SparkSession, source_dir: str,
+                              warehouse: str | None = None) -> DataFrame:
     """As ``sales_by_channel``, keeping stores without coordinates so web sales count."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return channel_sales(wh.orders, wh.stores_keep_missing)
 
 
-def sales_share_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_share_by_store_type(spark: SparkSession, source_dir: str,
+                              warehouse: str | None = None) -> DataFrame:
     """Revenue per store type and its percentage of all revenue."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return store_type_shares(wh.orders, wh.products, wh.stores)
 
 
-def top_sales_year_months(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+def top_sales_year_months(spark: SparkSession, source_dir: str, k: int = 10,
+                          warehouse: str | None = None) -> DataFrame:
     """The ``k`` best (year, month) pairs by revenue across all years."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return best_year_months(wh.orders, wh.products, wh.dates, k)
 
 
-def staff_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def staff_by_country(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Total staff per country, largest first."""
-    return total_staff_by_country(Warehouse(spark, source_dir).stores)
+    return total_staff_by_country(open_warehouse(spark, source_dir, warehouse).stores)
 
 
-def country_sales_by_store_type(spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+def country_sales_by_store_type(spark: SparkSession, source_dir: str, country: str = DEFAULT_COUNTRY,
+                                warehouse: str | None = None) -> DataFrame:
     """Revenue per store type within one country, smallest first."""
-    wh = Warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, warehouse)
     return store_type_sales_in_country(wh.orders, wh.products, wh.stores, country)
 
 
-def sale_gap_by_year(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+def sale_gap_by_year(spark: SparkSession, source_dir: str, k: int = 5,
+                     warehouse: str | None = None) -> DataFrame:
     """The ``k`` years with the longest mean time between consecutive distinct sale times."""
-    return longest_mean_gaps(Warehouse(spark, source_dir).dates, k)
+    return longest_mean_gaps(open_warehouse(spark, source_dir, warehouse).dates, k)
 
 
-def sale_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+def sale_gaps(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """For every distinct sale time, the next sale time of the same year."""
-    return gaps_between_sales(Warehouse(spark, source_dir).dates)
+    return gaps_between_sales(open_warehouse(spark, source_dir, warehouse).dates)

@@ -83,10 +83,15 @@ class Warehouse:
 
 
 class WrittenWarehouse(Warehouse):
-    """The tables of a warehouse written by ``build_sales_warehouse``."""
+    """The tables of a warehouse written by ``build_sales_warehouse``.
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    The six star-schema tables are read as written; views that the star
+    schema does not hold (card rows with their document positions, fetched
+    stores) still come from the landed sources in ``source_dir``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, source_dir: str | None = None):
+        super().__init__(spark, source_dir or path)
         self.path = path.rstrip("/")
 
     def _table(self, name: str) -> DataFrame:
@@ -117,6 +122,13 @@ class WrittenWarehouse(Warehouse):
         return self._table("dim_date_times")
 
 
+def open_warehouse(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> Warehouse:
+    """The written warehouse at ``warehouse`` when given, else lazy plans over the sources."""
+    if warehouse:
+        return WrittenWarehouse(spark, warehouse, source_dir)
+    return Warehouse(spark, source_dir)
+
+
 def build_sales_warehouse(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Run the six loads and write the star schema; one row per table with its row count.
 
