@@ -125,3 +125,19 @@ def test_reports_read_the_written_warehouse(spark, sf001, scratch):
         from_sources = sorted(map(tuple, job(spark, sf001).collect()), key=repr)
         from_tables = sorted(map(tuple, job(spark, sf001, warehouse=target).collect()), key=repr)
         assert from_sources == from_tables, job.__name__
+
+
+def test_bucketed_rank_matches_definition(spark):
+    import random
+    rnd = random.Random(3)
+    rows = [(rnd.choice(["GB", "DE", None]), f"S{i}", rnd.choice([None, 1, 2, 2, 3, 5, 8, 8, 8]) if i % 7 else
+             rnd.randint(0, 40)) for i in range(400)]
+    from tillroll.operators.analytics import rank_descending
+    df = spark.createDataFrame(rows, "country_code string, store_code string, total_sales int")
+    for buckets in (1, 4, 64):
+        got = {r.store_code: r.sales_rank for r in
+               rank_descending(df, "country_code", "total_sales", "sales_rank", buckets).collect()}
+        for c, code, v in rows:
+            same = [w for cc, _, w in rows if cc == c]
+            expected = 1 + sum(1 for w in same if w is not None and (v is None or w > v))
+            assert got[code] == expected, (buckets, code)

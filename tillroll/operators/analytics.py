@@ -142,3 +142,42 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, block_size
     joined = inside.join(carry, "_block", "left")
     return (joined.withColumn(out_col, F.greatest(F.col("_inside"), F.col("_carry")))
             .drop("_block", "_inside", "_carry"))
+
+
+def rank_descending(df: DataFrame, group: str, value: str, out_col: str = "rank", buckets: int = 64) -> DataFrame:
+    """Add 1 + the number of rows of the same ``group`` with a strictly larger ``value``.
+
+    NULL values rank after all others, equal among themselves; NULL groups
+    form one group.  Ties are first collapsed to distinct values; each
+    group's values are cut into ``buckets`` quantile ranges (a table of at
+    most groups x buckets split points), ranked inside their range, and
+    shifted by the count of larger values in earlier ranges.  No task holds
+    more than one range of one group's distinct values.
+    """
+    g, v = F.col(group), F.col(value)
+    # A group key without NULLs, so that plain equi-joins keep the NULL group.
+    base = df.withColumn("_gk", F.struct(g.isNull().alias("n"), F.coalesce(g.cast("string"), F.lit("")).alias("k")))
+    counts = base.where(v.isNotNull()).groupBy("_gk", value).agg(F.count(F.lit(1)).alias("_n"))
+    probs = [i / buckets for i in range(1, buckets)]
+    if probs:
+        split_values = F.array_sort(F.array_distinct(F.percentile_approx(v.cast("double"), probs, 10000)))
+    else:
+        split_values = F.array().cast("array<double>")
+    splits = counts.groupBy("_gk").agg(split_values.alias("_s"))
+    placed = (counts.join(splits, "_gk")
+              .withColumn("_b", F.size(F.filter("_s", lambda s: s > v.cast("double")))).drop("_s"))
+    inside = placed.withColumn(
+        "_larger_inside",
+        F.sum("_n").over(Window.partitionBy("_gk", "_b").orderBy(v.desc())
+                         .rangeBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n"))
+    before = placed.groupBy("_gk", "_b").agg(F.sum("_n").alias("_bn")).withColumn(
+        "_larger_before",
+        F.coalesce(F.sum("_bn").over(Window.partitionBy("_gk").orderBy(F.col("_b"))
+                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_bn")
+    ranked = inside.join(before, ["_gk", "_b"]).select(
+        F.col("_gk").alias("_gk2"), v.alias("_rv"), (F.col("_larger_inside") + F.col("_larger_before") + 1).alias("_r"))
+    non_null = base.groupBy("_gk").agg(F.count(value).alias("_non_null")).withColumnRenamed("_gk", "_gk3")
+    joined = (base.join(ranked, (F.col("_gk") == F.col("_gk2")) & (v == F.col("_rv")), "left")
+              .join(non_null, F.col("_gk") == F.col("_gk3")))
+    rank = F.when(v.isNull(), F.col("_non_null") + 1).otherwise(F.col("_r"))
+    return joined.withColumn(out_col, rank.cast("int")).drop("_gk", "_gk2", "_gk3", "_rv", "_r", "_non_null")

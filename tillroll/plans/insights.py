@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import assemble_date, assemble_timestamp, completed_years
-from tillroll.operators.analytics import attach_total, percent_of, revenue_by, top_k
+from tillroll.operators.analytics import attach_total, percent_of, rank_descending, revenue_by, top_k
 from tillroll.operators.cleaning import sales_channel
 from tillroll.plans.warehouse import open_warehouse
 
@@ -40,9 +40,9 @@ def staff_productivity(store_rev: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def rank_stores_in_country(store_rev: DataFrame) -> DataFrame:
-    w = Window.partitionBy("country_code").orderBy(F.col("total_sales").desc_nulls_last())
-    return store_rev.select("country_code", "store_code", "total_sales",
-                            F.rank().over(w).cast("int").alias("sales_rank"))
+    ranked = rank_descending(store_rev.select("country_code", "store_code", "total_sales"), "country_code",
+                             "total_sales", "sales_rank")
+    return ranked.select("country_code", "store_code", "total_sales", "sales_rank")
 
 
 def openings_by_year(stores: DataFrame) -> DataFrame:
