@@ -625,3 +625,24 @@ SNAPSHOT_SOURCE_DATABASE_SQL = """
 SELECT 'legacy_users' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count, 12 AS column_count FROM legacy_users
 UNION ALL
 SELECT 'orders_table', COUNT(*), 11 FROM orders_table"""
+
+TITLE_CASE_STORE_TYPES_SQL = _with(FETCHED_STORES_CTE) + r"""
+SELECT store_number, store_type,
+       CASE WHEN store_type IS NOT NULL THEN array_to_string(list_transform(
+           regexp_extract_all(store_type, '(\p{L}+|\P{L}+)'),
+           lambda x: CASE WHEN regexp_matches(x, '^\p{L}') THEN upper(substr(x, 1, 1)) || lower(substr(x, 2)) ELSE x END),
+           '') END AS store_type_title
+FROM fetched"""
+
+NEAREST_STORE_SQL = _with(STORES_CTE) + """
+, pairs AS (
+  SELECT a.store_code, b.store_code AS other,
+         2 * 6371.0088 * asin(sqrt(least(1.0,
+             pow(sin((radians(b.latitude) - radians(a.latitude)) / 2), 2)
+             + cos(radians(a.latitude)) * cos(radians(b.latitude))
+               * pow(sin((radians(b.longitude) - radians(a.longitude)) / 2), 2)))) AS distance_km
+  FROM dim_store_details a JOIN dim_store_details b ON a.store_code <> b.store_code
+  WHERE a.latitude IS NOT NULL AND a.longitude IS NOT NULL AND b.latitude IS NOT NULL AND b.longitude IS NOT NULL)
+SELECT store_code, other AS nearest_store_code, distance_km FROM
+  (SELECT *, row_number() OVER (PARTITION BY store_code ORDER BY distance_km, other) AS rn FROM pairs)
+WHERE rn = 1"""
