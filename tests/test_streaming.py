@@ -25,12 +25,20 @@ def split_into_files(df, order_col, folder, parts):
 
 
 def arrive(paths, inbox):
-    """Move prepared arrival files into the stream's inbox folder."""
+    """Move prepared files into the stream's inbox, stamped with increasing arrival times."""
+    import time
     os.makedirs(inbox, exist_ok=True)
     for p in paths:
         for name in os.listdir(p):
             if name.endswith(".parquet"):
-                os.replace(os.path.join(p, name), os.path.join(inbox, f"{os.path.basename(p)}-{name}"))
+                target = os.path.join(inbox, f"{os.path.basename(p)}-{name}")
+                os.replace(os.path.join(p, name), target)
+                now = time.time() + arrive.clock
+                arrive.clock += 2
+                os.utime(target, (now, now))
+
+
+arrive.clock = 0
 
 
 def test_clean_orders_stream_survives_restart(spark, sf001, scratch):
@@ -100,3 +108,30 @@ def test_first_arrival_streams_chunks():
     assert state.updated == (True,)
     seen = pd.concat(list(jobs._first_arrival(("x",), iter([chunk([1])]), FakeState(exists=True))))
     assert seen["reason"].tolist() == ["duplicate_uuid"]
+
+
+def test_hourly_counts_with_and_without_late_rows(spark, sf001, scratch):
+    from tillroll.functions.dates import assemble_timestamp
+    base = os.path.join(scratch, f"stream-{uuid.uuid4().hex}")
+    wh = Warehouse(spark, sf001)
+    orders = tables.read_source(spark, sf001, tables.ORDERS)
+    parts = split_into_files(orders, "level_0", os.path.join(base, "staged"), 3)
+    sale = assemble_timestamp("year", "month", "day", "timestamp")
+    batch = (wh.orders.join(wh.dates.select("date_uuid", sale.alias("t")), "date_uuid").where(F.col("t").isNotNull())
+             .groupBy(F.date_trunc("hour", "t").alias("hour_start")).agg(F.count(F.lit(1)).alias("n")))
+    expected = {r.hour_start: r.n for r in batch.collect()}
+    # In order: every row is on time.
+    arrive(parts, os.path.join(base, "inbox"))
+    generous = jobs.stream_hourly_counts(spark, os.path.join(base, "inbox"), wh.dates, os.path.join(base, "all"),
+                                         os.path.join(base, "cp-all"), watermark="36500 days", max_files=1)
+    assert {r.hour_start: r.order_count for r in generous.collect()} == expected
+    # The first third of the orders arrives last, behind a one-hour watermark: most of it is dropped.
+    staged = split_into_files(orders, "level_0", os.path.join(base, "staged-late"), 3)
+    late_inbox = os.path.join(base, "late-inbox")
+    arrive(staged[1:], late_inbox)
+    arrive(staged[:1], late_inbox)
+    strict = jobs.stream_hourly_counts(spark, late_inbox, wh.dates, os.path.join(base, "strict"),
+                                       os.path.join(base, "cp-strict"), watermark="1 hour", max_files=1)
+    got = {r.hour_start: r.order_count for r in strict.collect()}
+    assert all(got[h] <= expected[h] for h in got)
+    assert sum(got.values()) < sum(expected.values())

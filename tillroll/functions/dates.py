@@ -97,6 +97,18 @@ def time_between(start, end) -> Column:
     return _col(end) - _col(start)
 
 
+def ntz_as_utc_instant(c) -> Column:
+    """A zone-free timestamp as the instant of that wall time in UTC, whatever the session zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, _col(c)))
+
+
+def utc_instant_as_ntz(c) -> Column:
+    """The UTC wall time of an instant as a zone-free timestamp (inverse of ``ntz_as_utc_instant``)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), epoch)
+
+
 def seconds_between(start, end) -> Column:
     """Seconds from ``start`` to ``end`` as a double (microsecond precision)."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / 1e6

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll import tables
-from tillroll.functions.dates import assemble_date, assemble_timestamp
+from tillroll.functions.dates import assemble_date, assemble_timestamp, ntz_as_utc_instant, utc_instant_as_ntz
 from tillroll.operators.cleaning import drop_columns, flag_and_null_invalid_cards, sales_channel
 from tillroll.plans import loads
 from tillroll.plans.ingest import merge_store_replies
+from tillroll.sources.sinks import merge_latest
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import state_dir
 
@@ -119,22 +120,29 @@ def stream_hourly_counts(spark: SparkSession, source: str, dates: DataFrame, tar
                          watermark: str = DEFAULT_WATERMARK, max_files: int | None = None) -> DataFrame:
     """Hourly order counts by sale time; rows later than the watermark are dropped.
 
-    Each order takes its sale time from the date-time dimension.  An hour is
-    written once the watermark passes its end and never changes afterwards.
+    Each order takes its sale time from the date-time dimension.  Counts are
+    kept in state per hour and every micro-batch merges the hours it changed
+    into the results table (the latest batch wins per hour), so the table
+    always holds every hour seen.  An order arriving after the watermark has
+    passed its hour no longer changes that hour.
     """
     use_rocksdb_state(spark)
     schema = spark.read.parquet(source).schema
     cleaned = clean_order_stream(read_stream(spark, source, schema, max_files))
-    timed = cleaned.join(dates.select("date_uuid", assemble_timestamp("year", "month", "day", "timestamp")
-                                      .cast("timestamp").alias("sale_time")), "date_uuid")
-    hourly = (timed.where(F.col("sale_time").isNotNull()).withWatermark("sale_time", watermark)
-              .groupBy(F.window("sale_time", "1 hour")).agg(
+    sale_time = assemble_timestamp("year", "month", "day", "timestamp")
+    timed = cleaned.join(dates.select("date_uuid", ntz_as_utc_instant(sale_time).alias("event_time")), "date_uuid")
+    hourly = (timed.where(F.col("event_time").isNotNull()).withWatermark("event_time", watermark)
+              .groupBy(F.window("event_time", "1 hour")).agg(
                   F.count(F.lit(1)).alias("order_count"),
                   F.sum("product_quantity").cast("bigint").alias("units")))
-    out = hourly.select(F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-                        F.col("window.end").cast("timestamp_ntz").alias("hour_end"), "order_count", "units")
-    _run(out.writeStream.format("parquet").outputMode("append").option("path", target), checkpoint)
-    return spark.read.parquet(target)
+    out = hourly.select(utc_instant_as_ntz(F.col("window.start")).alias("hour_start"),
+                        utc_instant_as_ntz(F.col("window.end")).alias("hour_end"), "order_count", "units")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(batch.withColumn("_batch", F.lit(batch_id)), target, ["hour_start"], ["_batch"])
+
+    _run(out.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    return spark.read.parquet(target).drop("_batch", "_bucket")
 
 
 # --- stores -------------------------------------------------------------------
