@@ -111,3 +111,19 @@ def test_column_json_round_trip(spark, sf001, scratch):
     back = read_json_table(spark, folder)
     cols = ["row_label", *DATE_TEXT_COLUMNS]
     assert rows_of(back, cols) == rows_of(details, cols)
+
+
+def test_tables_never_replace_foreign_folders(spark, scratch):
+    import pytest
+    from tillroll.sources.sinks import replace_table
+    folder = fresh(scratch, "foreign")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "notes.txt"), "w") as f:
+        f.write("kept\n")
+    df = spark.range(3)
+    with pytest.raises(ValueError):
+        replace_table(df, folder)
+    assert os.path.exists(os.path.join(folder, "notes.txt"))
+    own = fresh(scratch, "own")
+    replace_table(df, own)
+    assert replace_table(spark.range(5), own).count() == 5

@@ -17,6 +17,7 @@ from tillroll.plans import (categories, checks, estimates, forecast, geography,
                             reports, steps)
 from tillroll.plans.warehouse import build_sales_warehouse
 from tillroll.session import build_session
+from tillroll.sources.sinks import replace_table
 from tillroll.streaming import jobs as streams
 
 MODULES = (loads, reports, insights, checks, estimates, identity, categories, geography, forecast, ingest, streams,
@@ -51,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     kwargs = {"warehouse": args.warehouse} if args.warehouse and "warehouse" in inspect.signature(fn).parameters else {}
     result = fn(spark, args.source_dir, **kwargs)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        replace_table(result, args.output)
     else:
         result.show(args.show, truncate=False)
 

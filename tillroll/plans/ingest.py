@@ -21,7 +21,7 @@ from tillroll.sources.database import register_landed_tables, snapshot_database
 from tillroll.sources.documents import align_by_header
 from tillroll.sources.service import (STORE_FIELDS, all_successful_bodies, fetch_records, latest_successes,
                                       pending_keys)
-from tillroll.sources.sinks import merge_latest, read_table
+from tillroll.sources.sinks import claim_table, mark_table, merge_latest, read_table, replace_table
 
 # Name of the catalog database that exposes landed source-database extracts.
 SOURCE_DATABASE = "retail_source"
@@ -60,7 +60,9 @@ def fetch_and_land(spark: SparkSession, keys: DataFrame, url_template: str, repl
         options["transport"] = transport
     replies = fetch_records(todo, url_template, headers, partitions=partitions,
                             key_col=keys.columns[0], **options)
+    claim_table(spark, replies_path)
     replies.write.mode("append").parquet(replies_path)
+    mark_table(spark, replies_path)
     return spark.read.parquet(replies_path)
 
 
@@ -72,7 +74,7 @@ def fetch_store_details(spark: SparkSession, source_dir: str, warehouse: str | N
     """
     replies = tables.read_source(spark, source_dir, tables.STORE_REPLIES)
     target = warehouse_dir(spark, warehouse)
-    pending_keys(replies).write.mode("overwrite").parquet(_path(target, "store_fetch_failures"))
+    replace_table(pending_keys(replies), _path(target, "store_fetch_failures"))
     return latest_successes(replies)
 
 
@@ -174,6 +176,7 @@ def load_orders_in_batches(orders: DataFrame, target: str, batches: int = 8,
     batch is in, or None when stopped after ``stop_after`` batches.
     """
     spark = orders.sparkSession
+    claim_table(spark, target)
     progress = _path(target, "_progress")
     lo, hi = orders.agg(F.min("level_0"), F.max("level_0")).first()
     if lo is None:
@@ -195,6 +198,7 @@ def load_orders_in_batches(orders: DataFrame, target: str, batches: int = 8,
         cleaned = flag_and_null_invalid_cards(distinct.withColumn("_source_card_number", F.col("card_number")))
         (cleaned.withColumn("batch", F.lit(b)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target))
+        mark_table(spark, target)
         spark.createDataFrame([(b,)], "batch int").write.mode("append").parquet(progress)
         ran += 1
     return spark.read.parquet(target).select(*loads.ORDER_COLUMNS)

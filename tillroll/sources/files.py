@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from tillroll.operators.cleaning import NULL_TOKENS, null_tokens
+from tillroll.sources.sinks import claim_table, mark_table
 
 PRODUCT_TEXT_COLUMNS = ("product_name", "product_price", "weight", "category", "EAN",
                         "date_added", "uuid", "removed", "product_code")
@@ -22,12 +23,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header; quote fields when needed, double quotes, NULL as empty.
 
     Outer white space is written as it is (Spark would trim it by default).
+    Files written earlier to ``path`` by this library are replaced.
     """
+    claim_table(df.sparkSession, path)
     (df.write.mode("overwrite")
      .options(**_CSV_OPTIONS)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("nullValue", "").option("emptyValue", "")
      .csv(path))
+    mark_table(df.sparkSession, path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str],
@@ -61,7 +65,9 @@ def write_column_json(df: DataFrame, path: str, label: str = "row_label",
     entries = [F.map_from_entries(F.collect_list(F.struct(F.col(label).cast("string"), F.col(c)))).alias(c)
                for c in columns]
     docs = df.groupBy(run.alias("_run")).agg(*entries)
+    claim_table(df.sparkSession, path)
     docs.select(F.to_json(F.struct(*columns)).alias("value")).write.mode("overwrite").text(path)
+    mark_table(df.sparkSession, path)
 
 
 def read_json_table(spark: SparkSession, path: str, label: str = "row_label",

@@ -18,29 +18,65 @@ from tillroll.operators.cleaning import last_by
 from tillroll.session import cut_lineage
 
 BUCKET_COL = "_bucket"
+# File marking a folder as a table this library wrote; only such folders are ever replaced.
+TABLE_MARKER = "_tillroll_table"
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
-    """Write ``df`` as Parquet and return how many rows were written.
+def _hadoop(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path, jvm
+
+
+def claim_table(spark: SparkSession, path: str) -> None:
+    """Check that ``path`` may be written as a table: absent, empty, or marked as one of ours.
+
+    A replace or merge removes earlier files of the table, so a folder that
+    holds anything this library did not write is refused rather than emptied.
+    """
+    fs, hadoop_path, jvm = _hadoop(spark, path)
+    if not fs.exists(hadoop_path):
+        return
+    if not fs.getFileStatus(hadoop_path).isDirectory():
+        raise ValueError(f"refusing to write a table over the file {path}")
+    if len(fs.listStatus(hadoop_path)) == 0:
+        return
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(hadoop_path, TABLE_MARKER)):
+        raise ValueError(f"refusing to replace {path}: it holds data this library did not write")
+
+
+def mark_table(spark: SparkSession, path: str) -> None:
+    """Mark ``path`` as a table written by this library."""
+    fs, hadoop_path, jvm = _hadoop(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(hadoop_path, TABLE_MARKER), True).close()
+
+
+def write_counted(df: DataFrame, path: str) -> int:
+    """Replace the table at ``path`` with ``df`` and return how many rows were written.
 
     The count is observed during the write itself, so the data is read once.
     """
+    spark = df.sparkSession
+    claim_table(spark, path)
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    mark_table(spark, path)
     return int(obs.get["rows"])
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the written table."""
+    spark = df.sparkSession
+    claim_table(spark, path)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    mark_table(spark, path)
+    return spark.read.parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    fs, hadoop_path, _ = _hadoop(spark, path)
+    return fs.exists(hadoop_path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -68,6 +104,7 @@ def merge_latest(updates: DataFrame, path: str, keys: Sequence[str], order_by: S
     updates twice, or in any split into batches, gives the same table.
     """
     spark = updates.sparkSession
+    claim_table(spark, path)
     newest = last_by(updates, keys, order_by).withColumn(BUCKET_COL, key_bucket(keys, buckets))
     current = read_table(spark, path)
     if current is None:
@@ -81,4 +118,5 @@ def merge_latest(updates: DataFrame, path: str, keys: Sequence[str], order_by: S
     merged = cut_lineage(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COL).parquet(path))
+    mark_table(spark, path)
     return spark.read.parquet(path).drop(BUCKET_COL)

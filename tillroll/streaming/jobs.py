@@ -15,7 +15,7 @@ from tillroll.functions.dates import assemble_date, assemble_timestamp, ntz_as_u
 from tillroll.operators.cleaning import drop_columns, flag_and_null_invalid_cards, sales_channel
 from tillroll.plans import loads
 from tillroll.plans.ingest import merge_store_replies
-from tillroll.sources.sinks import merge_latest
+from tillroll.sources.sinks import claim_table, mark_table, merge_latest, replace_table
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import state_dir
 
@@ -62,7 +62,7 @@ def _run(writer, checkpoint: str) -> None:
 
 def _overwrite_each_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        replace_table(batch, path)
     return write
 
 
@@ -210,6 +210,9 @@ def stream_sale_times(spark: SparkSession, source: str, target: str, quarantine:
     failed = checked.where(F.col("_reason").isNotNull()).select(
         "row_label", "date_uuid", F.col("_reason").alias("reason"))
 
+    claim_table(spark, target)
+    claim_table(spark, _join(quarantine, "dup"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         kept = batch.where(F.col("reason").isNull()).select(*loads.DATE_COLUMNS)
@@ -218,6 +221,8 @@ def stream_sale_times(spark: SparkSession, source: str, target: str, quarantine:
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target)
         dupes.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(_join(quarantine, "dup"))
+        mark_table(spark, target)
+        mark_table(spark, _join(quarantine, "dup"))
         batch.unpersist()
 
     _run(decided.writeStream.foreachBatch(write), _join(checkpoint, "kept"))
