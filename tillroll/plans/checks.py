@@ -56,23 +56,32 @@ def missing_cards(orders_clean: DataFrame, cleaned_card_rows: DataFrame) -> Data
     return used.join(known, "card_number", "left_anti")
 
 
-def orphan_counts(orders_clean: DataFrame, key: str, dim_keys: DataFrame) -> DataFrame:
-    """Orders, NULL keys, orphans and orphan units for one foreign key.
+def orphan_counts_all(orders_clean: DataFrame, dims: list[tuple[str, DataFrame]]) -> DataFrame:
+    """``orphan_counts`` for several foreign keys in one pass over the orders.
 
-    Orders are first reduced to one row per key value, so a hot key costs
-    one row in the join with the dimension's distinct keys.
+    The keys are unpivoted into (key_column, value) pairs and reduced per
+    pair before one join with the dimensions' distinct keys, so the orders
+    are read and de-duplicated once however many keys are checked.
     """
-    per_key = orders_clean.groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
-                                            F.sum("product_quantity").alias("_units"))
-    known = dim_keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_known", F.lit(True))
-    joined = per_key.join(known, key, "left")
-    orphan = F.col(key).isNotNull() & F.col("_known").isNull()
-    return joined.agg(
+    names = [k for k, _ in dims]
+    pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("key_column"), F.col(k).cast("string").alias("value"))
+                                for k in names]))
+    per_value = (orders_clean.select(pairs.alias("kv"), "product_quantity")
+                 .groupBy("kv.key_column", "kv.value")
+                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("product_quantity").alias("_units")))
+    known = None
+    for k, dim in dims:
+        keys = dim.select(F.lit(k).alias("key_column"), F.col(k).cast("string").alias("value")).where(
+            F.col("value").isNotNull()).distinct()
+        known = keys if known is None else known.unionByName(keys)
+    joined = per_value.join(known.withColumn("_known", F.lit(True)), ["key_column", "value"], "left")
+    orphan = F.col("value").isNotNull() & F.col("_known").isNull()
+    out = joined.groupBy("key_column").agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("order_count"),
-        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_count"),
         F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_count"),
-        F.coalesce(F.sum(F.when(orphan, F.col("_units"))), F.lit(0)).cast("bigint").alias("orphan_units"),
-    ).select(F.lit(key).alias("key_column"), "*")
+        F.coalesce(F.sum(F.when(orphan, F.col("_units"))), F.lit(0)).cast("bigint").alias("orphan_units"))
+    return out
 
 
 def date_time_rejects(date_details: DataFrame) -> DataFrame:
@@ -158,7 +167,7 @@ def orphan_order_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     dims = [("product_code", wh.products), ("store_code", wh.stores), ("date_uuid", wh.dates),
             ("user_uuid", wh.users), ("card_number", wh.cleaned_card_rows)]
-    return _union([orphan_counts(wh.orders, key, dim) for key, dim in dims])
+    return orphan_counts_all(wh.orders, dims)
 
 
 def reject_date_details(spark: SparkSession, source_dir: str) -> DataFrame:
