@@ -57,9 +57,10 @@ def missing_cards(orders_clean: DataFrame, cleaned_card_rows: DataFrame) -> Data
 
 
 def orphan_counts_all(orders_clean: DataFrame, dims: list[tuple[str, DataFrame]]) -> DataFrame:
-    """``orphan_counts`` for several foreign keys in one pass over the orders.
+    """Orders, NULL keys, orphans and orphan units for each foreign key, in one pass.
 
-    The keys are unpivoted into (key_column, value) pairs and reduced per
+    An orphan is a non-NULL key matching no row of its dimension (exact
+    text).  The keys are unpivoted into (key_column, value) pairs and reduced per
     pair before one join with the dimensions' distinct keys, so the orders
     are read and de-duplicated once however many keys are checked.
     """
