@@ -127,3 +127,32 @@ def test_tables_never_replace_foreign_folders(spark, scratch):
     own = fresh(scratch, "own")
     replace_table(df, own)
     assert replace_table(spark.range(5), own).count() == 5
+
+
+def flaky_service(url, headers, timeout):
+    """Made-up store service for the test: store 3 is not found yet."""
+    key = int(url.rsplit("/", 1)[1])
+    if key == 3:
+        return 404, '{"message": "Store not found"}'
+    return 200, json.dumps({"index": key, "store_code": f"S-{key}", "address": "x"})
+
+
+def healed_service(url, headers, timeout):
+    """Made-up store service for the test: every store answers."""
+    key = int(url.rsplit("/", 1)[1])
+    return 200, json.dumps({"index": key, "store_code": f"S-{key}", "address": "y"})
+
+
+def test_fetch_resumes_with_keys_that_never_succeeded(spark, scratch):
+    keys = spark.range(6).withColumnRenamed("id", "store_number")
+    landed = fresh(scratch, "replies")
+    first = ingest.fetch_and_land(spark, keys, "http://service/stores/{key}", landed, transport=flaky_service,
+                                  partitions=2, backoff=0.0)
+    assert first.count() == 6
+    assert [r.store_number for r in pending_keys(first).collect()] == [3]
+    second = ingest.fetch_and_land(spark, keys, "http://service/stores/{key}", landed, transport=healed_service,
+                                   partitions=2, backoff=0.0)
+    assert second.count() == 7
+    assert pending_keys(second).count() == 0
+    latest = {r.store_number: r.address for r in latest_successes(second).collect()}
+    assert latest == {0: "x", 1: "x", 2: "x", 3: "y", 4: "x", 5: "x"}
