@@ -47,3 +47,50 @@ def test_transforms_never_raise_on_junk(spark, values):
     out = df.select(*[e.alias(f"c{i}") for i, e in enumerate(exprs)]).collect()
     assert len(out) == len(values)
     assert all(r.c9 in (True, False) for r in out)
+
+
+def weight_rule(text):
+    """The catalogue weight rule restated in plain Python."""
+    if text is None:
+        return None
+    kept = "".join(ch for ch in text.lower() if ch in "0123456789gk.")
+    body, scale = (kept.replace("kg", ""), 1.0) if "kg" in kept else (kept.replace("g", ""), 1000.0)
+    try:
+        if not body or not all(ch in "0123456789." for ch in body) or body.count(".") > 1 or body == ".":
+            return None
+        return float(body) / scale
+    except ValueError:
+        return None
+
+
+WEIGHT_TEXT = st.text(alphabet="0123456789gkGKmlozx .", max_size=12)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), WEIGHT_TEXT), min_size=1, max_size=40))
+def test_weight_rule_matches_python(spark, values):
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v string")
+    got = {r.i: r.w for r in df.select("i", numbers.weight_to_kg("v").alias("w")).collect()}
+    for i, v in enumerate(values):
+        expected = weight_rule(v)
+        assert (got[i] is None and expected is None) or abs(got[i] - expected) <= 1e-12 * max(1.0, abs(expected)), v
+
+
+def number_rule(text):
+    """Decimal text to float in plain Python: sign, digits, fraction, exponent, outer spaces."""
+    import re
+    if text is None or not re.fullmatch(r"[ \t\n\r\f\v]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\f\v]*",
+                                        text):
+        return None
+    return float(text.strip(" \t\n\r\f\v"))
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789.eE+- xJ", max_size=10)), min_size=1, max_size=40))
+def test_number_parsing_matches_python(spark, values):
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v string")
+    got = {r.i: r.n for r in df.select("i", numbers.coerce_number("v").alias("n")).collect()}
+    for i, v in enumerate(values):
+        expected = number_rule(v)
+        assert got[i] == expected or (got[i] is not None and expected is not None
+                                      and abs(got[i] - expected) <= 1e-12 * max(1.0, abs(expected))), v
