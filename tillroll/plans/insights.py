@@ -14,6 +14,7 @@ from tillroll.functions.dates import assemble_date, assemble_timestamp, complete
 from tillroll.operators.analytics import attach_total, percent_of, rank_descending, revenue_by, top_k
 from tillroll.operators.cleaning import sales_channel
 from tillroll.plans.warehouse import open_warehouse
+from tillroll.session import cut_lineage
 
 QTY = "product_quantity"
 
@@ -132,9 +133,10 @@ def best_products(orders: DataFrame, products: DataFrame, k: int = 10) -> DataFr
 
 def category_shares(orders: DataFrame, products: DataFrame) -> DataFrame:
     per = _product_totals(orders, products, "category")
-    per_cat = per.groupBy("category").agg(F.sum("units").cast("bigint").alias("units"),
-                                          F.sum("total_sales").cast("decimal(38,2)").alias("total_sales"))
-    total = per.agg(F.sum("total_sales").alias("_all"))
+    # One pass over the orders: the small per-category table is checkpointed and gives the total too.
+    per_cat = cut_lineage(per.groupBy("category").agg(
+        F.sum("units").cast("bigint").alias("units"), F.sum("total_sales").cast("decimal(38,2)").alias("total_sales")))
+    total = per_cat.agg(F.sum("total_sales").alias("_all"))
     return attach_total(per_cat, total).select(
         "category", "units", "total_sales", percent_of(F.col("total_sales"), F.col("_all")).alias("share_pct"))
 

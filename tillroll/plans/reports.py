@@ -17,6 +17,7 @@ from tillroll.operators.analytics import (attach_total, count_by, filter_groups,
                                           next_event, percent_of, revenue_by, sort_rows, sum_by, top_k)
 from tillroll.operators.cleaning import add_sales_channel as with_channel
 from tillroll.plans.warehouse import open_warehouse
+from tillroll.session import cut_lineage
 
 # The country the per-country store-type report looks at by default.
 DEFAULT_COUNTRY = "DE"
@@ -89,13 +90,18 @@ def revenue_per_store(orders: DataFrame, products: DataFrame) -> DataFrame:
 def store_type_shares(orders: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue per store type and its share of the revenue of all product-matched orders.
 
-    Both sides derive from one per-store revenue table; the denominator keeps
-    orders of unknown stores, so shares may total under 100.
+    One pass: per-store revenue is left-joined to the stores and reduced to
+    one row per (store type, store known); that small table is checkpointed
+    and gives both the per-type totals and the denominator, which keeps
+    orders of unknown stores (so shares may total under 100).
     """
     per_store = revenue_per_store(orders, products)
-    total = per_store.agg(F.sum("total_sales").alias("_all"))
-    per_type = (per_store.join(stores.select("store_code", "store_type"), "store_code")
-                .groupBy("store_type").agg(F.sum("total_sales").cast("decimal(38,2)").alias("total_sales")))
+    known = stores.select("store_code", "store_type", F.lit(True).alias("_known"))
+    by_type = cut_lineage(per_store.join(known, "store_code", "left").groupBy("store_type", "_known").agg(
+        F.sum("total_sales").alias("total_sales")))
+    total = by_type.agg(F.sum("total_sales").alias("_all"))
+    per_type = (by_type.where(F.col("_known")).groupBy("store_type")
+                .agg(F.sum("total_sales").cast("decimal(38,2)").alias("total_sales")))
     out = attach_total(per_type, total).select(
         "store_type", "total_sales", percent_of(F.col("total_sales"), F.col("_all")).alias("percentage_of_total_sales"))
     return out.orderBy(F.col("total_sales").desc_nulls_first(), F.col("store_type").asc_nulls_last())
