@@ -18,6 +18,7 @@ def _reply(code, address, lon, lat, locality="Town", staff="5", opening="2001-02
 
 def test_store_step_order(spark):
     import datetime as dt
+    # Made-up store service replies for the test.
     rows = [(0, "A", "set", "10", "50"), (1, "A", "set", "20", "50"), (2, "B", "set", "N/A", "90"),
             (3, "C", None, "170", "50"), (4, "D", "set", "30", "91"), (5, "D", "set", "40", "50"),
             (6, "WEB-1", "set", None, None)]
@@ -44,6 +45,7 @@ def test_card_placeholders(spark):
 
 
 def test_orders_distinct_before_blanking_cards(spark):
+    # A made-up order row and two variants of it for the test.
     base = {"level_0": 0, "index": 1, "date_uuid": "d", "first_name": "Ann", "last_name": "Lee", "user_uuid": "u",
             "card_number": "??1", "store_code": "S", "product_code": "P", "col_1": None, "product_quantity": 1}
     rows = [dict(base), dict(base, level_0=1, first_name="ANN "), dict(base, level_0=2, card_number="??2")]
@@ -78,6 +80,7 @@ def test_products_fail_on_repeated_identifier(spark):
     cols = ["csv_row", "product_name", "product_price", "weight", "category", "EAN", "date_added", "uuid",
             "removed", "product_code"]
     u = "00000000-0000-0000-0000-000000000001"
+    # Made-up catalogue rows for the test.
     rows = [(0, "a", "£1.00", "1kg", "x", "E1", "2020-01-01", u, "Still_available", "P1"),
             (1, "a", "£1.00", "1kg", "x", "E1", "2020-01-01", u, "Still_available", "P1"),
             (2, "b", "£2.00", "2kg", "x", "E1", "2020-01-01", "short", "Still_available", "P2")]
@@ -92,6 +95,7 @@ def test_users_keep_first_and_fix_case(spark):
     cols = ["index", "first_name", "last_name", "date_of_birth", "company", "email_address", "address", "country",
             "country_code", "phone_number", "join_date", "user_uuid"]
     u = "00000000-0000-0000-0000-000000000001"
+    # Made-up user accounts for the test (names, phone numbers and ids are invented).
     rows = [(0, "mary", "ANN", "1990-03-07", "c", "e", "a", "UK", "gb", "+441234567890", "junk", u),
             (1, "x", "y", "1990-03-07", "c", "e", "a", "UK", "gb", "1", "2020-01-01", u),
             (2, "z", "q", "1990-03-07", "c", "e", "a", "UK", "gb", "1", "2020-01-01", "short"),

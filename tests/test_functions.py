@@ -24,6 +24,7 @@ def test_title_case_keeps_other_characters(spark):
 
 
 def test_format_phone(spark):
+    # Made-up phone numbers for the test.
     got = values(spark, text.format_phone, ["+441234567890", "441234567890", "0123 456789", "+4412345678901",
                                             "441234567890\n", None])
     assert got == ["+44 (123) 456 7890", "+44 (123) 456 7890", "0123 456789", "+4412345678901",
@@ -31,6 +32,7 @@ def test_format_phone(spark):
 
 
 def test_ascii_digit_flag(spark):
+    # Made-up card numbers for the test.
     assert values(spark, text.is_ascii_digits, ["0000111122223333", "0000-1111", "??123", "", None, "١٢٣"]) == [
         True, False, False, False, False, False]
 

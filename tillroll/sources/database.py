@@ -11,7 +11,6 @@ import posixpath
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.sources.sinks import write_counted
 
@@ -87,5 +86,4 @@ def snapshot_database(spark: SparkSession, source, target_dir: str) -> DataFrame
         df = source.read(spark, name)
         rows = write_counted(df, posixpath.join(target_dir.rstrip("/"), name))
         report.append((name, rows, len(df.columns)))
-    return spark.createDataFrame(report, "table_name string, row_count bigint, column_count int") \
-        .select("table_name", F.col("row_count"), F.col("column_count"))
+    return spark.createDataFrame(report, "table_name string, row_count bigint, column_count int")
