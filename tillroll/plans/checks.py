@@ -41,6 +41,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def card_quality(card_numbers: DataFrame, table_name: str) -> DataFrame:
+    """Rows, valid, invalid and missing card numbers of one table."""
     c = F.col("card_number")
     return card_numbers.agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -50,6 +51,7 @@ def card_quality(card_numbers: DataFrame, table_name: str) -> DataFrame:
 
 
 def missing_cards(orders_clean: DataFrame, cleaned_card_rows: DataFrame) -> DataFrame:
+    """Card numbers used by orders that no cleaned card row has, with their order counts."""
     used = (orders_clean.where(F.col("card_number").isNotNull())
             .groupBy("card_number").agg(F.count(F.lit(1)).alias("order_count")))
     known = cleaned_card_rows.select("card_number").where(F.col("card_number").isNotNull()).distinct()
@@ -86,6 +88,7 @@ def orphan_counts_all(orders_clean: DataFrame, dims: list[tuple[str, DataFrame]]
 
 
 def date_time_rejects(date_details: DataFrame) -> DataFrame:
+    """Sale-time rows the date-time load leaves out, with the first failing step."""
     checked = loads.date_time_checks(date_details)
     failed = checked.where(F.col("_reason").isNotNull()).select("row_label", "date_uuid",
                                                                  F.col("_reason").alias("reason"))
@@ -97,6 +100,7 @@ def date_time_rejects(date_details: DataFrame) -> DataFrame:
 
 
 def store_rejects(fetched: DataFrame, keep_missing: bool = False) -> DataFrame:
+    """Fetched stores the store load leaves out, with the first failing step."""
     reason = (F.when(F.col("address").isNull(), "address_missing")
               .when(F.col("locality").isNull(), "locality_missing")
               .when(F.col("store_code").isNull(), "store_code_missing"))

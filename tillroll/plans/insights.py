@@ -26,6 +26,7 @@ def _dated(orders: DataFrame, dates: DataFrame, *date_cols: str) -> DataFrame:
 # --- stores ---------------------------------------------------------------
 
 def store_revenue(orders: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Orders, units and revenue per store of orders matching a product and a store."""
     per_store = revenue_by(orders.select("store_code", "product_code", "product_quantity"),
                            products, ["store_code"])
     return (per_store.join(stores.select("store_code", "country_code", "store_type"), "store_code")
@@ -34,6 +35,7 @@ def store_revenue(orders: DataFrame, products: DataFrame, stores: DataFrame) ->
 
 
 def staff_productivity(store_rev: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each store's revenue per member of staff (NULL without staff or revenue)."""
     joined = store_rev.join(stores.select("store_code", "staff_numbers"), "store_code")
     per_staff = F.when((F.col("staff_numbers") != 0) & F.col("total_sales").isNotNull(),
                        F.col("total_sales").cast("double") / F.col("staff_numbers"))
@@ -41,12 +43,14 @@ def staff_productivity(store_rev: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def rank_stores_in_country(store_rev: DataFrame) -> DataFrame:
+    """Each store's revenue rank among the stores of its country (NULL revenue last)."""
     ranked = rank_descending(store_rev.select("country_code", "store_code", "total_sales"), "country_code",
                              "total_sales", "sales_rank")
     return ranked.select("country_code", "store_code", "total_sales", "sales_rank")
 
 
 def openings_by_year(stores: DataFrame) -> DataFrame:
+    """Stores and staff per opening year and store type."""
     return stores.groupBy(F.year("opening_date").alias("year"), "store_type").agg(
         F.count(F.lit(1)).alias("store_count"), F.sum("staff_numbers").cast("bigint").alias("total_staff"))
 
@@ -55,6 +59,7 @@ def openings_by_year(stores: DataFrame) -> DataFrame:
 
 def country_month_revenue(orders: DataFrame, products: DataFrame, stores: DataFrame,
                           dates: DataFrame) -> DataFrame:
+    """Units and revenue per (store country, year, month) of fully joined orders."""
     lines = _dated(orders.select("date_uuid", "store_code", "product_code", "product_quantity"),
                    dates, "year", "month")
     per = revenue_by(lines, products, ["store_code", "year", "month"])
@@ -65,6 +70,7 @@ def country_month_revenue(orders: DataFrame, products: DataFrame, stores: DataFr
 
 
 def web_share(orders: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+    """Web and total revenue per (year, month), judged by the order's store code, with the web share."""
     lines = _dated(orders.select("date_uuid", "store_code", "product_code", "product_quantity"),
                    dates, "year", "month").withColumn(
         "_web", F.coalesce(sales_channel(F.col("store_code")) == "web", F.lit(False)))
@@ -77,11 +83,13 @@ def web_share(orders: DataFrame, products: DataFrame, dates: DataFrame) -> DataF
 
 
 def month_revenue(orders: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+    """Revenue per (year, month) of orders with a product and a sale time."""
     lines = _dated(orders.select("date_uuid", "product_code", "product_quantity"), dates, "year", "month")
     return revenue_by(lines, products, ["year", "month"]).select("year", "month", "total_sales")
 
 
 def year_over_year(per_month: DataFrame) -> DataFrame:
+    """Monthly revenue beside the same month a year earlier, with growth in percent."""
     prev = per_month.select((F.col("year") + 1).alias("year"), "month",
                             F.col("total_sales").alias("previous_year_sales"))
     joined = per_month.join(prev, ["year", "month"], "left")
@@ -92,12 +100,14 @@ def year_over_year(per_month: DataFrame) -> DataFrame:
 
 
 def running_total_in_year(per_month: DataFrame) -> DataFrame:
+    """Monthly revenue with a running total that restarts each year."""
     w = Window.partitionBy("year").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return per_month.select("year", "month", "total_sales",
                             F.sum("total_sales").over(w).cast("decimal(38,2)").alias("running_total"))
 
 
 def hourly_orders(orders: DataFrame, dates: DataFrame) -> DataFrame:
+    """Orders and units per hour of the day of the sale time text."""
     ts = F.col("timestamp")
     hour = F.when(F.instr(ts, ":") > 0, F.substring_index(ts, ":", 1).try_cast("int"))
     hour = F.when(hour.between(0, 23), hour)
@@ -107,6 +117,7 @@ def hourly_orders(orders: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def time_period_sales(orders: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+    """Orders, units and revenue per part of day (revenue where a product matched)."""
     lines = _dated(orders.select("date_uuid", "product_code", "product_quantity"), dates, "time_period")
     per = lines.groupBy("product_code", "time_period").agg(F.count(F.lit(1)).alias("_n"),
                                                            F.sum(QTY).alias("_units"))
@@ -125,6 +136,7 @@ def _product_totals(orders: DataFrame, products: DataFrame, *product_cols: str)
 
 
 def best_products(orders: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products with the most revenue (NULL revenue last)."""
     per = _product_totals(orders, products, "product_name", "category").select(
         "product_code", "product_name", "category", "order_count",
         F.col("units").cast("bigint").alias("units"), "total_sales")
@@ -132,6 +144,7 @@ def best_products(orders: DataFrame, products: DataFrame, k: int = 10) -> DataFr
 
 
 def category_shares(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, revenue and share of all revenue per product category."""
     per = _product_totals(orders, products, "category")
     # One pass over the orders: the small per-category table is checkpointed and gives the total too.
     per_cat = cut_lineage(per.groupBy("category").agg(
@@ -142,6 +155,7 @@ def category_shares(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def removed_but_sold(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Products marked removed that still have orders, with their orders and units."""
     removed = products.where(F.col("removed") == "Removed")
     per = orders.groupBy("product_code").agg(F.count(F.lit(1)).alias("order_count"),
                                              F.sum(QTY).cast("bigint").alias("units"))
@@ -158,6 +172,7 @@ def card_first_rows(cleaned_card_rows: DataFrame, value_col: str) -> DataFrame:
 
 
 def provider_revenue(orders: DataFrame, products: DataFrame, cleaned_card_rows: DataFrame) -> DataFrame:
+    """Orders, units and revenue per card provider of each card's first document row."""
     providers = card_first_rows(cleaned_card_rows, "card_provider")
     per_card = revenue_by(orders.select("card_number", "product_code", "product_quantity"),
                           products, ["card_number"])
@@ -169,6 +184,7 @@ def provider_revenue(orders: DataFrame, products: DataFrame, cleaned_card_rows:
 
 
 def expired_card_orders(orders: DataFrame, cleaned_card_rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """Order rows whose sale date falls after the card's expiry month."""
     expiry = card_first_rows(cleaned_card_rows.where(F.col("expiry_date").isNotNull()), "expiry_date")
     dated = _dated(orders.select("index", "card_number", "date_uuid"), dates, "year", "month", "day")
     joined = dated.join(expiry, "card_number").withColumn(
@@ -180,11 +196,13 @@ def expired_card_orders(orders: DataFrame, cleaned_card_rows: DataFrame, dates:
 # --- users ----------------------------------------------------------------
 
 def joins_by_month(users: DataFrame) -> DataFrame:
+    """Users per (year, month) of joining; unknown join dates form one row."""
     return users.groupBy(F.year("join_date").alias("year"), F.month("join_date").alias("month")).agg(
         F.count(F.lit(1)).alias("user_count"))
 
 
 def age_at_join(users: DataFrame) -> DataFrame:
+    """Users, youngest, oldest and mean age at joining per country."""
     known = users.where(F.col("date_of_birth").isNotNull() & F.col("join_date").isNotNull()
                         & (F.col("join_date") >= F.col("date_of_birth")))
     age = completed_years("date_of_birth", "join_date")
@@ -194,6 +212,7 @@ def age_at_join(users: DataFrame) -> DataFrame:
 
 
 def customer_summary(orders: DataFrame, users: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per buying user: orders, units, revenue and first and last sale time."""
     sale_time = assemble_timestamp("year", "month", "day", "timestamp")
     timed = dates.select("date_uuid", sale_time.alias("sale_time"))
     mine = orders.select("user_uuid", "date_uuid", "product_code", "product_quantity").join(
@@ -210,6 +229,7 @@ def customer_summary(orders: DataFrame, users: DataFrame, products: DataFrame, d
 
 
 def repeat_rate(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Buyers and repeat buyers (two or more orders) per user country."""
     per_user = (orders.select("user_uuid", "index").where(F.col("user_uuid").isNotNull())
                 .distinct().groupBy("user_uuid").agg(F.count("index").alias("_indexes"),
                                                      F.count(F.lit(1)).alias("_rows")))
@@ -220,6 +240,7 @@ def repeat_rate(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def country_pairs(orders: DataFrame, users: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, units and revenue per (user country, store country)."""
     per = revenue_by(orders.select("user_uuid", "store_code", "product_code", "product_quantity"),
                      products, ["user_uuid", "store_code"])
     joined = (per.join(users.select("user_uuid", F.col("country_code").alias("user_country")), "user_uuid")

@@ -166,6 +166,7 @@ def product_rows_before_check(listing: DataFrame) -> DataFrame:
 
 
 def finish_products(checked: DataFrame) -> DataFrame:
+    """The last product steps: add the UUID length and keep 36-character UUIDs."""
     df = checked.withColumn("uuid_length", F.length("uuid"))
     return df.where(F.col("uuid_length") == 36).select(*PRODUCT_COLUMNS)
 

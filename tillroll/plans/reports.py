@@ -1,9 +1,10 @@
 """Sales reports over the star schema.
 
 Each report is a function of the cleaned tables it reads, plus a job taking
-``(spark, source_dir)`` that builds those tables from the landed sources.  Orders are reduced to (product, key) totals
-before prices are joined in (see ``revenue_by``); descending sorts put NULL
-first and ties fall to the group keys in ascending order.
+``(spark, source_dir)`` that builds those tables from the landed sources (or
+reads them from a written warehouse).  Orders are reduced to (product, key)
+totals before prices are joined in (see ``revenue_by``); descending sorts
+put NULL first and ties fall to the group keys in ascending order.
 """
 
 from __future__ import annotations
@@ -11,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import assemble_timestamp, seconds_between
-from tillroll.functions.dates import time_between
+from tillroll.functions.dates import assemble_timestamp, seconds_between, time_between
 from tillroll.operators.analytics import (attach_total, count_by, filter_groups, join_dimension, mean_interval,
                                           next_event, percent_of, revenue_by, sort_rows, sum_by, top_k)
 from tillroll.operators.cleaning import add_sales_channel as with_channel
@@ -26,16 +26,19 @@ DEFAULT_COUNTRY = "DE"
 # --- store counts ---------------------------------------------------------
 
 def count_stores_by_country(stores: DataFrame) -> DataFrame:
+    """Stores per country; the NULL country counts 0 (its own codes are not counted)."""
     out = count_by(stores, ["country_code"], "country_code", "total_no_stores")
     return sort_rows(out, [("total_no_stores", True), ("country_code", False)])
 
 
 def localities_with_many_stores(stores: DataFrame, min_stores: int = 10) -> DataFrame:
+    """Localities with at least ``min_stores`` stores, most first."""
     out = filter_groups(count_by(stores, ["locality"], "locality", "count"), F.col("count") >= min_stores)
     return sort_rows(out, [("count", True), ("locality", False)])
 
 
 def total_staff_by_country(stores: DataFrame) -> DataFrame:
+    """Staff summed per country, largest first."""
     out = sum_by(stores, ["country_code"], {"total_staff": F.col("staff_numbers").cast("bigint")})
     return sort_rows(out.select("total_staff", "country_code"), [("total_staff", True), ("country_code", False)])
 
@@ -50,6 +53,7 @@ def revenue_by_year_month(orders: DataFrame, products: DataFrame, dates: DataFra
 
 
 def best_months(orders: DataFrame, products: DataFrame, dates: DataFrame, k: int = 6) -> DataFrame:
+    """The ``k`` calendar months (years pooled) with the most revenue; NULL revenue counts as largest."""
     per_month = (revenue_by_year_month(orders, products, dates)
                  .groupBy("month").agg(F.sum("total_sales").cast("decimal(38,2)").alias("total_sales")))
     return top_k(per_month.select("total_sales", "month"),
@@ -57,6 +61,7 @@ def best_months(orders: DataFrame, products: DataFrame, dates: DataFrame, k: int
 
 
 def best_year_months(orders: DataFrame, products: DataFrame, dates: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best (year, month) pairs by revenue over all years."""
     per = revenue_by_year_month(orders, products, dates).select("total_sales", "year", "month")
     return top_k(per, [F.col("total_sales").desc_nulls_first(), F.col("year").asc_nulls_last(),
                        F.col("month").asc_nulls_last()], k)
@@ -109,6 +114,7 @@ def store_type_shares(orders: DataFrame, products: DataFrame, stores: DataFrame)
 
 def store_type_sales_in_country(orders: DataFrame, products: DataFrame, stores: DataFrame,
                                 country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Revenue per store type among the stores of one country, smallest first."""
     in_country = stores.where(F.col("country_code") == country).select("store_code", "store_type")
     per_store = revenue_per_store(orders, products)
     out = (per_store.join(in_country, "store_code")
