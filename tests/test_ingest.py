@@ -156,3 +156,13 @@ def test_fetch_resumes_with_keys_that_never_succeeded(spark, scratch):
     assert pending_keys(second).count() == 0
     latest = {r.store_number: r.address for r in latest_successes(second).collect()}
     assert latest == {0: "x", 1: "x", 2: "x", 3: "y", 4: "x", 5: "x"}
+
+
+def test_json_records_round_trip(spark, sf001, scratch):
+    from tillroll.sources.files import read_json_table
+    details = tables.read_source(spark, sf001, tables.DATE_DETAILS)
+    folder = fresh(scratch, "records")
+    details.write.json(folder)
+    back = read_json_table(spark, folder, orient="records")
+    cols = ["row_label", *DATE_TEXT_COLUMNS]
+    assert rows_of(back, cols) == rows_of(details, cols)

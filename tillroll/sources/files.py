@@ -71,13 +71,20 @@ def write_column_json(df: DataFrame, path: str, label: str = "row_label",
 
 
 def read_json_table(spark: SparkSession, path: str, label: str = "row_label",
-                     columns: Sequence[str] = DATE_TEXT_COLUMNS, multi_line: bool = False) -> DataFrame:
-    """Read column-wise JSON documents back into one row per label.
+                    columns: Sequence[str] = DATE_TEXT_COLUMNS, multi_line: bool = False,
+                    orient: str = "columns") -> DataFrame:
+    """Read sale-time JSON into one row per label, whichever layout it uses.
 
-    Every column is read as a map from label to text, so values (the time of
-    day included) stay exactly as written.  Rows are rebuilt inside each
+    ``orient="columns"``: documents ``{column: {label: value}}``.  Every
+    column is read as a map from label to text, so values (the time of day
+    included) stay exactly as written.  Rows are rebuilt inside each
     document from the union of its labels; nothing is shuffled.
+    ``orient="records"``: one object per row (see ``read_json_records``).
     """
+    if orient == "records":
+        return read_json_records(spark, path, columns, label, multi_line)
+    if orient != "columns":
+        raise ValueError(f"unknown JSON layout {orient!r}; expected 'columns' or 'records'")
     schema = StructType([StructField(c, MapType(StringType(), StringType())) for c in columns])
     docs = spark.read.schema(schema).option("multiLine", str(multi_line).lower()).json(path)
     labels = F.array_distinct(F.flatten(F.array(*[F.coalesce(F.map_keys(F.col(c)), F.array().cast("array<string>"))
@@ -85,3 +92,18 @@ def read_json_table(spark: SparkSession, path: str, label: str = "row_label",
     exploded = docs.select(*columns, F.explode(labels).alias("_label"))
     return exploded.select(F.col("_label").try_cast("bigint").alias(label),
                            *[F.try_element_at(F.col(c), F.col("_label")).alias(c) for c in columns])
+
+
+def read_json_records(spark: SparkSession, path: str, columns: Sequence[str] = DATE_TEXT_COLUMNS,
+                      label: str | None = "row_label", multi_line: bool = False) -> DataFrame:
+    """Read JSON laid out as records (one object per row, or arrays of them) under a fixed text schema.
+
+    Values are kept as text (numbers become their text, the time of day is
+    never parsed); ``label``, when given, is read as a number.
+    """
+    names = ([label] if label else []) + list(columns)
+    schema = StructType([StructField(n, StringType()) for n in names])
+    df = spark.read.schema(schema).option("multiLine", str(multi_line).lower()).json(path)
+    if label:
+        df = df.withColumn(label, F.col(label).try_cast("bigint"))
+    return df
