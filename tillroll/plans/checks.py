@@ -115,11 +115,22 @@ def store_rejects(fetched: DataFrame, keep_missing: bool = False) -> DataFrame:
 
 
 def late_rows(date_details: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS,
-              block_size: int = 1 << 20) -> DataFrame:
-    """Rows whose sale time lies more than ``delay_seconds`` behind the newest earlier one."""
+              block_size: int = 1 << 20, only_loadable: bool = False) -> DataFrame:
+    """Rows whose sale time lies more than ``delay_seconds`` behind the newest earlier one.
+
+    A row has a sale time when its year, month and day are integer text of a
+    real date and its time is ``HH:mm:ss``.  With ``only_loadable``, rows the
+    date-time load would reject (a month 13 or year 2031 copy, an unknown
+    part of day) have none, so they neither count as late nor move the
+    newest time forward.
+    """
     integer = r"\A[0-9]+\z"
     parts = {c: F.when(F.col(c).rlike(integer), F.col(c).try_cast("int")) for c in ("year", "month", "day")}
     sale_time = assemble_timestamp(parts["year"], parts["month"], parts["day"], "timestamp", STRICT_CLOCK_TIME)
+    if only_loadable:
+        reason = loads.date_time_checks(date_details).select("row_label", "_reason")
+        date_details = date_details.join(reason, "row_label")
+        sale_time = F.when(F.col("_reason").isNull(), sale_time)
     timed = date_details.select("row_label", "date_uuid", sale_time.alias("sale_time"))
     with_max = running_max_before(timed, "row_label", "sale_time", block_size, "_newest")
     lateness = seconds_between("sale_time", "_newest")
@@ -203,6 +214,8 @@ def title_case_store_types(spark: SparkSession, source_dir: str) -> DataFrame:
     return fetched.select("store_number", "store_type", title_case("store_type").alias("store_type_title"))
 
 
-def late_sale_times(spark: SparkSession, source_dir: str, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
+def late_sale_times(spark: SparkSession, source_dir: str, delay_seconds: int = DEFAULT_DELAY_SECONDS,
+                    only_loadable: bool = False) -> DataFrame:
     """Sale-time rows arriving more than ``delay_seconds`` behind the newest sale time seen."""
-    return late_rows(tables.read_source(spark, source_dir, tables.DATE_DETAILS), delay_seconds)
+    return late_rows(tables.read_source(spark, source_dir, tables.DATE_DETAILS), delay_seconds,
+                     only_loadable=only_loadable)
