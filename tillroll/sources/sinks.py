@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import last_by
@@ -54,14 +54,15 @@ def mark_table(spark: SparkSession, path: str) -> None:
 def write_counted(df: DataFrame, path: str) -> int:
     """Replace the table at ``path`` with ``df`` and return how many rows were written.
 
-    The count is observed during the write itself, so the data is read once.
+    The rows are counted from the written files (a scan that reads no
+    columns), which stays exact when tasks or stages are retried; metrics
+    gathered during the write could count a re-run stage twice.
     """
     spark = df.sparkSession
     claim_table(spark, path)
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path)
     mark_table(spark, path)
-    return int(obs.get["rows"])
+    return spark.read.parquet(path).count()
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
