@@ -94,3 +94,21 @@ def test_number_parsing_matches_python(spark, values):
         expected = number_rule(v)
         assert got[i] == expected or (got[i] is not None and expected is not None
                                       and abs(got[i] - expected) <= 1e-12 * max(1.0, abs(expected))), v
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="abcXYZéÉöÖ '-3_.", max_size=15)), min_size=1, max_size=40))
+def test_title_case_matches_python(spark, values):
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v string")
+    got = {r.i: r.t for r in df.select("i", text.title_case("v").alias("t")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == (None if v is None else v.title()), v
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="abcXYZéÉöÖ '-3_.", max_size=15)), min_size=1, max_size=40))
+def test_capitalize_matches_python(spark, values):
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v string")
+    got = {r.i: r.c for r in df.select("i", text.capitalize("v").alias("c")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == (None if v is None else v.capitalize()), v
