@@ -38,6 +38,7 @@ def test_plan_is_native_and_bounded(spark, sf001, name):
     plan = physical_plan(NATIVE_JOBS[name](Warehouse(spark, sf001)))
     assert "EvalPython" not in plan
     assert "CartesianProduct" not in plan
+    assert "NestedLoopJoin" not in plan
     for window in re.findall(r"Window \[.*", plan):
         assert not window.rstrip().endswith("[]"), window
 

@@ -52,16 +52,14 @@ def parse_inferred_dates(df: DataFrame, col: str, order_by: list[str],
     The first value in ``order_by`` order decides the format; values in any
     other format become NULL.  When the first value fits no format, every
     value may use any of them.  The first value is found with a global
-    ``min_by`` aggregate (partial aggregation on every partition, one row to
-    the driver-free final stage) and attached as a one-row broadcast.
+    ``min_by`` aggregate (partial aggregation on every partition) and used
+    as a scalar subquery, computed once and inlined.
     """
     order = F.struct(*[F.col(o) for o in order_by])
     first = (df.where(F.col(col).isNotNull())
              .agg(F.min_by(F.col(col), order).alias("_first_value"))
              .select(matching_format_index(F.col("_first_value"), formats).alias("_fmt")))
-    joined = df.crossJoin(F.broadcast(first))
-    return (joined.withColumn(col, parse_with_format_index(F.col(col), F.col("_fmt"), formats))
-            .drop("_fmt"))
+    return df.withColumn(col, parse_with_format_index(F.col(col), first.scalar(), formats))
 
 
 def parse_expiry(c) -> Column:

@@ -87,8 +87,12 @@ def revenue_by(lines: DataFrame, products: DataFrame, keys: Sequence[str],
 
 
 def attach_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach a one-row total to every row (a broadcast of that single row)."""
-    return df.crossJoin(F.broadcast(total))
+    """Attach the columns of a one-row total to every row.
+
+    Each column becomes a scalar subquery: Spark computes the total once and
+    inlines its value, so no join is planned.
+    """
+    return df.withColumns({c: total.select(c).scalar() for c in total.columns})
 
 
 def percent_of(part: Column, whole: Column) -> Column:

@@ -122,13 +122,10 @@ def add_sales_channel(df: DataFrame, prefix: str = "WEB", col: str = "web_or_off
 def impute_mean(df: DataFrame, col: str) -> DataFrame:
     """Replace NULLs with the mean of the non-NULL values.
 
-    The mean is a one-row aggregate (partial on every partition), attached to
-    every row as a broadcast of that single row.
+    The mean is a global aggregate (partial on every partition) used as a
+    scalar subquery: Spark computes it once and inlines the value, no join.
     """
-    mean = df.agg(F.avg(col).alias("_mean"))
-    return (df.crossJoin(F.broadcast(mean))
-            .withColumn(col, F.coalesce(F.col(col), F.col("_mean")))
-            .drop("_mean"))
+    return df.withColumn(col, F.coalesce(F.col(col), df.agg(F.avg(col)).scalar()))
 
 
 def null_tokens(df: DataFrame, cols: Sequence[str] | None = None,
