@@ -135,3 +135,21 @@ def test_hourly_counts_with_and_without_late_rows(spark, sf001, scratch):
     got = {r.hour_start: r.order_count for r in strict.collect()}
     assert all(got[h] <= expected[h] for h in got)
     assert sum(got.values()) < sum(expected.values())
+
+
+def test_store_stream_survives_restart(spark, sf001, scratch):
+    from tillroll.plans.ingest import merge_store_replies
+    base = os.path.join(scratch, f"stream-{uuid.uuid4().hex}")
+    replies = tables.read_source(spark, sf001, tables.STORE_REPLIES).withColumn(
+        "_order", F.unix_micros(F.col("fetched_at").cast("timestamp")))
+    parts = split_into_files(replies, "_order", os.path.join(base, "staged"), 3)
+    inbox = os.path.join(base, "inbox")
+    arrive(parts[:2], inbox)
+    target, checkpoint = os.path.join(base, "stores"), os.path.join(base, "checkpoint")
+    jobs.stream_store_records(spark, inbox, target, checkpoint, max_files=1)
+    arrive(parts[2:], inbox)
+    streamed = jobs.stream_store_records(spark, inbox, target, checkpoint, max_files=1)
+    expected = merge_store_replies(replies.drop("_order"), os.path.join(base, "batch"))
+    cols = expected.columns
+    assert sorted(map(tuple, streamed.select(*cols).collect()), key=repr) == \
+        sorted(map(tuple, expected.collect()), key=repr)
