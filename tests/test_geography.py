@@ -75,3 +75,22 @@ def test_forecast_recovers_trend_and_season(spark):
         t = (r.year - 2019) * 12 + r.month - 1
         assert r.forecast_sales == pytest.approx(100.0 + 2.0 * t + season[r.month - 1], abs=1e-6)
         assert r.history_months == 48
+
+
+def test_backtest_is_exact_on_a_noiseless_series(spark):
+    # A made-up noiseless monthly series: level, trend and a month-of-year pattern.
+    season = [5, -3, 8, 0, 2, -6, 4, 1, -2, 7, -9, 3]
+    rows = [("DE", 2018 + t // 12, t % 12 + 1, 50.0 + 1.5 * t + season[t % 12]) for t in range(60)]
+    monthly = spark.createDataFrame(rows, "country_code string, year int, month int, total_sales double")
+    got = forecast.backtest_revenue(monthly).collect()
+    assert len(got) == 12 and all(r.abs_error == pytest.approx(0.0, abs=1e-6) for r in got)
+
+
+def test_backtest_on_real_history(spark, sf001):
+    from tillroll.plans.insights import country_month_revenue
+    wh = Warehouse(spark, sf001)
+    monthly = country_month_revenue(wh.orders, wh.products, wh.stores, wh.dates)
+    got = forecast.backtest_revenue(monthly).collect()
+    countries = {r.country_code for r in monthly.select("country_code").distinct().collect()}
+    assert {r.country_code for r in got} == countries
+    assert all(np.isfinite(r.forecast_sales) and r.abs_error >= 0 for r in got)

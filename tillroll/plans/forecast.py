@@ -48,6 +48,36 @@ def forecast_series(history: pd.DataFrame, horizon: int = HORIZON_MONTHS) -> pd.
                          "history_months": np.int32(len(span))})
 
 
+BACKTEST_SCHEMA = ("country_code string, year int, month int, actual_sales double, forecast_sales double, "
+                   "abs_error double, history_months int")
+
+
+def backtest_series(history: pd.DataFrame, horizon: int = HORIZON_MONTHS) -> pd.DataFrame:
+    """Hold out one country's last ``horizon`` months, forecast them from the rest, and compare."""
+    country = history["country_code"].iloc[0]
+    index = (history["year"].astype(int) * 12 + history["month"].astype(int) - 1).to_numpy()
+    cutoff = index.max() - horizon
+    train = history[index <= cutoff]
+    empty = pd.DataFrame({c: [] for c in ["country_code", "year", "month", "actual_sales", "forecast_sales",
+                                          "abs_error", "history_months"]})
+    if train.empty:
+        return empty
+    predicted = forecast_series(train, horizon)
+    actual = history.assign(_i=index).groupby("_i")["total_sales"].sum()
+    key = predicted["year"].astype(int) * 12 + predicted["month"].astype(int) - 1
+    predicted["actual_sales"] = [float(actual.get(k, 0.0)) for k in key]
+    predicted["abs_error"] = (predicted["forecast_sales"] - predicted["actual_sales"]).abs()
+    predicted["country_code"] = country
+    return predicted[["country_code", "year", "month", "actual_sales", "forecast_sales", "abs_error",
+                      "history_months"]]
+
+
+def backtest_revenue(monthly: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """Forecast each country's last ``horizon`` known months from the months before them."""
+    series = monthly.select("country_code", "year", "month", F.col("total_sales").cast("double").alias("total_sales"))
+    return series.groupBy("country_code").applyInPandas(lambda pdf: backtest_series(pdf, horizon), BACKTEST_SCHEMA)
+
+
 def forecast_revenue(monthly: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """Next ``horizon`` months of revenue per country from (country_code, year, month, total_sales)."""
     series = monthly.select("country_code", "year", "month", F.col("total_sales").cast("double").alias("total_sales"))
@@ -59,3 +89,10 @@ def forecast_monthly_revenue(spark: SparkSession, source_dir: str, horizon: int
     """Forecast the next twelve months of revenue per store country."""
     wh = open_warehouse(spark, source_dir, warehouse)
     return forecast_revenue(country_month_revenue(wh.orders, wh.products, wh.stores, wh.dates), horizon)
+
+
+def forecast_monthly_revenue_backtest(spark: SparkSession, source_dir: str, horizon: int = HORIZON_MONTHS,
+                                      warehouse: str | None = None) -> DataFrame:
+    """How well the forecast would have predicted each country's last twelve known months."""
+    wh = open_warehouse(spark, source_dir, warehouse)
+    return backtest_revenue(country_month_revenue(wh.orders, wh.products, wh.stores, wh.dates), horizon)
