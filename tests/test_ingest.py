@@ -166,3 +166,20 @@ def test_json_records_round_trip(spark, sf001, scratch):
     back = read_json_table(spark, folder, orient="records")
     cols = ["row_label", *DATE_TEXT_COLUMNS]
     assert rows_of(back, cols) == rows_of(details, cols)
+
+
+def test_batches_compare_rows_before_blanking_cards(spark, scratch):
+    # Made-up order rows for the test; each level_0 lands in its own batch.
+    schema = ("level_0 bigint, index bigint, date_uuid string, first_name string, last_name string, "
+              "user_uuid string, card_number string, store_code string, product_code string, col_1 double, "
+              "product_quantity bigint")
+    rows = [(0, 1, "d", "a", "b", None, "??1", "S", "P", None, 1),
+            (1, 1, "d", "A ", "b", None, "??1", "S", "P", None, 1),
+            (2, 1, "d", "a", "b", None, "??2", "S", "P", None, 1),
+            (3, 2, None, "a", "b", "u", "123", "S", None, None, None),
+            (4, 2, None, "z", "y", "u", "123", "S", None, None, None)]
+    orders = spark.createDataFrame(rows, schema)
+    got = ingest.load_orders_in_batches(orders, fresh(scratch, "batches"), batches=5)
+    expected = loads.clean_orders(orders)
+    assert rows_of(got, loads.ORDER_COLUMNS) == rows_of(expected, loads.ORDER_COLUMNS)
+    assert got.count() == 3

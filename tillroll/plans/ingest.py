@@ -170,10 +170,13 @@ def load_orders_in_batches(orders: DataFrame, target: str, batches: int = 8,
 
     Batch ``b`` holds the cleaned rows of its ``level_0`` range that equal no
     row of an earlier batch (compared before card numbers are blanked, as the
-    order load does).  It is written to its own partition, replacing any
-    half-written attempt, and only then recorded in ``_progress``.  A rerun
-    starts after the last recorded batch.  Returns the table once every
-    batch is in, or None when stopped after ``stop_after`` batches.
+    order load does).  Earlier rows are first compared by a stored 64-bit
+    hash, which reads one narrow column; only rows whose hash was seen are
+    compared column by column, so the result stays exact.  Each batch is
+    written to its own partition, replacing any half-written attempt, and
+    only then recorded in ``_progress``; a rerun starts after the last
+    recorded batch.  Returns the table once every batch is in, or None when
+    stopped after ``stop_after`` batches.
     """
     spark = orders.sparkSession
     claim_table(spark, target)
@@ -188,14 +191,11 @@ def load_orders_in_batches(orders: DataFrame, target: str, batches: int = 8,
         if stop_after is not None and ran >= stop_after:
             return None
         part = orders.where((F.col("level_0") >= lo + b * width) & (F.col("level_0") < lo + (b + 1) * width))
-        distinct = drop_columns(part, loads.ORDER_DROPPED).select(*ORDER_DEDUP_COLUMNS).distinct()
+        rows = (drop_columns(part, loads.ORDER_DROPPED).select(*ORDER_DEDUP_COLUMNS).distinct()
+                .withColumn(ROW_HASH, F.xxhash64(*[F.col(c) for c in ORDER_DEDUP_COLUMNS])))
         if b > 0:
-            earlier = (spark.read.parquet(target).where(F.col("batch") < b)
-                       .select(*[F.col("_source_card_number").alias("card_number") if c == "card_number"
-                                 else F.col(c) for c in ORDER_DEDUP_COLUMNS]))
-            cond = [distinct[c].eqNullSafe(earlier[c]) for c in ORDER_DEDUP_COLUMNS]
-            distinct = distinct.join(earlier, cond, "left_anti")
-        cleaned = flag_and_null_invalid_cards(distinct.withColumn("_source_card_number", F.col("card_number")))
+            rows = _not_in_earlier_batches(spark, rows, target, b)
+        cleaned = flag_and_null_invalid_cards(rows.withColumn("_source_card_number", F.col("card_number")))
         (cleaned.withColumn("batch", F.lit(b)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target))
         mark_table(spark, target)
@@ -204,6 +204,26 @@ def load_orders_in_batches(orders: DataFrame, target: str, batches: int = 8,
     return spark.read.parquet(target).select(*loads.ORDER_COLUMNS)
 
 
+ROW_HASH = "_row_hash"
+
+
+def _not_in_earlier_batches(spark: SparkSession, rows: DataFrame, target: str, batch: int) -> DataFrame:
+    """The rows of ``rows`` equal to no row stored by an earlier batch (NULLs compare equal)."""
+    earlier = spark.read.parquet(target).where(F.col("batch") < batch)
+    seen_hashes = earlier.select(ROW_HASH)
+    unseen = rows.join(seen_hashes, ROW_HASH, "left_anti")
+    maybe_seen = rows.join(seen_hashes, ROW_HASH, "left_semi")
+    stored = {c: ("_source_card_number" if c == "card_number" else c) for c in ORDER_DEDUP_COLUMNS}
+    earlier_rows = (earlier.join(maybe_seen.select(ROW_HASH).distinct(), ROW_HASH, "left_semi")
+                    .select(F.col(ROW_HASH).alias("_e_hash"),
+                            *[F.col(src).alias(f"_e_{c}") for c, src in stored.items()]))
+    same = (F.col(ROW_HASH) == F.col("_e_hash"))
+    for c in ORDER_DEDUP_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col(f"_e_{c}"))
+    still_new = maybe_seen.join(earlier_rows, same, "left_anti")
+    return unseen.unionByName(still_new)
+
+
 def restart_order_load(spark: SparkSession, source_dir: str, target: str | None = None,
                        batches: int = 8) -> DataFrame:
     """Load the orders in restartable batches and return the written fact table."""
