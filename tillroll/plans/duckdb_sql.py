@@ -646,3 +646,18 @@ NEAREST_STORE_SQL = _with(STORES_CTE) + """
 SELECT store_code, other AS nearest_store_code, distance_km FROM
   (SELECT *, row_number() OVER (PARTITION BY store_code ORDER BY distance_km, other) AS rn FROM pairs)
 WHERE rn = 1"""
+
+USER_IDENTITY_CLUSTERS_SQL = "WITH RECURSIVE" + _with(USERS_CTE)[len("WITH"):] + r"""
+, contacts AS (
+  SELECT user_uuid, 'e:' || lower(regexp_replace(email_address, '^\s+|\s+$', '', 'g')) AS c FROM dim_users
+  WHERE lower(regexp_replace(email_address, '^\s+|\s+$', '', 'g')) <> ''
+  UNION
+  SELECT user_uuid, 'p:' || regexp_replace(phone_number, '[^0-9]', '', 'g') FROM dim_users
+  WHERE length(regexp_replace(phone_number, '[^0-9]', '', 'g')) >= 7),
+edges AS (SELECT DISTINCT a.user_uuid AS u, b.user_uuid AS v FROM contacts a JOIN contacts b ON a.c = b.c),
+reach(u, l) AS (
+  SELECT user_uuid, user_uuid FROM dim_users
+  UNION
+  SELECT e.v, r.l FROM reach r JOIN edges e ON r.u = e.u),
+labels AS (SELECT u AS user_uuid, min(l) AS cluster_id FROM reach GROUP BY u)
+SELECT user_uuid, cluster_id, CAST(COUNT(*) OVER (PARTITION BY cluster_id) AS BIGINT) AS cluster_size FROM labels"""
