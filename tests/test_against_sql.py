@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from tillroll import tables
-from tillroll.plans import checks, duckdb_sql as sql, geography, ingest, insights, loads, reports
+from tillroll.plans import checks, duckdb_sql as sql, geography, identity, ingest, insights, loads, reports
 from tillroll.plans.warehouse import build_sales_warehouse
 from tillroll.streaming import jobs as streams
 
@@ -75,6 +75,7 @@ CASES = {
     "snapshot_source_database": (ingest.snapshot_source_database, sql.SNAPSHOT_SOURCE_DATABASE_SQL),
     "title_case_store_types": (checks.title_case_store_types, sql.TITLE_CASE_STORE_TYPES_SQL),
     "nearest_store": (geography.nearest_store, sql.NEAREST_STORE_SQL),
+    "user_identity_clusters": (identity.user_identity_clusters, sql.USER_IDENTITY_CLUSTERS_SQL),
 }
 
 
