@@ -112,8 +112,8 @@ def next_event(df: DataFrame, group: Sequence[str], time_col: str, bucket: Colum
     Rows are distinct per (group, time).  Instead of one window partition per
     group, the window runs per (group, bucket) and the last row of each
     bucket takes the first value of the next non-empty bucket, found on the
-    small per-bucket table.  With ``bucket`` an hour and times at most
-    microsecond-distinct, no partition outgrows one hour of distinct times.
+    small per-bucket table.  A window partition holds one bucket's distinct
+    times: with hour buckets and times to the second, at most 3,600 rows.
     """
     keyed = df.withColumn("_bucket", bucket)
     local = keyed.withColumn(
