@@ -165,3 +165,13 @@ def test_late_rows_from_loadable_rows_match_brute_force(spark, sf001):
             newest = t if newest is None else max(newest, t)
     got = {r.row_label: r.lateness_seconds for r in checks.late_rows(raw, only_loadable=True).collect()}
     assert got == expected
+
+
+def test_dataset_dispatch_runs_the_named_load(spark, sf001, scratch):
+    import os
+    from tillroll.plans import loads
+    target = os.path.join(scratch, "dispatch-warehouse")
+    by_name = loads.load_dataset(spark, "users", sf001, target)
+    direct = loads.clean_users(spark.read.parquet(f"{sf001}/legacy_users.parquet"))
+    assert by_name.count() == direct.count()
+    assert loads.land_raw(spark, "store_details", sf001, target).count() > 0
