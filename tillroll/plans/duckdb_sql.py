@@ -661,3 +661,31 @@ reach(u, l) AS (
   SELECT e.v, r.l FROM reach r JOIN edges e ON r.u = e.u),
 labels AS (SELECT u AS user_uuid, min(l) AS cluster_id FROM reach GROUP BY u)
 SELECT user_uuid, cluster_id, CAST(COUNT(*) OVER (PARTITION BY cluster_id) AS BIGINT) AS cluster_size FROM labels"""
+
+# --- single steps on the landed sources -------------------------------------------------
+
+_ORDER_KEEP = '"index", date_uuid, user_uuid, card_number, store_code, product_code, product_quantity'
+_ORDER_ALL = 'level_0, "index", date_uuid, first_name, last_name, user_uuid, card_number, store_code, product_code, col_1, product_quantity'
+
+DROP_COLUMNS_SQL = f"SELECT {_ORDER_KEEP} FROM orders_table"
+DISTINCT_ROWS_SQL = f"SELECT DISTINCT {_ORDER_KEEP} FROM orders_table"
+DROP_INCOMPLETE_SQL = "SELECT * FROM legacy_users WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in _USER_COLS)
+FILTER_LENGTH_SQL = "SELECT * FROM legacy_users WHERE length(user_uuid) = 36"
+FLAG_DIGITS_SQL = (f"SELECT {_ORDER_ALL}, coalesce(regexp_matches(card_number, '^[0-9]+$'), false) AS is_card_number_valid "
+                   "FROM orders_table")
+NULL_UNLESS_SQL = (f"SELECT {_ORDER_ALL.replace('card_number', 'CASE WHEN coalesce(regexp_matches(card_number, ' + chr(39) + '^[0-9]+$' + chr(39) + '), false) THEN card_number END AS card_number')}, "
+                   "coalesce(regexp_matches(card_number, '^[0-9]+$'), false) AS is_card_number_valid FROM orders_table")
+DEDUP_FIRST_SQL = """
+SELECT row_label, "timestamp", "month", "year", "day", time_period, date_uuid FROM
+  (SELECT *, row_number() OVER (PARTITION BY date_uuid ORDER BY row_label) AS rn FROM date_details) WHERE rn = 1"""
+CAPITALIZE_SQL = (f'SELECT "index", first_name, last_name, {_cap("first_name")} AS first_name_clean, '
+                  f'{_cap("last_name")} AS last_name_clean FROM legacy_users')
+FORMAT_PHONE_SQL = ("SELECT \"index\", phone_number, regexp_replace(phone_number, "
+                    "'^\\+?([0-9]{2})([0-9]{3})([0-9]{3})([0-9]{4})$', '+\\1 (\\2) \\3 \\4') AS phone_number_clean "
+                    "FROM legacy_users")
+PARSE_PRICE_SQL = f"SELECT csv_row, product_price, {_PRICE} AS price FROM product_listing"
+COUNT_BY_SQL = _with(ORDERS_CTE) + "SELECT store_code, CAST(COUNT(product_quantity) AS BIGINT) AS orders FROM dim_orders GROUP BY store_code"
+SUM_BY_SQL = _with(ORDERS_CTE) + ("SELECT store_code, product_code, CAST(SUM(product_quantity) AS BIGINT) AS units "
+                                  "FROM dim_orders GROUP BY store_code, product_code")
+GRAND_TOTAL_SQL = _with(ORDERS_CTE) + ("SELECT CAST(SUM(product_quantity) AS BIGINT) AS units, "
+                                       "AVG(product_quantity) AS mean_units FROM dim_orders")
