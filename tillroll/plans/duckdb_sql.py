@@ -689,3 +689,33 @@ SUM_BY_SQL = _with(ORDERS_CTE) + ("SELECT store_code, product_code, CAST(SUM(pro
                                   "FROM dim_orders GROUP BY store_code, product_code")
 GRAND_TOTAL_SQL = _with(ORDERS_CTE) + ("SELECT CAST(SUM(product_quantity) AS BIGINT) AS units, "
                                        "AVG(product_quantity) AS mean_units FROM dim_orders")
+
+_DATE_ALL = 'row_label, "timestamp", "month", "year", "day", time_period, date_uuid'
+
+FILTER_RANGE_SQL = (f"SELECT {_DATE_ALL}, month_number FROM (SELECT *, {_num(chr(34) + 'month' + chr(34))} AS month_number "
+                    "FROM date_details) WHERE month_number BETWEEN 1 AND 12")
+FILTER_ALLOWED_SQL = (f"SELECT * FROM (SELECT row_label, \"timestamp\", \"month\", \"year\", \"day\", "
+                      f"{_cap('time_period')} AS time_period, date_uuid FROM date_details) "
+                      "WHERE time_period IN ('Morning', 'Midday', 'Evening', 'Late_hours')")
+CAST_COLUMNS_SQL = ("SELECT row_label, \"timestamp\", " + ", ".join(
+    f"TRY_CAST(trunc({_num(chr(34) + c + chr(34))}) AS INTEGER) AS \"{c}\"" for c in ("month", "year", "day"))
+    + ", time_period, date_uuid FROM date_details")
+PARSE_MIXED_DATES_SQL = (f"SELECT \"index\", date_of_birth, join_date, {_mixed_date('date_of_birth')} AS birth, "
+                         f"{_mixed_date('join_date')} AS joined FROM legacy_users")
+PARSE_EXPIRY_SQL = _with(CARD_ROWS_CTE) + f"SELECT doc_path, page, \"row\", expiry_date, {_EXPIRY} AS expires FROM card_rows"
+ASSEMBLE_TIMESTAMP_SQL = _with(DATES_CTE) + f"SELECT date_uuid, {SALE_TIME} AS sale_time FROM dim_date_times"
+NORMALIZE_TEXT_SQL = (f"SELECT csv_row, lower({_strip('product_name')}) AS product_name, "
+                      f"lower({_strip('category')}) AS category FROM product_listing")
+LINE_REVENUE_SQL = _with(PRODUCTS_CTE, ORDERS_CTE) + f"""
+SELECT o."index", o.product_code, o.product_quantity, {_REVENUE} AS revenue
+FROM dim_orders o JOIN dim_products p ON o.product_code = p.product_code"""
+JOIN_STAR_SQL = _with(PRODUCTS_CTE, ORDERS_CTE, DATES_CTE) + """
+SELECT o.date_uuid, o.product_code, o."index", o.user_uuid, o.card_number, o.store_code, o.product_quantity,
+       o.is_card_number_valid, p.product_price, d."year", d."month", d."day"
+FROM dim_orders o JOIN dim_products p ON o.product_code = p.product_code
+JOIN dim_date_times d ON o.date_uuid = d.date_uuid"""
+REQUIRE_VALUES_SQL = _with(FETCHED_STORES_CTE) + \
+    "SELECT * FROM fetched WHERE address IS NOT NULL AND locality IS NOT NULL AND store_code IS NOT NULL"
+COERCE_NUMBER_SQL = _with(FETCHED_STORES_CTE) + (
+    f"SELECT store_number, {_num('longitude')} AS longitude, {_num('latitude')} AS latitude, "
+    f"{_num('staff_numbers')} AS staff_numbers FROM fetched")
