@@ -81,18 +81,19 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """
     size, found = len(shingles), []
     band = int(np.searchsorted(BANDS, size, side="right")) - 1
-    rare = shingles[~np.isin(shingles, frequent, assume_unique=True)] if len(frequent) else shingles
+    common = np.isin(shingles, frequent, assume_unique=True)
+    rare = shingles[~common]
     for at in (band, band + 1) if size * UNION // SHARED >= BANDS[band + 1] else (band,):
         top = int(BANDS[at + 1]) - 1
         need = spoiled(size, min(size * UNION // SHARED, top)) + 1
         if _by_deletion(top):
             found.append(_one_deletion(shingles) + _TAGS[4 * at])
             continue
-        # a set goes on to the next kind of segment only if it could not fill its need with this one
-        for kind, emit in enumerate((_segments(rare, at, top), _single(rare), _single(shingles))):
-            found.append(emit[:need] + _TAGS[4 * at + kind + 1])
-            if len(emit) >= need:
-                break
+        emit = _segments(rare, at, top)
+        found.append(emit[:need] + _TAGS[4 * at + 1])
+        if len(emit) < need:  # then segments of one shingle each, frequent ones last
+            single = np.concatenate([np.sort(mix(part + _TAGS[5])) for part in (rare, shingles[common])])
+            found.append(single[:need] + _TAGS[4 * at + 2])
     return mix(np.concatenate(found))
 
 
@@ -126,11 +127,6 @@ def _segments(shingles: np.ndarray, band: int, top: int) -> np.ndarray:
     return mix(np.add.reduceat(mix(scrambled[order] + _TAGS[3]), first) + segment[first])
 
 
-def _single(shingles: np.ndarray) -> np.ndarray:
-    """Segments of one shingle each, in the order of their hashes."""
-    return np.sort(mix(shingles + _TAGS[5]))
-
-
 def frequent_shingles(docs: DataFrame, sample: int = SAMPLE, least: int = FREQUENT) -> np.ndarray:
     """Shingles that ``least`` or more of about ``sample`` texts share.  Only the cost depends on them."""
     count = docs.count()
@@ -250,8 +246,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # first, each set against the pivot it meets most often: that links most copies of a text to one of them
     met = shared.where("rank > 1").groupBy("fp", "pivot").count()
     best = met.groupBy("fp").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
-    links = verify_links(best.select(F.col("fp").alias("a"), "b"), nodes, docs)
-    groups = connected_components(links)
+    groups = connected_components(verify_links(best.select(F.col("fp").alias("a"), "b"), nodes, docs))
     first, last = 1, 1
     while True:
         # then only segments that still join different groups, with more pivots each time
@@ -270,9 +265,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         new = verify_links(pairs, nodes, docs)
         shared = shared.select("sig", "fp", "rank")
         if not new.isEmpty():
-            links = links.union(new)
-            groups = connected_components(links)
-        first, last = last + 1, 4 * last + 1
+            # groups stand for the links found before
+            groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(new))
+        first, last = last + 1, 16 * last + 1
     return _number_groups(known, groups)
 
 

@@ -79,12 +79,18 @@ def labelled_tokens(words: list[str], seed: int = 7, size: int = 20_000) -> list
 
 
 def fit_character_models(samples: list[tuple[str, bool]]) -> CharacterModels:
-    """First-order Markov models of both classes from labelled tokens, smoothed by one count for each pair."""
-    counts = np.ones((2, len(_ALPHABET), len(_ALPHABET)))
+    """First-order Markov models of both classes from labelled tokens.
+
+    Pairs seen rarely lean on how frequent their second character is, so that
+    a character unknown to identifiers speaks against them.
+    """
+    counts = np.zeros((2, len(_ALPHABET), len(_ALPHABET)))
     for token, is_random in samples:
         codes = [_CODE[c] for c in token if c in _CODE]
         np.add.at(counts[int(is_random)], (codes[:-1], codes[1:]), 1)
-    logs = np.log(counts / counts.sum(axis=2, keepdims=True))
+    single = counts.sum(axis=1, keepdims=True) + 1
+    smooth = counts + 20 * single / single.sum(axis=2, keepdims=True)
+    logs = np.log(smooth / smooth.sum(axis=2, keepdims=True))
     return CharacterModels(logs[1] - logs[0])
 
 
