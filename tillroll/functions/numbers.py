@@ -26,15 +26,18 @@ def _col(c) -> Column:
 
 
 def coerce_number(c) -> Column:
-    """Decimal text to double; anything else (including NULL) to NULL."""
+    """Decimal text to double; anything else (including NULL and numbers beyond a double) to NULL."""
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_TEXT), F.trim(c).try_cast("double"))
+    number = F.trim(c).try_cast("double")
+    return F.when(c.rlike(DECIMAL_TEXT) & (F.abs(number) != float("inf")), number)
 
 
 def parse_price(c, symbol: str = "£") -> Column:
     """'£12.99' to 12.99 as decimal(18,2), rounded; '£1,200' or 'free' to NULL."""
     text = F.replace(_col(c), F.lit(symbol), F.lit(""))
-    exact = F.when(text.rlike(PLAIN_DECIMAL), F.trim(text).try_cast("decimal(38,10)"))
+    # the third decimal alone decides how the second is rounded
+    exact = F.when(text.rlike(PLAIN_DECIMAL),
+                   F.regexp_replace(F.trim(text), r"(\.[0-9]{3})[0-9]+", "$1").try_cast("decimal(38,3)"))
     return F.round(exact, 2).try_cast("decimal(18,2)")
 
 

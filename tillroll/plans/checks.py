@@ -19,6 +19,8 @@ from tillroll.operators.cleaning import coordinates_valid
 from tillroll.operators.quality import count_duplicates, longest_values as longest_of, null_profile, check_unique
 from tillroll.plans import loads
 from tillroll.plans.warehouse import Warehouse
+from tillroll.session import warehouse_dir
+from tillroll.sources.sinks import replace_table
 
 # Natural key of every raw source, as (table, key column).
 NATURAL_KEYS = [
@@ -186,14 +188,16 @@ def orphan_order_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return orphan_counts_all(wh.orders, dims)
 
 
-def reject_date_details(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sale-time rows the date-time load leaves out, with the first failing step."""
-    return date_time_rejects(tables.read_source(spark, source_dir, tables.DATE_DETAILS))
+def reject_date_details(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write the sale-time rows the date-time load leaves out, with the first failing step, beside its table."""
+    rejects = date_time_rejects(tables.read_source(spark, source_dir, tables.DATE_DETAILS))
+    return replace_table(rejects, f"{warehouse_dir(spark, warehouse).rstrip('/')}/dim_date_times_rejected")
 
 
-def reject_store_details(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fetched stores the store load leaves out, with the first failing step."""
-    return store_rejects(Warehouse(spark, source_dir).fetched_stores)
+def reject_store_details(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write the fetched stores the store load leaves out, with the first failing step, beside its table."""
+    rejects = store_rejects(Warehouse(spark, source_dir).fetched_stores)
+    return replace_table(rejects, f"{warehouse_dir(spark, warehouse).rstrip('/')}/dim_store_details_rejected")
 
 
 def convert_product_weights(spark: SparkSession, source_dir: str, unit_aware: bool = False) -> DataFrame:

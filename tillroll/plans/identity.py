@@ -1,12 +1,9 @@
 """Linking user accounts that belong to one person.
 
 Accounts are linked by a shared e-mail address (trimmed, lower case) or a
-shared phone number (its ASCII digits, at least seven).  Clusters are the
-connected components, found by iterative minimum-label propagation over
-the account-to-contact graph: each round, every contact takes the smallest
-label of its accounts and every account the smallest label of its contacts.
-Each round is checkpointed, so lineage stays short and a lost executor
-costs one round at most.
+shared phone number (its ASCII digits, at least seven).  Clusters are the connected
+components, over any number of links: every account is tied to the smallest
+account of each of its contacts, never to all that share it.
 """
 
 from __future__ import annotations
@@ -15,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import digits_only, strip_outer
+from tillroll.operators.components import connected_components
 from tillroll.plans.warehouse import open_warehouse
-from tillroll.session import cut_lineage
 
 MIN_PHONE_DIGITS = 7
-MAX_ROUNDS = 100
 
 
 def contact_edges(users: DataFrame) -> DataFrame:
@@ -33,26 +29,14 @@ def contact_edges(users: DataFrame) -> DataFrame:
     return emails.unionByName(phones).distinct()
 
 
-def connected_accounts(users: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_accounts(users: DataFrame) -> DataFrame:
     """user_uuid, cluster_id (smallest account id of its component) and cluster_size."""
     accounts = users.select("user_uuid").where(F.col("user_uuid").isNotNull()).distinct()
-    edges = cut_lineage(contact_edges(users).join(accounts, "user_uuid"))
-    labels = cut_lineage(accounts.withColumn("label", F.col("user_uuid")))
-    for _ in range(max_rounds):
-        per_contact = (edges.join(labels, "user_uuid")
-                       .groupBy("contact").agg(F.min("label").alias("contact_label")))
-        offered = (edges.join(per_contact, "contact")
-                   .groupBy("user_uuid").agg(F.min("contact_label").alias("offered")))
-        updated = (labels.join(offered, "user_uuid", "left")
-                   .select("user_uuid", F.least("label", "offered").alias("label"),
-                           (F.col("offered") < F.col("label")).alias("_changed")))
-        updated = cut_lineage(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"account clusters did not settle in {max_rounds} rounds")
+    edges = contact_edges(users).where(F.col("user_uuid").isNotNull())
+    first = edges.groupBy("contact").agg(F.min("user_uuid").alias("first"))
+    groups = connected_components(edges.join(first, "contact"), "user_uuid", "first")
+    labels = accounts.join(groups.withColumnRenamed("node", "user_uuid"), "user_uuid", "left").select(
+        "user_uuid", F.coalesce("component", "user_uuid").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("user_uuid", F.col("label").alias("cluster_id"), "cluster_size")
 

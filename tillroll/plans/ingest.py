@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll import tables
 from tillroll.operators.cleaning import drop_columns, flag_and_null_invalid_cards
 from tillroll.plans import loads
-from tillroll.session import state_dir, warehouse_dir
+from tillroll.session import job_dir, warehouse_dir
 from tillroll.sources.database import register_landed_tables, snapshot_database
 from tillroll.sources.documents import align_by_header
 from tillroll.sources.service import (STORE_FIELDS, all_successful_bodies, fetch_records, latest_successes,
@@ -134,7 +134,7 @@ def upsert_store_details(spark: SparkSession, source_dir: str, target: str | Non
                          batches: int = 4) -> DataFrame:
     """Merge store replies, in arrival-time batches, into a current store table."""
     replies = tables.read_source(spark, source_dir, tables.STORE_REPLIES)
-    return merge_store_replies(replies, target or state_dir(spark, "store_current"), batches)
+    return merge_store_replies(replies, target or job_dir(spark, "store_current", source_dir), batches)
 
 
 def merge_orders(orders: DataFrame, target: str, batches: int = 1) -> DataFrame:
@@ -151,17 +151,18 @@ def upsert_orders_by_index(spark: SparkSession, source_dir: str, target: str | N
                            batches: int = 4) -> DataFrame:
     """Merge the order extracts, in load-order batches, into a fact table keyed by index."""
     orders = tables.read_source(spark, source_dir, tables.ORDERS)
-    return merge_orders(orders, target or state_dir(spark, "orders_by_index"), batches)
+    return merge_orders(orders, target or job_dir(spark, "orders_by_index", source_dir), batches)
 
 
 # --- restartable batch load -------------------------------------------------------
 
-def _committed_batches(spark: SparkSession, progress: str) -> int:
+def _committed(spark: SparkSession, progress: str) -> tuple[int, int | None]:
+    """How many batches are in, and the ``level_0`` from which rows are still missing."""
     done = read_table(spark, progress)
     if done is None:
-        return 0
-    last = done.agg(F.max("batch")).first()[0]
-    return 0 if last is None else int(last) + 1
+        return 0, None
+    last, upto = done.agg(F.max("batch"), F.max("upto")).first()
+    return (0, None) if last is None else (int(last) + 1, int(upto))
 
 
 def load_orders_in_batches(orders: DataFrame, target: str, batches: int = 8,
@@ -174,8 +175,9 @@ def load_orders_in_batches(orders: DataFrame, target: str, batches: int = 8,
     hash, which reads one narrow column; only rows whose hash was seen are
     compared column by column, so the result stays exact.  Each batch is
     written to its own partition, replacing any half-written attempt, and
-    only then recorded in ``_progress``; a rerun starts after the last
-    recorded batch.  Returns the table once every batch is in, or None when
+    only then recorded in ``_progress`` with the ``level_0`` it reached; a rerun
+    goes on from there, also when orders have arrived since or ``batches`` has
+    changed.  Returns the table once every batch is in, or None when
     stopped after ``stop_after`` batches.
     """
     spark = orders.sparkSession
@@ -185,12 +187,14 @@ def load_orders_in_batches(orders: DataFrame, target: str, batches: int = 8,
     if lo is None:
         return None
     width = max(1, math.ceil((hi - lo + 1) / batches))
-    start = _committed_batches(spark, progress)
+    b, upto = _committed(spark, progress)
+    at = lo if upto is None else upto
     ran = 0
-    for b in range(start, batches):
+    while at <= hi:
         if stop_after is not None and ran >= stop_after:
             return None
-        part = orders.where((F.col("level_0") >= lo + b * width) & (F.col("level_0") < lo + (b + 1) * width))
+        upto = min(at + width, hi + 1)
+        part = orders.where((F.col("level_0") >= at) & (F.col("level_0") < upto))
         rows = (drop_columns(part, loads.ORDER_DROPPED).select(*ORDER_DEDUP_COLUMNS).distinct()
                 .withColumn(ROW_HASH, F.xxhash64(*[F.col(c) for c in ORDER_DEDUP_COLUMNS])))
         if b > 0:
@@ -199,8 +203,8 @@ def load_orders_in_batches(orders: DataFrame, target: str, batches: int = 8,
         (cleaned.withColumn("batch", F.lit(b)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target))
         mark_table(spark, target)
-        spark.createDataFrame([(b,)], "batch int").write.mode("append").parquet(progress)
-        ran += 1
+        spark.createDataFrame([(b, upto)], "batch int, upto long").write.mode("append").parquet(progress)
+        at, b, ran = upto, b + 1, ran + 1
     return spark.read.parquet(target).select(*loads.ORDER_COLUMNS)
 
 
@@ -228,4 +232,4 @@ def restart_order_load(spark: SparkSession, source_dir: str, target: str | None
                        batches: int = 8) -> DataFrame:
     """Load the orders in restartable batches and return the written fact table."""
     orders = tables.read_source(spark, source_dir, tables.ORDERS)
-    return load_orders_in_batches(orders, target or state_dir(spark, "orders_batched"), batches)
+    return load_orders_in_batches(orders, target or job_dir(spark, "orders_batched", source_dir), batches)

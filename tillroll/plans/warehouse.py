@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll import tables
 from tillroll.plans import loads
 from tillroll.session import warehouse_dir
-from tillroll.sources.sinks import write_counted
+from tillroll.sources.sinks import read_table, write_counted
 
 DIMENSIONS = {
     "dim_users": "users",
@@ -95,7 +95,10 @@ class WrittenWarehouse(Warehouse):
         self.path = path.rstrip("/")
 
     def _table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{name}")
+        table = read_table(self.spark, f"{self.path}/{name}")
+        if table is None:
+            raise ValueError(f"{self.path} holds no table {name}")
+        return table
 
     @cached_property
     def users(self) -> DataFrame:
@@ -142,7 +145,7 @@ def build_sales_warehouse(spark: SparkSession, source_dir: str, warehouse: str |
 
     def orders_then_cards() -> list[tuple[str, int]]:
         rows = write_counted(raw.orders, f"{target}/orders_table")
-        cards = loads.clean_cards(raw.card_rows, spark.read.parquet(f"{target}/orders_table"))
+        cards = loads.clean_cards(raw.card_rows, read_table(spark, f"{target}/orders_table"))
         return [("orders_table", rows), ("dim_card_details", write_counted(cards, f"{target}/dim_card_details"))]
 
     def one(name: str, df: DataFrame):

@@ -8,6 +8,7 @@ under Spark's own ``spark.sql.warehouse.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 
@@ -80,6 +81,11 @@ def state_dir(spark: SparkSession, name: str) -> str:
     return _join(checkpoint_dir(spark), "tillroll", f"{name}-{uuid.uuid4().hex}")
 
 
+def job_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder in which a job over one source keeps its target and progress, the same in every run."""
+    return _join(warehouse_dir(spark), "_jobs", f"{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder.
 

@@ -1,13 +1,19 @@
 """Writing warehouse tables: full replaces, keyed merges and batch loads.
 
-Tables are Parquet folders.  A replace overwrites the folder; a merge
-rewrites only the hash buckets its updates touch; a batch load writes each
-batch to its own partition so that rerunning a batch replaces it instead of
-adding it twice.
+A replace writes a new version of the table into a folder of its own and then
+adds a small pointer file that makes it current.  Until then readers see the
+version before, so a failed write loses nothing and can simply be repeated, and
+loads that run side by side never mix.  Earlier versions stay for those still
+reading them, until the storage's own expiry removes them.  A merge rewrites
+only the hash buckets its updates touch; a batch load writes each batch to its
+own partition so that rerunning a batch replaces it instead of adding it twice.
 """
 
 from __future__ import annotations
 
+import posixpath
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -20,6 +26,9 @@ from tillroll.session import cut_lineage
 BUCKET_COL = "_bucket"
 # File marking a folder as a table this library wrote; only such folders are ever replaced.
 TABLE_MARKER = "_tillroll_table"
+# Folder of pointer files: the last name in order is the folder of the current version.
+CURRENT = "_current"
+VERSIONS = "_versions"
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -31,17 +40,16 @@ def _hadoop(spark: SparkSession, path: str):
 def claim_table(spark: SparkSession, path: str) -> None:
     """Check that ``path`` may be written as a table: absent, empty, or marked as one of ours.
 
-    A replace or merge removes earlier files of the table, so a folder that
-    holds anything this library did not write is refused rather than emptied.
+    A merge replaces earlier files of the table, so a folder that holds anything
+    this library did not write is refused.  A free folder is marked at once, so
+    that a write that fails later can be repeated.
     """
     fs, hadoop_path, jvm = _hadoop(spark, path)
-    if not fs.exists(hadoop_path):
-        return
-    if not fs.getFileStatus(hadoop_path).isDirectory():
+    if fs.exists(hadoop_path) and not fs.getFileStatus(hadoop_path).isDirectory():
         raise ValueError(f"refusing to write a table over the file {path}")
-    if len(fs.listStatus(hadoop_path)) == 0:
-        return
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(hadoop_path, TABLE_MARKER)):
+    if not fs.exists(hadoop_path) or len(fs.listStatus(hadoop_path)) == 0:
+        mark_table(spark, path)
+    elif not fs.exists(jvm.org.apache.hadoop.fs.Path(hadoop_path, TABLE_MARKER)):
         raise ValueError(f"refusing to replace {path}: it holds data this library did not write")
 
 
@@ -51,6 +59,21 @@ def mark_table(spark: SparkSession, path: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(hadoop_path, TABLE_MARKER), True).close()
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the current version of the table at ``path`` and return it as written.
+
+    The returned rows stay those of this write, whatever later writes do.
+    """
+    spark = df.sparkSession
+    claim_table(spark, path)
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    folder = posixpath.join(path, VERSIONS, version)
+    df.write.parquet(folder)
+    fs, pointer, _ = _hadoop(spark, posixpath.join(path, CURRENT, version))
+    fs.create(pointer, True).close()
+    return spark.read.parquet(folder)
+
+
 def write_counted(df: DataFrame, path: str) -> int:
     """Replace the table at ``path`` with ``df`` and return how many rows were written.
 
@@ -58,20 +81,7 @@ def write_counted(df: DataFrame, path: str) -> int:
     columns), which stays exact when tasks or stages are retried; metrics
     gathered during the write could count a re-run stage twice.
     """
-    spark = df.sparkSession
-    claim_table(spark, path)
-    df.write.mode("overwrite").parquet(path)
-    mark_table(spark, path)
-    return spark.read.parquet(path).count()
-
-
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the written table."""
-    spark = df.sparkSession
-    claim_table(spark, path)
-    df.write.mode("overwrite").parquet(path)
-    mark_table(spark, path)
-    return spark.read.parquet(path)
+    return replace_table(df, path).count()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -81,7 +91,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when nothing has been written there yet."""
+    """The current version of the table at ``path``, or None when nothing has been written there yet."""
+    fs, pointers, _ = _hadoop(spark, posixpath.join(path, CURRENT))
+    if fs.exists(pointers):
+        versions = [status.getPath().getName() for status in fs.listStatus(pointers)]
+        if versions:
+            return spark.read.parquet(posixpath.join(path, VERSIONS, max(versions)))
     if not path_exists(spark, path):
         return None
     try:

@@ -15,9 +15,9 @@ from tillroll.functions.dates import assemble_date, assemble_timestamp, ntz_as_u
 from tillroll.operators.cleaning import drop_columns, flag_and_null_invalid_cards, sales_channel
 from tillroll.plans import loads
 from tillroll.plans.ingest import merge_store_replies
-from tillroll.sources.sinks import claim_table, mark_table, merge_latest, replace_table
+from tillroll.sources.sinks import claim_table, mark_table, merge_latest, read_table, replace_table
 from tillroll.plans.warehouse import Warehouse
-from tillroll.session import state_dir
+from tillroll.session import job_dir
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_WATERMARK = "1 day"
@@ -99,7 +99,7 @@ def stream_monthly_revenue(spark: SparkSession, source: str, products: DataFrame
         F.sum("product_quantity").cast("bigint").alias("units"),
         F.sum(F.col("product_price") * F.col("product_quantity")).cast("decimal(38,2)").alias("total_sales"))
     _run(per_month.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(results)), checkpoint)
-    return spark.read.parquet(results)
+    return read_table(spark, results)
 
 
 def stream_daily_channels(spark: SparkSession, source: str, dates: DataFrame, results: str,
@@ -113,7 +113,7 @@ def stream_daily_channels(spark: SparkSession, source: str, dates: DataFrame, re
     per_day = dated.groupBy("sale_date", sales_channel(F.col("store_code")).alias("channel")).agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("product_quantity").cast("bigint").alias("units"))
     _run(per_day.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(results)), checkpoint)
-    return spark.read.parquet(results)
+    return read_table(spark, results)
 
 
 def stream_hourly_counts(spark: SparkSession, source: str, dates: DataFrame, target: str, checkpoint: str,
@@ -234,8 +234,8 @@ def stream_sale_times(spark: SparkSession, source: str, target: str, quarantine:
 # --- jobs over the landed sources -------------------------------------------------
 
 def stream_clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean the order stream into the fact table (fresh checkpoint)."""
-    base = state_dir(spark, "stream_clean_orders")
+    """Clean the order stream into the fact table, going on where the last run stopped."""
+    base = job_dir(spark, "stream_clean_orders", source_dir)
     return stream_orders_to_fact(spark, tables.table_path(source_dir, tables.ORDERS),
                                  _join(base, "fact"), _join(base, "checkpoint"))
 
@@ -243,7 +243,7 @@ def stream_clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue kept current from the order stream."""
     wh = Warehouse(spark, source_dir)
-    base = state_dir(spark, "stream_revenue_by_month")
+    base = job_dir(spark, "stream_revenue_by_month", source_dir)
     return stream_monthly_revenue(spark, tables.table_path(source_dir, tables.ORDERS), wh.products, wh.dates,
                                   _join(base, "results"), _join(base, "checkpoint"))
 
@@ -251,7 +251,7 @@ def stream_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_daily_channel_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily orders and units per sales channel from the order stream."""
     wh = Warehouse(spark, source_dir)
-    base = state_dir(spark, "stream_daily_channel_sales")
+    base = job_dir(spark, "stream_daily_channel_sales", source_dir)
     return stream_daily_channels(spark, tables.table_path(source_dir, tables.ORDERS), wh.dates,
                                  _join(base, "results"), _join(base, "checkpoint"))
 
@@ -260,20 +260,20 @@ def stream_hourly_sales_watermarked(spark: SparkSession, source_dir: str,
                                     watermark: str = DEFAULT_WATERMARK) -> DataFrame:
     """Hourly order counts by sale time, late rows beyond the watermark dropped."""
     wh = Warehouse(spark, source_dir)
-    base = state_dir(spark, "stream_hourly_sales")
+    base = job_dir(spark, "stream_hourly_sales", source_dir)
     return stream_hourly_counts(spark, tables.table_path(source_dir, tables.ORDERS), wh.dates,
                                 _join(base, "hourly"), _join(base, "checkpoint"), watermark)
 
 
 def stream_store_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current record of each store, maintained from the reply stream."""
-    base = state_dir(spark, "stream_store_latest")
+    base = job_dir(spark, "stream_store_latest", source_dir)
     return stream_store_records(spark, tables.table_path(source_dir, tables.STORE_REPLIES),
                                 _join(base, "stores"), _join(base, "checkpoint"))
 
 
 def stream_date_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale-time rows cleaned as they arrive into the date-time dimension."""
-    base = state_dir(spark, "stream_date_times")
+    base = job_dir(spark, "stream_date_times", source_dir)
     return stream_sale_times(spark, tables.table_path(source_dir, tables.DATE_DETAILS), _join(base, "dim"),
                              _join(base, "quarantine"), _join(base, "checkpoint"))
