@@ -132,23 +132,28 @@ class Searcher:
         held = np.flatnonzero(self.anchors[np.minimum(at, len(self.anchors) - 1)] == terms)
         if not len(held):
             return [], [], []
+        windows = np.concatenate([self.by_anchor[self.first[at[k]]:self.last[at[k]]] for k in held])
+        for rank in range(1, 4):  # the next rarest words must stand somewhere in the document
+            term = self.windows.terms[windows, self.order[windows, rank]]
+            place = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
+            windows = windows[(terms[place] == term) | (self.windows.sizes[windows] <= rank)]
+        if not len(windows):
+            return [], [], []
         ends = np.cumsum(counts, dtype=np.int64)
-        words = np.zeros(n + 2 * (WINDOW + self.slop), np.uint64)
         pad = WINDOW + self.slop
+        words = np.zeros(n + 2 * pad, np.uint64)
         words[positions.astype(np.int64) + pad] = np.repeat(terms, counts)
         spans, exact, near = [], set(), set()
-        for k in held:
+        for window in windows:
+            k = np.searchsorted(terms, self.windows.terms[window, self.order[window, 0]])
             places = positions[ends[k] - counts[k]:ends[k]].astype(np.int64)
-            windows = self.by_anchor[self.first[at[k]]:self.last[at[k]]]
-            for window in windows:
-                found = self._intersect(words, places, window, pad)
-                starts, close = found
-                if len(starts):
-                    size = int(self.windows.sizes[window])
-                    spans += [(int(s), int(s) + size) for s in starts]
-                    exact.update(self.windows.items[window])
-                if close:
-                    near.update(self.windows.items[window])
+            starts, close = self._intersect(words, places, window, pad)
+            if len(starts):
+                size = int(self.windows.sizes[window])
+                spans += [(int(s), int(s) + size) for s in starts]
+                exact.update(self.windows.items[window])
+            if close:
+                near.update(self.windows.items[window])
         return _merge(spans), sorted(exact), sorted(near)
 
     def _intersect(self, words, places, window, pad) -> tuple[np.ndarray, bool]:
