@@ -13,8 +13,9 @@ def test_job_table_lists_jobs():
 def test_cli_runs_a_job_and_writes_its_result(spark, sf001, scratch):
     import os
     from tillroll.__main__ import main
+    from tillroll.sources.sinks import read_table
     out = os.path.join(scratch, "cli-stores-by-country")
     main(["stores_by_country", sf001, "--output", out])
-    written = {r.country_code: r.total_no_stores for r in spark.read.parquet(out).collect()}
+    written = {r.country_code: r.total_no_stores for r in read_table(spark, out).collect()}
     assert written and all(v >= 0 for v in written.values())
     main(["stores_by_country", sf001, "--output", out])

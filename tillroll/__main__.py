@@ -4,8 +4,8 @@
     python -m tillroll sales_share_by_store_type /data/landed --warehouse /data/warehouse --show 20
     python -m tillroll revenue_by_store /data/landed --output /data/reports/revenue_by_store
 
-Without ``--output`` the result is shown; with it, the result is written as
-Parquet (replacing what is there).
+Without ``--output`` the result is shown; with it, the result becomes the current
+version of the table there, which ``tillroll.sources.sinks.read_table`` opens.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("source_dir", help="folder of landed sources (<name>.parquet)")
     parser.add_argument("--warehouse", help="warehouse folder to write to or read from")
-    parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    parser.add_argument("--output", help="write the result to this table instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show")
     parser.add_argument("--master", help="Spark master (defaults to the submitting environment)")
     args = parser.parse_args(argv)
