@@ -47,6 +47,24 @@ def split_at_spaces(text: str) -> list[str]:
     return text.split() if not _ODD_SPACES.search(text) else [part for part in _SPACE.split(text) if part]
 
 
+def letter_forms(library) -> dict[int, str]:
+    """How a tokenizer spells lower-case Latin letters inside its vocabulary, as a table for ``str.translate``.
+
+    A word of these letters alone is one piece that normalising leaves as it is.
+    """
+    letters = filter(is_plain_letter, map(chr, range(0x250)))
+    return {ord(letter): library.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in letters}
+
+
+def is_plain_letter(letter: str) -> bool:
+    return letter.isalpha() and letter == letter.lower()
+
+
+def is_plain_word(word: str) -> bool:
+    """Whether a string holds nothing but lower-case Latin letters."""
+    return word.isalpha() and max(word) < "\u0250" and word == word.lower()
+
+
 class WordIds(dict):
     """Token ids, as bytes, of strings without white space; found on first use and kept within a bound.
 
@@ -82,6 +100,7 @@ class Bpe:
         self._normalise, self._cut = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         if [piece for piece, _ in self._cut("ab c,")] != ["ab", "c", ","]:
             raise ValueError("this tokenizer doesn't cut at white space and around letters")
+        self._letters_as = letter_forms(library)
         suffix = model["end_of_word_suffix"] or ""
         self._end = _END if suffix else ""
 
@@ -133,8 +152,8 @@ class Bpe:
 
     def _encode_word(self, word: str) -> bytes:
         """Ids of a string without white space: added tokens first, then each piece by itself."""
-        if word.isascii() and word.isalpha() and word.islower():
-            return np.array(self._backtrack(word + self._end), np.uint32).tobytes()
+        if is_plain_word(word):
+            return np.array(self._backtrack(word.translate(self._letters_as) + self._end), np.uint32).tobytes()
         ids: list[int] = []
         for part in self._added_pattern.split(word) if self._added_pattern else [word]:
             if part in self._added:

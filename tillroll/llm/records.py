@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.bpe import WordIds, read_vocabulary, split_at_spaces
+from tillroll.llm.bpe import WordIds, is_plain_word, letter_forms, read_vocabulary, split_at_spaces
 from tillroll.llm.texts import read_table, store
 from tillroll.session import state_dir
 
@@ -71,6 +71,8 @@ class LibraryEncoder:
     """The tokenizers library behind a memory of strings that contain no white space.
 
     Only for tokenizers that cut at white space, as the text is split there first.
+    Words of lower-case Latin letters need no normalising or cutting and go
+    straight to the library's merge model.
     """
 
     def __init__(self, vocabulary: str):
@@ -79,8 +81,16 @@ class LibraryEncoder:
         tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._words = WordIds(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids,
-                                                    np.uint32).tobytes())
+        merge, letters = tokenizer.model.tokenize, letter_forms(tokenizer)
+
+        def encode(word: str) -> bytes:
+            if is_plain_word(word):
+                ids = [token.id for token in merge(word.translate(letters))]
+            else:
+                ids = tokenizer.encode(word, add_special_tokens=False).ids
+            return np.array(ids, np.uint32).tobytes()
+
+        self._words = WordIds(encode)
 
     def encode(self, text: str | None) -> np.ndarray:
         return np.frombuffer(b"".join(map(self._words.__getitem__, split_at_spaces(text or ""))), np.uint32)
