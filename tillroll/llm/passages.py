@@ -26,6 +26,8 @@ WINDOW = 10
 SLOP = 2
 #: Distinct windows that one pass over the index looks for; more windows take more passes.
 BLOCK = 100_000
+#: Places of rarest words that are compared at once, those of one window at least.
+PLACES = 1 << 18
 
 _POSTINGS = [("n_words", "long"), ("terms", "binary"), ("counts", "binary"), ("positions", "binary")]
 
@@ -139,39 +141,39 @@ class Searcher:
             windows = windows[(terms[place] == term) | (self.windows.sizes[windows] <= rank)]
         if not len(windows):
             return [], [], []
-        ends = np.cumsum(counts, dtype=np.int64)
         pad = WINDOW + self.slop
         words = np.zeros(n + 2 * pad, np.uint64)
         words[positions.astype(np.int64) + pad] = np.repeat(terms, counts)
+        anchor = np.searchsorted(terms, self.windows.terms[windows, self.order[windows, 0]])
+        amount, first = counts[anchor].astype(np.int64), (np.cumsum(counts, dtype=np.int64) - counts)[anchor]
         spans, exact, near = [], set(), set()
-        for window in windows:
-            k = np.searchsorted(terms, self.windows.terms[window, self.order[window, 0]])
-            places = positions[ends[k] - counts[k]:ends[k]].astype(np.int64)
-            starts, close = self._intersect(words, places, window, pad)
-            if len(starts):
-                size = int(self.windows.sizes[window])
-                spans += [(int(s), int(s) + size) for s in starts]
-                exact.update(self.windows.items[window])
-            if close:
-                near.update(self.windows.items[window])
+        for some in np.split(np.arange(len(windows)), np.flatnonzero(np.diff(np.cumsum(amount) // PLACES)) + 1):
+            sizes = amount[some]
+            nth = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            places = positions[np.repeat(first[some], sizes) + nth].astype(np.int64)
+            found, starts, same = self._intersect(words, np.repeat(windows[some], sizes), places, pad)
+            near.update(item for window in np.unique(found) for item in self.windows.items[window])
+            found, starts = found[same], starts[same]
+            exact.update(item for window in np.unique(found) for item in self.windows.items[window])
+            spans += zip(starts.tolist(), (starts + self.windows.sizes[found]).tolist())
         return _merge(spans), sorted(exact), sorted(near)
 
-    def _intersect(self, words, places, window, pad) -> tuple[np.ndarray, bool]:
-        """Starts of exact matches, and whether all words stand near their places somewhere."""
-        size, order = self.windows.sizes[window], self.order[window]
-        starts = places - order[0]
-        close = starts
-        starts = starts[(starts >= 0) & (starts + size <= len(words) - 2 * pad)]
-        for offset in order[1:size]:
-            term = self.windows.terms[window, offset]
-            if len(starts):
-                starts = starts[words[starts + offset + pad] == term]
-            if not len(close):
-                break
-            shifts = (words[np.clip(close + offset + pad + d, 0, len(words) - 1)] == term
-                      for d in range(-self.slop, self.slop + 1))
-            close = close[reduce(np.logical_or, shifts)]
-        return starts, bool(len(close))
+    def _intersect(self, words, windows, places, pad) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Windows and starts of which all words stand near their places, and whether they stand exactly there.
+
+        ``places`` are those of each window's rarest word; the others follow, rarest first.
+        """
+        starts = places - self.order[windows, 0]
+        for rank in range(1, WINDOW):
+            offset = self.order[windows, rank]
+            term, there = self.windows.terms[windows, offset], starts + offset + pad
+            close = self.windows.sizes[windows] <= rank
+            for shift in range(-self.slop, self.slop + 1):
+                close |= words[there + shift] == term
+            windows, starts = windows[close], starts[close]
+        offsets = np.arange(WINDOW)
+        same = words[starts[:, None] + offsets + pad] == self.windows.terms[windows]
+        return windows, starts, (same | (offsets >= self.windows.sizes[windows][:, None])).all(axis=1)
 
 
 def _merge(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
