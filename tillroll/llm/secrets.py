@@ -98,14 +98,15 @@ def train_character_models(docs: DataFrame, limit: int = 2_000) -> CharacterMode
     """Fit the models; the ordinary identifiers are built from the corpus' own words.
 
     At most about ``limit`` documents, chosen by a hash of the text, lend
-    up to 20 of their words of plain letters each.
+    up to 50 of their words of plain letters each, evenly spaced in the alphabet.
     """
     count = docs.count()
     chance = F.pmod(F.xxhash64("text", F.lit("words")), F.lit(1_000_000))
     rows = docs.where(chance < min(1_000_000, max(1, limit * 1_000_000 // max(count, 1)))).select("text")
 
     def some(texts):
-        return [[sorted(set(re.findall(r"(?<!\S)[A-Za-z]{2,12}(?=[\s.,])", t or "")))[::7][:20] for t in texts]]
+        found = (sorted(set(re.findall(r"(?<!\S)[A-Za-z]{2,12}(?=[\s.,])", t or ""))) for t in texts)
+        return [[words[::len(words) // 50 + 1] for words in found]]
 
     words = map_text(rows, [("words", "array<string>")], lambda: some)
     table = words.select(F.explode("words").alias("word")).groupBy("word").count()
