@@ -25,6 +25,14 @@ def test_ids_and_decoded_text_equal_the_librarys(library):
         assert encoder.decode(encoder.encode(text)).decode() == library.decode(ids, skip_special_tokens=False)
 
 
+def test_letters_beside_marks_equal_the_librarys(library):
+    encoders = bpe.load_bpe(bpe.read_vocabulary()), records.load_encoder(bpe.read_vocabulary())
+    for letter in (chr(code) for code in range(0x21, 0x3000)):
+        text = f"{letter}. a{letter}! {letter}E {letter}\u0301, {letter}"
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert all(encoder.encode(text).tolist() == ids for encoder in encoders), text
+
+
 def test_documents_keep_their_columns_and_get_ids(spark, library):
     docs = documents(spark, ODD_TEXTS[:7] + [prose(3, 4000)])
     made = bpe.tokenize_documents(docs)

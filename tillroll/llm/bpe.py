@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from unicodedata import is_normalized
@@ -62,27 +63,29 @@ def is_plain_letter(letter: str) -> bool:
 
 def is_plain_word(word: str) -> bool:
     """Whether a string holds nothing but lower-case Latin letters."""
-    return word.isalpha() and max(word) < "\u0250" and word == word.lower()
+    return word.isalpha() and word.islower() and (word.isascii() or max(word) < "\u0250")
 
 
 class WordIds(dict):
     """Token ids, as bytes, of strings without white space; found on first use and kept within a bound.
 
     Words that differ in case or in a last punctuation mark share one encoding.
+    ``merge`` encodes plain words, ``encode`` any string.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], bound: int = REMEMBERED):
+    def __init__(self, merge: Callable[[str], list[int]], encode: Callable[[str], list[int]], bound: int = REMEMBERED):
         super().__init__()
-        self.encode, self.bound = encode, bound
+        self.merge, self.encode, self.bound = merge, encode, bound
 
     def __missing__(self, word: str) -> bytes:
-        lower = word.lower()
-        if lower[:-1].isalpha() and word[-1] in ".,;:!?":
+        if is_plain_word(word):
+            ids = array("I", self.merge(word)).tobytes()
+        elif word[-1] in ".,;:!?" and word[:-1].lower().isalpha() and is_normalized("NFC", word):
             ids = self[word[:-1]] + self[word[-1]]
-        elif lower != word and lower.isalpha() and "\u03a3" not in word and is_normalized("NFC", word):
+        elif word != (lower := word.lower()) and lower.isalpha() and "\u03a3" not in word and is_normalized("NFC", word):
             ids = self[lower]
         else:
-            ids = self.encode(word)
+            ids = array("I", self.encode(word)).tobytes()
         if len(self) >= self.bound:
             self.clear()
         self[word] = ids
@@ -130,7 +133,7 @@ class Bpe:
                                           if token[:n] in entries), -1)
         self._automaton.make_automaton()
         self._beside: dict[tuple[int, int], bool] = {}
-        self._words = WordIds(self._encode_word)
+        self._words = WordIds(lambda word: self._backtrack(word.translate(self._letters_as) + self._end), self._encode_any)
         by_id = {number: token for token, number in (ids | added).items()}
         parts = [(by_id.get(i, "") + " ").encode() for i in range(max(by_id) + 1)]
         self._letters = np.frombuffer(b"".join(parts), np.uint8)
@@ -150,10 +153,8 @@ class Bpe:
             parts.append(self._letters[np.arange(done[-1]) + np.repeat(first - done + sizes, sizes)].tobytes())
         return b"".join(parts)[:-1]
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_any(self, word: str) -> list[int]:
         """Ids of a string without white space: added tokens first, then each piece by itself."""
-        if is_plain_word(word):
-            return np.array(self._backtrack(word.translate(self._letters_as) + self._end), np.uint32).tobytes()
         ids: list[int] = []
         for part in self._added_pattern.split(word) if self._added_pattern else [word]:
             if part in self._added:
@@ -161,7 +162,7 @@ class Bpe:
             elif part:
                 for piece, _ in self._cut(self._normalise(part)):
                     ids += self._backtrack(piece + self._end)
-        return np.array(ids, np.uint32).tobytes()
+        return ids
 
     def _backtrack(self, piece: str) -> list[int]:
         longest = [-1] * len(piece)

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.bpe import WordIds, is_plain_word, letter_forms, read_vocabulary, split_at_spaces
+from tillroll.llm.bpe import WordIds, letter_forms, read_vocabulary, split_at_spaces
 from tillroll.llm.texts import read_table, store
 from tillroll.session import state_dir
 
@@ -82,15 +82,8 @@ class LibraryEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         merge, letters = tokenizer.model.tokenize, letter_forms(tokenizer)
-
-        def encode(word: str) -> bytes:
-            if is_plain_word(word):
-                ids = [token.id for token in merge(word.translate(letters))]
-            else:
-                ids = tokenizer.encode(word, add_special_tokens=False).ids
-            return np.array(ids, np.uint32).tobytes()
-
-        self._words = WordIds(encode)
+        self._words = WordIds(lambda word: [token.id for token in merge(word.translate(letters))],
+                              lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: str | None) -> np.ndarray:
         return np.frombuffer(b"".join(map(self._words.__getitem__, split_at_spaces(text or ""))), np.uint32)
