@@ -74,5 +74,15 @@ def test_one_of_each_group_is_kept_with_its_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4]
 
 
+def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
+    one, two, three = (prose(k, 50) for k in range(3))
+    # made-up rows: a repeated row, an id with two texts, and copies without an id
+    rows = [(1, one), (1, one), (2, two), (3, f"{two} end"), (3, three), (None, one), (None, f"{three} end"),
+            (None, prose(4, 50)), (None, prose(4, 50)), (5, None), (5, None)]
+    kept = neardup.keep_representatives(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(1, one), (2, two), (3, three), (None, prose(4, 50)), (5, None), (5, None)]
+    assert sorted(map(tuple, kept), key=repr) == sorted(expected, key=repr)
+
+
 def test_empty_table(spark):
     assert neardup.near_duplicates(documents(spark, [])).collect() == []

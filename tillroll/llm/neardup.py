@@ -287,11 +287,14 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_representatives(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest id, with its own columns.
+    """One row of each near-duplicate group, that with the smallest id, with its own columns.
 
-    Of repeated rows under that id one stays.  Documents without words are in no group and all stay.
+    Rows are told apart by a stored number, so repeated ids and null ids are no
+    exception: of equal ids the first row stays, and a null id only where its
+    group has no other.  Documents without words are in no group and all stay.
     """
-    found = near_duplicates(docs).where("doc_id is not null and doc_id = component_id")
-    chosen = found.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    kept = docs.join(chosen.select("doc_id"), "doc_id", "left_semi")
-    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", F.monotonically_increasing_id())
+    numbered = store(docs.withColumn("__place", place), "numbered-documents")
+    found = near_duplicates(numbered.select(F.col("__place").alias("doc_id"), "text"))
+    chosen = found.where("doc_id = component_id").select(F.col("doc_id").alias("__place"))
+    return numbered.join(chosen, "__place", "left_semi").select(docs.columns)
