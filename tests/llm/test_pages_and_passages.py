@@ -71,6 +71,26 @@ def test_main_text_of_an_unseen_page(spark):
     assert webpages.extract_pages(pages.limit(0), model).collect() == []
 
 
+def test_a_page_may_leave_out_the_end_of_its_head(spark):
+    def text(html):
+        return " ".join("".join(pieces).strip() for _, pieces in webpages.PageTree(html).runs).strip()
+
+    head = "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x></noscript><style>p {}</style>\n"
+    assert text(f"{head}<p>First<p>Second") == text(f"{head}</head><body><p>First<p>Second") == "First Second"
+    assert text(f"{head}Plain <b>text</b>") == "Plain text"
+    model = webpages.train_content_model(webpages.labelled_pages())
+    whole, short = PAGE, PAGE.replace("</head><body>", "")
+    pages = spark.createDataFrame([(1, whole), (2, short)], "page_id long, html string")
+    made = {r.page_id: r.text for r in webpages.extract_pages(pages, model).collect()}
+    assert made[1] and made[2] == made[1]
+
+
+def test_formulas_show_without_their_source():
+    tree = webpages.PageTree("<p>So <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn>"
+                             "<annotation encoding='application/x-tex'>x=1</annotation></semantics></math> holds.")
+    assert ["".join(pieces) for _, pieces in tree.runs] == ["So x=1 holds."]
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = [f"text {k // 3}" for k in range(90)] + ["hot"] * 40
     nodes = documents(spark, texts).selectExpr("doc_id as node", "text as hub")

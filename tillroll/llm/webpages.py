@@ -27,8 +27,10 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary
     table tbody td tfoot th thead tr ul""".split())
 #: Elements whose text never shows on the page, or is part of a control.
-HIDDEN = frozenset("button canvas datalist head iframe math noscript object script select style svg template textarea title"
-                   .split())
+HIDDEN = frozenset("""annotation annotation-xml button canvas datalist head iframe noscript object script select style svg
+    template textarea title""".split())
+#: Elements that can stand in a head; any other one, or text, ends it.
+_IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An element that starts here ends an open element of these kinds, unless a container stands between.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -85,6 +87,8 @@ class PageTree(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if self._open[-1][0] == "head" and tag not in _IN_HEAD:
+            self._pop(1)
         if tag in BLOCKS:
             self._end({"p"}, {"td", "th", "li", "div", "article", "section", "blockquote"})
         if tag in _ENDS:
@@ -110,6 +114,8 @@ class PageTree(HTMLParser):
             self._end({tag})
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1][0] == "head" and data.strip():
+            self._pop(1)
         if self._hidden:
             return
         block = self._open[-1][1]
