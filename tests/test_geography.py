@@ -51,6 +51,24 @@ def test_nearest_store_odd_layouts(spark):
             assert got[code][1] == pytest.approx(dist, abs=1e-6)
 
 
+@pytest.mark.parametrize("capacity", [4, 12])
+def test_nearest_store_across_the_date_line_in_split_cells(spark, capacity):
+    # Made-up stores: pairs across the date line whose own cells hold only farther neighbours.
+    draw = np.random.default_rng(3)
+    rows = [(f"E{k}", float(lat), 179.95) for k, lat in enumerate(range(-60, 61, 10))]
+    rows += [(f"W{k}", float(lat), -179.9) for k, lat in enumerate(range(-60, 61, 10))]
+    rows += [(f"M{k}", lat, lon) for k, (lat, lon) in enumerate(zip(draw.uniform(-70, 70, 60).tolist(),
+                                                                    draw.uniform(-180, 180, 60).tolist()))]
+    rows += [(f"N{k}", float(lat) + 1, side) for k, (lat, side) in enumerate(
+        (lat, side) for lat in range(-60, 61, 20) for side in (178.0, -178.0))]
+    stores = spark.createDataFrame(rows, "store_code string, latitude double, longitude double")
+    got = {r.store_code: (r.nearest_store_code, r.distance_km)
+           for r in geography.nearest_stores(stores, capacity).collect()}
+    expected = brute_force(rows)
+    assert {code: other for code, (other, _) in got.items()} == {code: other for code, (other, _) in expected.items()}
+    assert all(got[code][1] == pytest.approx(dist, abs=1e-6) for code, (_, dist) in expected.items())
+
+
 def test_clusters_assign_nearest_centre(spark, sf001):
     stores = Warehouse(spark, sf001).stores
     out = geography.location_clusters(stores, k=4, seed=1).collect()

@@ -113,8 +113,12 @@ def nearest_locations(points: DataFrame, capacity: int = CELL_CAPACITY) -> DataF
     # Lower bound (km) on the distance from each point to anything outside its cell.
     lat_lo = F.when(F.col("band") > 0, F.element_at(splits_col, F.greatest(F.col("band"), F.lit(1))))
     lat_hi = F.when(F.col("band") < n_bands - 1, F.try_element_at(splits_col, F.col("band") + 1))
-    lon_lo = F.when(F.col("sector") > 0, F.try_element_at(F.col("lon_splits"), F.greatest(F.col("sector"), F.lit(1))))
-    lon_hi = F.when(F.col("sector") < F.col("n_sectors") - 1, F.try_element_at(F.col("lon_splits"), F.col("sector") + 1))
+    # The outer sectors of a split band end at the date line; a whole band has no edge there.
+    split = F.col("n_sectors") > 1
+    lon_lo = F.when(F.col("sector") > 0, F.try_element_at(F.col("lon_splits"), F.greatest(F.col("sector"), F.lit(1)))
+                    ).when(split, F.lit(-180.0))
+    lon_hi = F.when(F.col("sector") < F.col("n_sectors") - 1, F.try_element_at(F.col("lon_splits"), F.col("sector") + 1)
+                    ).when(split, F.lit(180.0))
 
     def to_meridian(edge: Column) -> Column:
         dl = F.abs(F.radians(F.col("lon") - edge))
