@@ -67,6 +67,14 @@ def test_linked_sets_share_a_signature_whatever_is_frequent():
             assert len(shared), (trial, len(first), len(second))
 
 
+def test_short_texts_meet_only_where_they_can_be_linked():
+    none = np.zeros(0, np.uint64)
+    sets = [neardup.shingle_set(" ".join("abcdefgh"[:size])) for size in (5, 6, 7, 8)]
+    found = [set(neardup.signatures(s, none).tolist()) for s in [*sets, neardup.shingle_set("other words")]]
+    meet = {(a, b) for a, b in itertools.combinations(range(5), 2) if found[a] & found[b]}
+    assert meet == {(2, 3)}  # three of four shingles
+
+
 def test_one_of_each_group_is_kept_with_its_columns(spark):
     docs = documents(spark, [prose(1, 50), prose(1, 50), prose(2, 50), None, ""])
     kept = neardup.keep_representatives(docs)

@@ -109,9 +109,14 @@ def _by_deletion(top: int) -> bool:
 
 
 def _one_deletion(shingles: np.ndarray) -> np.ndarray:
-    """The whole set, and the set without each one of its shingles."""
+    """The whole set, and the set without each one of its shingles where that can still be linked to it.
+
+    A set of three or fewer is linked to none of its parts.  Without this limit all
+    sets of one shingle would meet in the empty set.
+    """
     scrambled = mix(shingles + _TAGS[1])
-    return np.append(scrambled.sum() - scrambled, scrambled.sum())
+    parts = scrambled if UNION * (len(shingles) - 1) >= SHARED * len(shingles) else scrambled[:0]
+    return np.append(scrambled.sum() - parts, scrambled.sum())
 
 
 def _segments(shingles: np.ndarray, band: int, top: int) -> np.ndarray:
