@@ -33,6 +33,37 @@ def test_restart_load_equals_one_pass(spark, sf001, scratch):
     assert rows_of(done, loads.ORDER_COLUMNS) == expected
 
 
+def test_restart_load_takes_rows_without_and_below_the_reached_level(spark, sf001, scratch):
+    orders = tables.read_source(spark, sf001, tables.ORDERS).limit(300).localCheckpoint()
+    low, high = orders.agg(F.min("level_0"), F.max("level_0")).first()
+    middle = (low + high) // 2
+    level = F.when(F.col("level_0") % 5 > 0, F.col("level_0"))  # every fifth row loses its number for the test
+    orders = orders.withColumn("level_0", level)
+    target = fresh(scratch, "gaps")
+    first = orders.where(F.col("level_0") > middle)
+    for part in (first, orders, orders):
+        got = ingest.load_orders_in_batches(part, target, batches=3)
+        assert rows_of(got, loads.ORDER_COLUMNS) == rows_of(loads.clean_orders(part), loads.ORDER_COLUMNS)
+    unnumbered = orders.where(F.col("level_0").isNull())
+    for part in (unnumbered, unnumbered.limit(0)):
+        got = ingest.load_orders_in_batches(part, fresh(scratch, "unnumbered"))
+        assert rows_of(got, loads.ORDER_COLUMNS) == rows_of(loads.clean_orders(part), loads.ORDER_COLUMNS)
+
+
+def test_restart_load_starts_anew_when_the_source_was_replaced(spark, sf001, scratch):
+    orders = tables.read_source(spark, sf001, tables.ORDERS).limit(300).localCheckpoint()
+    source = fresh(scratch, "landed")
+    path = tables.table_path(source, tables.ORDERS)
+    low, high = orders.agg(F.min("level_0"), F.max("level_0")).first()
+    late, early = (orders.where(c) for c in (F.col("level_0") > (low + high) // 2, F.col("level_0") <= (low + high) // 2))
+    for part, mode, expected in ((late, "overwrite", late), (early, "overwrite", early), (late, "append", orders)):
+        part.write.mode(mode).parquet(path)
+        before = ingest._order_target(spark, source)
+        got = ingest.restart_order_load(spark, source)
+        assert rows_of(got, loads.ORDER_COLUMNS) == rows_of(loads.clean_orders(expected), loads.ORDER_COLUMNS)
+        assert ingest._order_target(spark, source) == before
+
+
 def test_order_merge_independent_of_batches(spark, sf001, scratch):
     orders = tables.read_source(spark, sf001, tables.ORDERS)
     one = rows_of(ingest.merge_orders(orders, fresh(scratch, "m1"), batches=1), loads.ORDER_COLUMNS)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll import tables
 from tillroll.operators.cleaning import drop_columns, flag_and_null_invalid_cards
 from tillroll.plans import loads
-from tillroll.session import job_dir, warehouse_dir
+from tillroll.session import cut_lineage, job_dir, warehouse_dir
 from tillroll.sources.database import register_landed_tables, snapshot_database
 from tillroll.sources.documents import align_by_header
 from tillroll.sources.service import (STORE_FIELDS, all_successful_bodies, fetch_records, latest_successes,
@@ -162,7 +163,7 @@ def _committed(spark: SparkSession, progress: str) -> tuple[int, int | None]:
     if done is None:
         return 0, None
     last, upto = done.agg(F.max("batch"), F.max("upto")).first()
-    return (0, None) if last is None else (int(last) + 1, int(upto))
+    return (0 if last is None else int(last) + 1), upto
 
 
 def load_orders_in_batches(orders: DataFrame, target: str, batches: int = 8,
@@ -177,34 +178,48 @@ def load_orders_in_batches(orders: DataFrame, target: str, batches: int = 8,
     written to its own partition, replacing any half-written attempt, and
     only then recorded in ``_progress`` with the ``level_0`` it reached; a rerun
     goes on from there, also when orders have arrived since or ``batches`` has
-    changed.  Returns the table once every batch is in, or None when
-    stopped after ``stop_after`` batches.
+    changed.  A last batch takes what no range of this run covers: rows without
+    ``level_0``, and rows that arrived late below the point where it went on.
+    Returns the table once every batch is in, or None when stopped after
+    ``stop_after`` batches.
     """
     spark = orders.sparkSession
     claim_table(spark, target)
     progress = _path(target, "_progress")
     lo, hi = orders.agg(F.min("level_0"), F.max("level_0")).first()
-    if lo is None:
-        return None
-    width = max(1, math.ceil((hi - lo + 1) / batches))
     b, upto = _committed(spark, progress)
-    at = lo if upto is None else upto
     ran = 0
-    while at <= hi:
-        if stop_after is not None and ran >= stop_after:
-            return None
-        upto = min(at + width, hi + 1)
-        part = orders.where((F.col("level_0") >= at) & (F.col("level_0") < upto))
+
+    def new_rows(part: DataFrame) -> DataFrame:
         rows = (drop_columns(part, loads.ORDER_DROPPED).select(*ORDER_DEDUP_COLUMNS).distinct()
                 .withColumn(ROW_HASH, F.xxhash64(*[F.col(c) for c in ORDER_DEDUP_COLUMNS])))
-        if b > 0:
-            rows = _not_in_earlier_batches(spark, rows, target, b)
+        return _not_in_earlier_batches(spark, rows, target, b) if b > 0 else rows
+
+    def write(rows: DataFrame) -> None:
         cleaned = flag_and_null_invalid_cards(rows.withColumn("_source_card_number", F.col("card_number")))
         (cleaned.withColumn("batch", F.lit(b)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target))
         mark_table(spark, target)
         spark.createDataFrame([(b, upto)], "batch int, upto long").write.mode("append").parquet(progress)
-        at, b, ran = upto, b + 1, ran + 1
+
+    uncovered = F.col("level_0").isNull()
+    if lo is not None:
+        width = max(1, math.ceil((hi - lo + 1) / batches))
+        at = lo if upto is None else upto
+        uncovered = uncovered | (F.col("level_0") < at)
+        while at <= hi:
+            if stop_after is not None and ran >= stop_after:
+                return None
+            upto = min(at + width, hi + 1)
+            write(new_rows(orders.where((F.col("level_0") >= at) & (F.col("level_0") < upto))))
+            at, b, ran = upto, b + 1, ran + 1
+    rest = cut_lineage(new_rows(orders.where(uncovered)))
+    if not rest.isEmpty():
+        if stop_after is not None and ran >= stop_after:
+            return None
+        write(rest)
+    elif b == 0:
+        return loads.clean_orders(orders)
     return spark.read.parquet(target).select(*loads.ORDER_COLUMNS)
 
 
@@ -228,8 +243,22 @@ def _not_in_earlier_batches(spark: SparkSession, rows: DataFrame, target: str, b
     return unseen.unionByName(still_new)
 
 
+def _order_target(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the batched order table, a new one once a file that it was loaded from is gone or has changed."""
+    base = job_dir(spark, "orders_batched", source_dir)
+    files = tables.source_files(spark, source_dir, tables.ORDERS)
+    known = read_table(spark, _path(base, "sources"))
+    rows = [] if known is None else known.collect()
+    loaded = {row["file"] for row in rows}
+    target = rows[0]["target"] if rows and loaded <= set(files) else _path(base, f"orders-{uuid.uuid4().hex}")
+    if loaded != set(files):
+        replace_table(spark.createDataFrame([(file, target) for file in files], "file string, target string"),
+                      _path(base, "sources"))
+    return target
+
+
 def restart_order_load(spark: SparkSession, source_dir: str, target: str | None = None,
                        batches: int = 8) -> DataFrame:
     """Load the orders in restartable batches and return the written fact table."""
     orders = tables.read_source(spark, source_dir, tables.ORDERS)
-    return load_orders_in_batches(orders, target or job_dir(spark, "orders_batched", source_dir), batches)
+    return load_orders_in_batches(orders, target or _order_target(spark, source_dir), batches)

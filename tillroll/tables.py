@@ -34,3 +34,17 @@ def table_path(source_dir: str, name: str) -> str:
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one landed raw table (Parquet) from ``source_dir``."""
     return spark.read.parquet(table_path(source_dir, name))
+
+
+def source_files(spark: SparkSession, source_dir: str, name: str) -> list[str]:
+    """The data files of one landed raw table, each with its modification time and length."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = fs.getFileStatus(path).getPath().toUri().getPath()
+    found, listing = [], fs.listFiles(path, True)
+    while listing.hasNext():
+        file = listing.next()
+        inside = file.getPath().toUri().getPath()[len(root):]
+        if not any(part.startswith(("_", ".")) and "=" not in part for part in inside.split("/")):
+            found.append(f"{name}{inside} {file.getModificationTime()} {file.getLen()}")
+    return sorted(found)
