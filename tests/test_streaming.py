@@ -3,6 +3,7 @@
 import os
 import uuid
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tillroll import tables
@@ -55,6 +56,17 @@ def test_clean_orders_stream_survives_restart(spark, sf001, scratch):
     assert sorted((tuple(r) for r in out.select(*loads.ORDER_COLUMNS).collect()), key=repr) == expected
 
 
+def test_a_file_landed_anew_is_streamed_anew(spark, sf001, scratch):
+    source = os.path.join(scratch, f"landed-{uuid.uuid4().hex}")
+    os.makedirs(source)
+    rows = pq.read_table(tables.table_path(sf001, tables.ORDERS)).slice(0, 400)
+    for part in (rows.slice(0, 200), rows, rows):
+        pq.write_table(part, tables.table_path(source, tables.ORDERS))
+        expected = loads.clean_orders(tables.read_source(spark, source, tables.ORDERS)).collect()
+        got = jobs.stream_clean_orders(spark, source).select(*loads.ORDER_COLUMNS).collect()
+        assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, expected), key=repr)
+
+
 def test_sale_time_stream_matches_batch_load(spark, sf001, scratch):
     base = os.path.join(scratch, f"stream-{uuid.uuid4().hex}")
     details = tables.read_source(spark, sf001, tables.DATE_DETAILS)

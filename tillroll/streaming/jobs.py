@@ -233,9 +233,23 @@ def stream_sale_times(spark: SparkSession, source: str, target: str, quarantine:
 
 # --- jobs over the landed sources -------------------------------------------------
 
+def _stream_dir(spark: SparkSession, name: str, source_dir: str, streamed: str, *joined: str) -> str:
+    """The folder in which a stream over a landed table keeps its results and checkpoint.
+
+    Files arriving in a folder continue its stream.  A table landed as a single
+    file is replaced under the same name, which a stream takes for a file it has
+    read, so every landing of it, or of a table joined to it, starts a new stream.
+    """
+    source = tables.table_path(source_dir, streamed)
+    if stream_path(spark, source) == source:
+        return job_dir(spark, name, source_dir)
+    files = [file for table in (streamed, *joined) for file in tables.source_files(spark, source_dir, table)]
+    return job_dir(spark, name, "\n".join([source_dir, *files]))
+
+
 def stream_clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the order stream into the fact table, going on where the last run stopped."""
-    base = job_dir(spark, "stream_clean_orders", source_dir)
+    base = _stream_dir(spark, "stream_clean_orders", source_dir, tables.ORDERS)
     return stream_orders_to_fact(spark, tables.table_path(source_dir, tables.ORDERS),
                                  _join(base, "fact"), _join(base, "checkpoint"))
 
@@ -243,7 +257,8 @@ def stream_clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue kept current from the order stream."""
     wh = Warehouse(spark, source_dir)
-    base = job_dir(spark, "stream_revenue_by_month", source_dir)
+    base = _stream_dir(spark, "stream_revenue_by_month", source_dir, tables.ORDERS, tables.PRODUCT_LISTING,
+                       tables.DATE_DETAILS)
     return stream_monthly_revenue(spark, tables.table_path(source_dir, tables.ORDERS), wh.products, wh.dates,
                                   _join(base, "results"), _join(base, "checkpoint"))
 
@@ -251,7 +266,7 @@ def stream_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_daily_channel_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily orders and units per sales channel from the order stream."""
     wh = Warehouse(spark, source_dir)
-    base = job_dir(spark, "stream_daily_channel_sales", source_dir)
+    base = _stream_dir(spark, "stream_daily_channel_sales", source_dir, tables.ORDERS, tables.DATE_DETAILS)
     return stream_daily_channels(spark, tables.table_path(source_dir, tables.ORDERS), wh.dates,
                                  _join(base, "results"), _join(base, "checkpoint"))
 
@@ -260,20 +275,20 @@ def stream_hourly_sales_watermarked(spark: SparkSession, source_dir: str,
                                     watermark: str = DEFAULT_WATERMARK) -> DataFrame:
     """Hourly order counts by sale time, late rows beyond the watermark dropped."""
     wh = Warehouse(spark, source_dir)
-    base = job_dir(spark, "stream_hourly_sales", source_dir)
+    base = _stream_dir(spark, "stream_hourly_sales", source_dir, tables.ORDERS, tables.DATE_DETAILS)
     return stream_hourly_counts(spark, tables.table_path(source_dir, tables.ORDERS), wh.dates,
                                 _join(base, "hourly"), _join(base, "checkpoint"), watermark)
 
 
 def stream_store_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current record of each store, maintained from the reply stream."""
-    base = job_dir(spark, "stream_store_latest", source_dir)
+    base = _stream_dir(spark, "stream_store_latest", source_dir, tables.STORE_REPLIES)
     return stream_store_records(spark, tables.table_path(source_dir, tables.STORE_REPLIES),
                                 _join(base, "stores"), _join(base, "checkpoint"))
 
 
 def stream_date_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale-time rows cleaned as they arrive into the date-time dimension."""
-    base = job_dir(spark, "stream_date_times", source_dir)
+    base = _stream_dir(spark, "stream_date_times", source_dir, tables.DATE_DETAILS)
     return stream_sale_times(spark, tables.table_path(source_dir, tables.DATE_DETAILS), _join(base, "dim"),
                              _join(base, "quarantine"), _join(base, "checkpoint"))
