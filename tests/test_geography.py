@@ -95,6 +95,18 @@ def test_forecast_recovers_trend_and_season(spark):
         assert r.history_months == 48
 
 
+def test_forecast_has_seasons_for_every_length():
+    # A made-up noiseless monthly series, cut to lengths around two years.
+    season = [5, -3, 8, 0, 2, -6, 4, 1, -2, 7, -9, 3]
+    series = pd.DataFrame([("GB", 2019 + t // 12, t % 12 + 1, 100.0 + 2.0 * t + season[t % 12]) for t in range(40)],
+                          columns=["country_code", "year", "month", "total_sales"])
+    for length in (18, 23, 24, 25):
+        got = forecast.forecast_series(series[:length])["forecast_sales"].to_numpy()
+        assert got == pytest.approx(series["total_sales"][length:length + 12].to_numpy(), abs=1e-3)
+    for length in (1, 2, 3, 12, 13):
+        assert np.isfinite(forecast.forecast_series(series[:length])["forecast_sales"]).all()
+
+
 def test_backtest_is_exact_on_a_noiseless_series(spark):
     # A made-up noiseless monthly series: level, trend and a month-of-year pattern.
     season = [5, -3, 8, 0, 2, -6, 4, 1, -2, 7, -9, 3]

@@ -3,8 +3,8 @@
 Monthly revenue per country comes from the star schema (the same figures
 as the country-month report).  Each country's series, one row per month
 and so bounded by the calendar rather than by the data, is fitted with a
-least-squares model of a linear trend plus a month-of-year effect; months
-without sales inside the series count as zero.  The next ``horizon``
+linear trend plus a ridge-regularised month-of-year effect, the same model
+for every length; months without sales inside the series count as zero.  The next ``horizon``
 months after the country's last month are forecast.
 """
 
@@ -22,11 +22,34 @@ HORIZON_MONTHS = 12
 FORECAST_SCHEMA = "country_code string, year int, month int, forecast_sales double, history_months int"
 
 
-def _design(t: np.ndarray, months: np.ndarray, seasonal: bool) -> np.ndarray:
-    cols = [np.ones_like(t, dtype=float), t.astype(float)]
-    if seasonal:
-        cols += [(months == m).astype(float) for m in range(2, 13)]
-    return np.column_stack(cols)
+#: Ridge penalties of the month-of-year effect, weighed by how likely each makes the history.
+PENALTIES = 10.0 ** np.arange(-8, 9)
+
+
+def _design(t: np.ndarray, months: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(t)), t, *[months == m for m in range(1, 13)]]).astype(float)
+
+
+def _fit(design: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Coefficients of trend and months, averaged over the penalties by their restricted likelihood.
+
+    A penalty is the ratio of the noise's variance to that of the months' effects.
+    A history that repeats its months tells the two apart; the less it does, the
+    more even the weights, so no length switches the season on.
+    """
+    trend, season = design[:, :2], design[:, 2:]
+    left, _, _ = np.linalg.svd(trend)
+    free = left[:, np.linalg.matrix_rank(trend):]  # what no trend can explain
+    spread, axes = np.linalg.eigh(free.T @ season @ season.T @ free)
+    power = (axes.T @ (free.T @ y)) ** 2
+    variance = PENALTIES[:, None] + np.maximum(spread, 0.0)
+    misfit = np.maximum((power / variance).sum(axis=1), np.finfo(float).tiny)
+    likelihood = -0.5 * (np.log(variance).sum(axis=1) + len(power) * np.log(misfit))
+    weights = np.exp(likelihood - likelihood.max())
+    ridge = np.eye(design.shape[1])[2:]
+    fits = [np.linalg.lstsq(np.vstack([design, np.sqrt(p) * ridge]), np.append(y, np.zeros(12)), rcond=None)[0]
+            for p in PENALTIES]
+    return weights @ np.array(fits) / weights.sum()
 
 
 def forecast_series(history: pd.DataFrame, horizon: int = HORIZON_MONTHS) -> pd.DataFrame:
@@ -39,10 +62,9 @@ def forecast_series(history: pd.DataFrame, horizon: int = HORIZON_MONTHS) -> pd.
     np.add.at(y, index - span[0], sales)
     months = span % 12 + 1
     t = span - span[0]
-    seasonal = len(span) >= 24
-    coef, *_ = np.linalg.lstsq(_design(t, months, seasonal), y, rcond=None)
+    coef = _fit(_design(t, months), y)
     future = np.arange(span[-1] + 1, span[-1] + 1 + horizon)
-    pred = _design(future - span[0], future % 12 + 1, seasonal) @ coef
+    pred = _design(future - span[0], future % 12 + 1) @ coef
     return pd.DataFrame({"country_code": country, "year": (future // 12).astype("int32"),
                          "month": (future % 12 + 1).astype("int32"), "forecast_sales": pred,
                          "history_months": np.int32(len(span))})
