@@ -135,8 +135,7 @@ def _segments(shingles: np.ndarray, band: int, top: int) -> np.ndarray:
 def frequent_shingles(docs: DataFrame, sample: int = SAMPLE, least: int = FREQUENT) -> np.ndarray:
     """Shingles that ``least`` or more of about ``sample`` texts share.  Only the cost depends on them."""
     count = docs.count()
-    chance = F.pmod(F.xxhash64("text", F.lit("shingles")), F.lit(1_000_000))
-    rows = docs.select("text").where(chance < max(1, min(1_000_000, sample * 1_000_000 // max(1, count))))
+    rows = sample_rows(docs.select("text"), "text", sample)
     made = map_text(rows.distinct() if count <= sample else rows, [("shingles", "array<long>")],
                     lambda: lambda texts: [[shingle_set(t).astype(np.int64) for t in texts]])
     often = made.select(F.explode("shingles").alias("s")).groupBy("s").count().where(F.col("count") >= least)

@@ -25,6 +25,8 @@ NON_ALNUM = np.ones(256, bool)
 NON_ALNUM[[*range(48, 58), *range(97, 123), *range(128, 256)]] = False
 
 _HASH_BYTES = 1 << 20
+#: Hash values among which samples are drawn; far more than any table has rows.
+_SHARES = 1 << 60
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -145,7 +147,12 @@ def sample_rows(df: DataFrame, key: str, limit: int) -> DataFrame:
     count = df.count()
     if count <= limit:
         return df
-    return df.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000)) < limit * 1_000_000 // count)
+    return df.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(_SHARES)) < share_of(limit, count))
+
+
+def share_of(limit: int, count: int) -> int:
+    """The share of ``_SHARES`` equally likely hash values that picks about ``limit`` of ``count`` rows, one at least."""
+    return max(1, min(_SHARES, _SHARES * limit // max(1, count)))
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
