@@ -14,10 +14,11 @@ only texts that share such a segment are compared.
   neighbourhood costs less than several exact segments, that is emitted instead.
 * A candidate is verified exactly on the full sets.
 
-Only links between groups matter, so a segment shared by thousands of copies is
-never expanded into pairs: each text is compared with the first text of its
-segments, linked texts merge, and only segments that still join different groups
-go on to further rounds, with twice as many texts to compare with each time.
+Only links between groups matter.  First each text is compared with the one text
+that it meets most often, which joins most copies.  The texts that share segments
+with the same first text are then compared block by block inside the tasks, by
+parity bits of their sets; only pairs of different groups that these cannot rule
+out leave a task and are verified.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import map_text, mix, read_table, store, window_hashes, word_hashes
+from tillroll.llm.texts import map_text, mix, read_table, sample_rows, store, window_hashes, word_hashes
 from tillroll.operators.components import connected_components
 from tillroll.session import cut_lineage
 
@@ -42,6 +43,8 @@ BANDS = np.array([1, *(6 << k for k in range(40))])
 SAMPLE, FREQUENT = 20_000, 8
 #: Ids up to this number are broadcast when texts are looked up; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+#: Texts of one side of a block at most, about, and rows that a task holds at once besides.
+BLOCK, CHUNK = 4096, 8192
 
 _TAGS = mix(np.arange(1, 300, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
@@ -211,10 +214,9 @@ def _are_linked(x, y) -> bool:
 def verify_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The candidate pairs that are near duplicates, by their whole sets.
 
-    ``nodes`` gives for each ``fp`` one document and its parity bits.  Only
-    texts of pairs that the bits cannot rule out are read again.
+    ``nodes`` gives for each ``fp`` one document; only texts of candidates are read again.
     """
-    pairs = cut_lineage(_compare(pairs, nodes, "bits", _may_link))
+    pairs = cut_lineage(pairs)
     wanted = pairs.select(F.col("a").alias("fp")).union(pairs.select("b")).distinct()
     ids = cut_lineage(nodes.join(wanted, "fp").select(F.col("doc_id").alias("id")).distinct())
     if ids.count() <= BROADCAST_IDS:
@@ -229,6 +231,90 @@ def verify_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFra
     return cut_lineage(_compare(pairs, sets, "shingles", _are_linked).distinct())
 
 
+def _fold(bits: np.ndarray, size: int) -> np.ndarray:
+    """Rows of packed parity bits, folded onto rows of ``size`` bytes."""
+    return np.bitwise_xor.reduce(bits.reshape(len(bits), -1, size), axis=1).view(np.uint64)
+
+
+def close_pairs(key: np.ndarray, part: np.ndarray, group: np.ndarray, bits: list[bytes]
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of rows with equal keys and different groups that may be linked, and by how many shingles they differ at least.
+
+    Equal keys are neighbours.  Under one key, rows of two parts are compared across them only.
+    """
+    sizes = np.array([int.from_bytes(b[:8], "little") for b in bits])
+    widths = np.array([len(b) - 8 for b in bits])
+    folded = {}
+    for width in np.unique(widths):
+        rows = np.flatnonzero(widths == width)
+        whole = np.frombuffer(b"".join(bits[k][8:] for k in rows), np.uint8).reshape(len(rows), width)
+        for size in np.unique(widths[widths <= width]):
+            table, place = folded.setdefault(int(size), ([], np.full(len(bits), -1)))
+            place[rows] = sum(map(len, table)) + np.arange(len(rows))
+            table.append(_fold(whole, int(size)))
+    folded = {size: (np.concatenate(table), place) for size, (table, place) in folded.items()}
+    first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+    split = np.repeat(np.maximum.reduceat(part, first) != np.minimum.reduceat(part, first), np.diff(first, append=len(key)))
+    found, a, lag = [], np.arange(len(key)), 0
+    while len(a):
+        lag += 1
+        a = a[a + lag < len(key)]
+        a = a[key[a] == key[a + lag]]
+        b = a + lag
+        small, large = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
+        fits = (group[a] != group[b]) & (UNION * small >= SHARED * large) & ~(split[a] & (part[a] == part[b]))
+        for size, (table, place) in folded.items():
+            some = np.flatnonzero(fits & (np.minimum(widths[a], widths[b]) == size))
+            if len(some):
+                x, y = a[some], b[some]
+                apart = np.bitwise_count(table[place[x]] ^ table[place[y]]).sum(axis=1, dtype=np.int64)
+                near = apart <= (sizes[x] + sizes[y]) * (UNION - SHARED) // (UNION + SHARED)
+                found.append((x[near], y[near], apart[near]))
+    return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+
+
+def candidate_pairs(members: DataFrame, nodes: DataFrame, closest: bool) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups that meet at a pivot and may be linked by size and parity bits.
+
+    ``members`` has ``pivot``, ``fp`` and ``group``.  With ``closest``, a text's most
+    similar partner stands for its whole group.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= CHUNK:
+                table = pa.Table.from_batches(held).combine_chunks()
+                key = table["key"].to_numpy()
+                end = int(np.searchsorted(key, key[-1]))  # the last key may go on in the next batch
+                if end:
+                    yield pairs(table.slice(0, end))
+                held, rows = table.slice(end).to_batches(), table.num_rows - end
+        if rows:
+            yield pairs(pa.Table.from_batches(held))
+
+    def pairs(table: pa.Table) -> pa.RecordBatch:
+        key, part, fp, group = (table[name].to_numpy() for name in ("key", "part", "fp", "group"))
+        a, b, apart = close_pairs(key, part, group, table["bits"].to_pylist())
+        if closest:
+            order = np.lexsort((apart, group[b], a))
+            a, b = a[order], b[order]
+            new = np.ones(len(a), bool)
+            new[1:] = (a[1:] != a[:-1]) | (group[b[1:]] != group[b[:-1]])
+            a, b = a[new], b[new]
+        return pa.RecordBatch.from_arrays([pa.array(fp[a]), pa.array(fp[b])], names=["a", "b"])
+
+    open_ = members.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"), F.min("group").alias("low"),
+                                         F.max("group").alias("high")).where("low != high").drop("low", "high")
+    part, other = F.pmod("fp", "parts").cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = (members.join(open_, "pivot").withColumn("part", part).withColumn("other", other)
+             .withColumn("key", F.xxhash64("pivot", F.least("part", "other"), F.greatest("part", "other")))
+             .join(nodes.select("fp", "bits"), "fp"))
+    rows = dealt.select("key", "part", "fp", "group", "bits").repartition("key").sortWithinPartitions("key")
+    return rows.mapInArrow(task, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Return ``doc_id``, ``n_shingles`` and ``component_id`` for every document.
 
@@ -247,31 +333,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = store(known.join(shared.select("fp").distinct(), "fp").groupBy("fp")
                   .agg(F.min("doc_id").alias("doc_id"), F.min("bits").alias("bits")), "shingle-nodes")
 
-    # first, each set against the pivot it meets most often: that links most copies of a text to one of them
-    met = shared.where("rank > 1").groupBy("fp", "pivot").count()
+    # each set against the pivot it meets most often: that links most copies of a text to one of them
+    met = store(shared.where("rank > 1").groupBy("fp", "pivot").count(), "met-pivots")
     best = met.groupBy("fp").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
-    groups = connected_components(verify_links(best.select(F.col("fp").alias("a"), "b"), nodes, docs))
-    first, last = 1, 1
-    while True:
-        # then only segments that still join different groups, with more pivots each time
-        marked = shared.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
-            "sig", "fp", "rank", F.coalesce("component", "fp").alias("group"))
-        open_ = marked.groupBy("sig").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                          F.max("rank").alias("size")).where((F.col("low") != F.col("high"))
-                                                                             & (F.col("size") > first))
-        shared = cut_lineage(marked.join(open_.select("sig"), "sig"))
-        if shared.isEmpty():
-            break
-        pivots = shared.where(F.col("rank").between(first, last)).select(
-            "sig", F.col("fp").alias("b"), F.col("rank").alias("above"), F.col("group").alias("other"))
-        pairs = shared.join(pivots, (shared["sig"] == pivots["sig"]) & (F.col("rank") > F.col("above"))
-                            & (F.col("group") != F.col("other"))).select(F.col("fp").alias("a"), "b").distinct()
-        new = verify_links(pairs, nodes, docs)
-        shared = shared.select("sig", "fp", "rank")
+    groups = connected_components(verify_links(
+        _compare(best.select(F.col("fp").alias("a"), "b"), nodes, "bits", _may_link), nodes, docs))
+    # then all texts that meet at a pivot: first the closest of each group, which joins most, then the rest
+    members = met.select("pivot", "fp").union(met.select("pivot", F.col("pivot").alias("fp")).distinct())
+    for closest in (True, False):
+        marked = members.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
+            "pivot", "fp", F.coalesce("component", "fp").alias("group"))
+        new = verify_links(candidate_pairs(marked, nodes, closest), nodes, docs)
         if not new.isEmpty():
             # groups stand for the links found before
             groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(new))
-        first, last = last + 1, 16 * last + 1
     return _number_groups(known, groups)
 
 
