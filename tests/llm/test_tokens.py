@@ -17,7 +17,7 @@ def library():
 def test_ids_and_decoded_text_equal_the_librarys(library):
     draw = random.Random(1)
     pieces = [*"abc thein'sdre ÀéΣσςİ漢字 ́½Ⅷ!?#\n\t🎉ß\x1c\x85", "<|endoftext|>", "ing", "'ll", "ation", "...", "word "]
-    encoder = bpe.load_bpe(bpe.read_vocabulary())
+    encoder = bpe.Bpe(bpe.read_vocabulary())
     for _ in range(4000):
         text = "".join(draw.choices(pieces, k=draw.randrange(25)))  # deliberately odd text, made up for the test
         ids = library.encode(text, add_special_tokens=False).ids
@@ -26,7 +26,7 @@ def test_ids_and_decoded_text_equal_the_librarys(library):
 
 
 def test_letters_beside_marks_equal_the_librarys(library):
-    encoders = bpe.load_bpe(bpe.read_vocabulary()), records.load_encoder(bpe.read_vocabulary())
+    encoders = bpe.Bpe(bpe.read_vocabulary()), records.LibraryEncoder(bpe.read_vocabulary())
     for letter in (chr(code) for code in range(0x21, 0x3000)):
         text = f"{letter}. a{letter}! {letter}E {letter}\u0301, {letter}"
         ids = library.encode(text, add_special_tokens=False).ids

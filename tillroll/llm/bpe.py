@@ -15,7 +15,6 @@ import json
 import os
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
 from unicodedata import is_normalized
 
 import ahocorasick
@@ -29,7 +28,7 @@ from tillroll.llm.texts import map_text, read_table
 VOCABULARY = "word_bpe_49k.json"
 
 #: White-space-delimited strings whose tokens a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 #: Stands for the end of a word inside the automaton.
 _END = ""
@@ -222,42 +221,39 @@ class Bpe:
                 limit, right = (b, 2), self._halves[right][0]
 
 
-@lru_cache(maxsize=2)
-def load_bpe(vocabulary: str) -> Bpe:
-    """The encoder for a tokenizer file's text, built once in each worker process."""
-    return Bpe(vocabulary)
-
-
 def encode_texts(docs: DataFrame, vocabulary: str, keep_text: bool = False) -> DataFrame:
     """Append ``ids`` (array of int), the tokens of each whole text; a null or blank text has none."""
     import pyarrow as pa
 
-    def run(texts):
-        found = list(map(load_bpe(vocabulary).encode, texts))
-        offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return [pa.ListArray.from_arrays(offsets, np.concatenate(found).astype(np.int32))]
+    def make(bpe: Bpe):
+        def run(texts):
+            found = list(map(bpe.encode, texts))
+            offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            return [pa.ListArray.from_arrays(offsets, np.concatenate(found).astype(np.int32))]
+        return run
 
-    return map_text(docs, [("ids", "array<int>")], lambda: run, keep_text=keep_text)
+    return map_text(docs, [("ids", "array<int>")], make, keep_text=keep_text, model=(Bpe, vocabulary))
 
 
 def digest_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Tokens of every document and the text they decode to, as digests."""
-    spec = read_vocabulary(vocabulary)
-
-    def run(texts):
-        bpe = load_bpe(spec)
-        rows = []
-        for text in texts:
+    def make(bpe: Bpe):
+        def describe(text):
             ids = bpe.encode(text)
-            rows.append((len(ids), hashlib.sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(),
-                         hashlib.sha256(bpe.decode(ids)).hexdigest()))
-        return list(zip(*rows))
+            return (len(ids), hashlib.sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(),
+                    hashlib.sha256(bpe.decode(ids)).hexdigest())
+        return lambda texts: list(zip(*map(describe, texts)))
 
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return map_text(docs, [("n_tokens", "long"), ("ids_sha256", "string"), ("decoded_sha256", "string")], lambda: run)
+    return map_text(docs, [("n_tokens", "long"), ("ids_sha256", "string"), ("decoded_sha256", "string")], make,
+                    model=(Bpe, read_vocabulary(vocabulary)))
 
 
 def tokenize_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """The documents with their token ids and number of tokens, ready for training."""
+    """The documents with their token ids (``ids``) and number of tokens (``n_tokens``), ready for training.
+
+    A null or blank text has no token.  Every row is encoded by itself, repeated ones too.
+    Columns of the two names are replaced; all others stay.
+    """
     coded = encode_texts(docs, read_vocabulary(vocabulary), keep_text=True)
     return coded.withColumn("n_tokens", F.size("ids").cast("long"))

@@ -148,7 +148,10 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, counter
     maybe = screened.where("not alone").select(names).union(root)
     groups = maybe.groupBy("depth", "a", "b").agg(
         F.min("conv_id").alias("owner"), F.count("*").alias("n_convs"), F.sum(ends.cast("long")).alias("n_ends"))
-    owned = store(maybe.join(groups, ["depth", "a", "b"]).drop("a", "b"), "owned-prefixes")
+    # the root is one row, which every conversation looks up
+    at_root, below, key = F.col("depth") == 0, F.col("depth") > 0, ["depth", "a", "b"]
+    owned = store(maybe.where(below).join(groups.where(below), key).unionByName(
+        maybe.where(at_root).join(F.broadcast(groups.where(at_root)), key)).drop("a", "b"), "owned-prefixes")
     foreign = F.col("conv_id") != F.col("owner")
 
     # where each conversation leaves those with smaller ids, and whether its end is a leaf that it owns

@@ -9,10 +9,10 @@ ridge regression for each language is solved in the space they span.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ LANDMARKS = 256
 BITS = 14
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _PIECE = 1 << 20
 _SEEDS = np.array([0, 0x3C6EF372, 0x78DDE6E4], np.uint32)
 

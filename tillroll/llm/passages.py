@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.texts import NON_ALNUM, map_text, read_table, store, word_hashes
+from tillroll.llm.texts import NON_ALNUM, map_text, read_table, set_columns_aside, store, word_hashes
 
 WINDOW = 10
 #: Words by which positions may be off in a proximity match.
@@ -242,6 +242,9 @@ def report_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that repeat no window of a benchmark item, with their own columns."""
-    columns = docs.columns
-    return find_passages(build_index(docs, keep_text=True), items).where(F.size("spans") == 0).select(columns)
+    """The documents that repeat no window of a benchmark item, with their own columns, whatever these are called.
+
+    A null text repeats nothing and stays.  Of repeated rows all stay or all go.
+    """
+    plain, restore = set_columns_aside(docs, "text")
+    return restore(find_passages(build_index(plain, keep_text=True), items).where(F.size("spans") == 0))

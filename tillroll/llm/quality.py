@@ -14,8 +14,9 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.llm.texts import SPACES, map_text, read_table, sample_rows, window_hashes, word_hashes
+from tillroll.llm.texts import SPACES, map_text, read_table, sample_rows, set_columns_aside, window_hashes, word_hashes
 
 #: Labelled documents that train the model at most; statistics of these alone reach the driver.
 TRAINING_ROWS = 20_000
@@ -154,7 +155,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, limit: int = TRAININ
     the driver.  Rows with a null label or id are left out.
     """
     chosen = sample_rows(labels.select("doc_id", "quality").dropna().distinct(), "doc_id", limit)
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     made = map_text(rows, [("features", "array<double>")],
                     lambda: lambda texts: [[text_statistics(t)[1] for t in texts]])
     # in a fixed order, so that sums of floats and with them the trees come out the same
@@ -191,6 +192,9 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass both the fixed rules and the model, with their own columns."""
-    columns = docs.columns
-    return score_quality(docs, train_quality_model(docs, labels), keep_text=True).where("kept").select(columns)
+    """The documents that pass both the fixed rules and the model, with their own columns, whatever these are called.
+
+    A null text has no words and goes.  Of repeated rows all stay or all go.
+    """
+    plain, restore = set_columns_aside(docs, "text")
+    return restore(score_quality(plain, train_quality_model(docs, labels), keep_text=True).where("kept"))

@@ -20,7 +20,6 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.bpe import WordIds, letter_forms, read_vocabulary, split_at_spaces
-from tillroll.llm.texts import read_table, store
+from tillroll.llm.texts import read_table, store, worker_model
 from tillroll.session import state_dir
 
 END_ID = 1
@@ -89,11 +88,6 @@ class LibraryEncoder:
         return np.frombuffer(b"".join(map(self._words.__getitem__, split_at_spaces(text or ""))), np.uint32)
 
 
-@lru_cache(maxsize=2)
-def load_encoder(vocabulary: str) -> LibraryEncoder:
-    return LibraryEncoder(vocabulary)
-
-
 def _open(path: str):
     """File system and path within it, for local and remote addresses alike."""
     from pyarrow import fs
@@ -115,7 +109,7 @@ def write_records(docs: DataFrame, folder: str, vocabulary: str, end_id: int = E
         part = TaskContext.get().partitionId()
         system, base = _open(folder)
         name = f"{base}/part-{part:06d}-{uuid.uuid4().hex}"
-        encoder, blocks, offsets = load_encoder(vocabulary), [], [0]
+        encoder, blocks, offsets = worker_model(LibraryEncoder, vocabulary), [], [0]
         system.create_dir(base, recursive=True)
         with system.open_output_stream(f"{name}.records") as file:
             for batch in batches:

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import map_text, read_table
+from tillroll.llm.texts import map_text, read_table, sample_rows
 
 KINDS = ("assign", "access", "hex", "random")
 #: Log-likelihood ratio for each character, and length, from which a token counts as random.
@@ -100,9 +101,7 @@ def train_character_models(docs: DataFrame, limit: int = 2_000) -> CharacterMode
     At most about ``limit`` documents, chosen by a hash of the text, lend
     up to 50 of their words of plain letters each, evenly spaced in the alphabet.
     """
-    count = docs.count()
-    chance = F.pmod(F.xxhash64("text", F.lit("words")), F.lit(1_000_000))
-    rows = docs.where(chance < min(1_000_000, max(1, limit * 1_000_000 // max(count, 1)))).select("text")
+    rows = sample_rows(docs.select("text"), "text", limit)
 
     def some(texts):
         found = (sorted(set(re.findall(r"(?<!\S)[A-Za-z]{2,12}(?=[\s.,])", t or ""))) for t in texts)
@@ -121,10 +120,14 @@ def find_secrets(text: str | None, models: CharacterModels) -> list[tuple[int, i
     """
     text = text or ""
     found = pattern_spans(text)
+    starts = sorted(a for a, _, _ in found)
+    ends = sorted(b for _, b, _ in found)
     for match in _TOKEN.finditer(text):
         start, end = match.span()
         mixed = re.search(r"[0-9]", match[0]) and re.search(r"[A-Za-z]", match[0])
-        if mixed and not any(a < end and start < b for a, b, _ in found) and models.rate(match[0]) >= MIN_RATIO:
+        # a span overlaps if it begins before the token's end and doesn't end before its start
+        free = mixed and bisect_left(starts, end) == bisect_right(ends, start)
+        if free and models.rate(match[0]) >= MIN_RATIO:
             found.append((start, end, "random"))
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 

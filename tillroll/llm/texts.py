@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 
 from tillroll.session import state_dir
 
+#: The model that this worker process keeps between tasks.
+_kept: dict = {}
+
 #: Text bytes that one call of a mapped function gets at most, one row at least.
 SLICE_BYTES = 2 << 20
 
@@ -34,14 +37,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def worker_model(build: Callable, *args):
+    """``build(*args)``, kept by the worker process for its next tasks.
+
+    A worker keeps one model: another one, or a task of ``map_text`` without any, frees it.
+    """
+    if (build, args) not in _kept:
+        _kept.clear()
+        _kept[build, args] = build(*args)
+    return _kept[build, args]
+
+
+def set_columns_aside(df: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Rename all columns but ``used``, so that columns added later can't clash with them.
+
+    Also returns a function that brings back the columns as they were, and these alone.
+    """
+    names = {name: name if name in used else f"__own_{k}" for k, name in enumerate(df.columns)}
+    return df.withColumnsRenamed(names), lambda made: made.select(*(F.col(new).alias(old) for old, new in names.items()))
+
+
 def map_text(df: DataFrame, fields: list[tuple[str, str]], make: Callable[[], Callable],
-             text: str = "text", keep_text: bool = False) -> DataFrame:
+             text: str = "text", keep_text: bool = False, model: tuple | None = None) -> DataFrame:
     """Append columns computed from a text column, slice by slice, inside the tasks.
 
     ``make`` runs once in each task and returns a function from a list of texts
     (``None`` for null) to one list or Arrow array for each of ``fields``.  A
     field replaces an existing column of the same name; the text column itself
-    stays only with ``keep_text``.
+    stays only with ``keep_text``.  With ``model``, ``make`` is given what ``worker_model`` makes of it.
     """
     new = [name for name, _ in fields]
     keep = [c for c in df.columns if c not in new and (keep_text or c != text)]
@@ -51,7 +74,9 @@ def map_text(df: DataFrame, fields: list[tuple[str, str]], make: Callable[[], Ca
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
         arrow = [to_arrow_type(kind) for kind in kinds]
-        run = make()
+        if not model:
+            _kept.clear()
+        run = make(worker_model(*model)) if model else make()
         for batch in batches:
             for part in slices(batch, len(keep)):
                 made = run(part.column(len(keep)).to_pylist())

@@ -110,7 +110,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, positives: int = PO
     Confirmed texts are those with ``toxic`` 1; unlabelled ones are drawn from
     all training documents, whatever their label says.  The class prior is the
     share of toxic ones among labelled documents.  Both samples are bounded
-    and chosen by a hash of the id; only hashes of their words reach the driver.
+    and chosen by a hash of the id, so the ids of confirmed texts can be
+    broadcast; only hashes of the texts' words reach the driver.
     """
     known = labels.where(fold(F.col("doc_id")) != 0).select("doc_id", "toxic").dropna()
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
@@ -122,7 +123,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, positives: int = PO
         made = map_text(rows, [("words", "binary")], lambda: lambda texts: [[text_words(t).tobytes() for t in texts]])
         return [np.frombuffer(r[0], np.uint64) for r in made.select("words").toLocalIterator()]
 
-    return fit_toxicity_model(words(texts.join(confirmed, "doc_id")), words(other), prior)
+    return fit_toxicity_model(words(texts.join(F.broadcast(confirmed), "doc_id")), words(other), prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

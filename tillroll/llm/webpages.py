@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -64,6 +64,8 @@ class PageTree(HTMLParser):
         self.root = Block("html")
         self.blocks, self.runs = [self.root], []
         self._open: list[tuple[str, Block]] = [("html", self.root)]
+        #: Where in the list of open elements those of each tag stand.
+        self._places: defaultdict[str, list[int]] = defaultdict(list)
         self._hidden = self._links = 0
         self._fresh = True
         self.feed(html)
@@ -71,6 +73,7 @@ class PageTree(HTMLParser):
 
     def _pop(self, count: int) -> None:
         for tag, _ in self._open[len(self._open) - count:]:
+            self._places[tag].pop()
             self._hidden -= tag in HIDDEN
             self._links -= tag == "a"
             self._fresh |= tag in BLOCKS
@@ -78,11 +81,9 @@ class PageTree(HTMLParser):
 
     def _end(self, tags: set[str], within: set[str] = frozenset()) -> None:
         """Close the innermost open element of these tags, if no container is open inside it."""
-        for depth, (tag, _) in enumerate(reversed(self._open[1:]), 1):
-            if tag in tags:
-                return self._pop(depth)
-            if tag in within:
-                return None
+        found, stop = (max((self._places[tag][-1] for tag in kind if self._places[tag]), default=0) for kind in (tags, within))
+        if found > stop:
+            self._pop(len(self._open) - found)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -105,13 +106,13 @@ class PageTree(HTMLParser):
             if tag == "br":
                 self.handle_data(" ")
             return
+        self._places[tag].append(len(self._open))
         self._open.append((tag, block))
         self._hidden += tag in HIDDEN
         self._links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
-        if any(tag == name for name, _ in self._open[1:]):
-            self._end({tag})
+        self._end({tag})
 
     def handle_data(self, data: str) -> None:
         if self._open[-1][0] == "head" and data.strip():
