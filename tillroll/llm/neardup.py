@@ -276,8 +276,8 @@ def close_pairs(key: np.ndarray, part: np.ndarray, group: np.ndarray, bits: list
 def candidate_pairs(members: DataFrame, nodes: DataFrame, closest: bool) -> DataFrame:
     """Pairs ``a``, ``b`` of different groups that meet at a pivot and may be linked by size and parity bits.
 
-    ``members`` has ``pivot``, ``fp`` and ``group``.  With ``closest``, a text's most
-    similar partner stands for its whole group.
+    ``members`` has ``pivot``, ``fp`` and ``group``.  With ``closest``, every text
+    proposes only the most similar partner that it meets at a pivot.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
@@ -298,12 +298,12 @@ def candidate_pairs(members: DataFrame, nodes: DataFrame, closest: bool) -> Data
         key, part, fp, group = (table[name].to_numpy() for name in ("key", "part", "fp", "group"))
         a, b, apart = close_pairs(key, part, group, table["bits"].to_pylist())
         if closest:
-            order = np.lexsort((apart, group[b], a))
-            a, b = a[order], b[order]
-            new = np.ones(len(a), bool)
-            new[1:] = (a[1:] != a[:-1]) | (group[b[1:]] != group[b[:-1]])
-            a, b = a[new], b[new]
-        return pa.RecordBatch.from_arrays([pa.array(fp[a]), pa.array(fp[b])], names=["a", "b"])
+            a, b = np.concatenate([a, b]), np.concatenate([b, a])
+            order = np.lexsort((np.concatenate([apart, apart]), a))
+            first = order[np.flatnonzero(np.diff(a[order], prepend=-1))]
+            a, b = a[first], b[first]
+        ends = np.sort(np.stack([fp[a], fp[b]]), axis=0)
+        return pa.RecordBatch.from_arrays(list(map(pa.array, ends)), names=["a", "b"])
 
     open_ = members.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"), F.min("group").alias("low"),
                                          F.max("group").alias("high")).where("low != high").drop("low", "high")
@@ -338,9 +338,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     best = met.groupBy("fp").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
     groups = connected_components(verify_links(
         _compare(best.select(F.col("fp").alias("a"), "b"), nodes, "bits", _may_link), nodes, docs))
-    # then all texts that meet at a pivot: first the closest of each group, which joins most, then the rest
+    # then all texts that meet at a pivot: joining the closest ones leaves few groups in which all the rest can link
     members = met.select("pivot", "fp").union(met.select("pivot", F.col("pivot").alias("fp")).distinct())
-    for closest in (True, False):
+    for closest in (True, True, True, False):
         marked = members.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
             "pivot", "fp", F.coalesce("component", "fp").alias("group"))
         new = verify_links(candidate_pairs(marked, nodes, closest), nodes, docs)
