@@ -143,17 +143,15 @@ def test_bucketed_rank_matches_definition(spark):
             assert got[code] == expected, (buckets, code)
 
 
-def test_late_rows_from_loadable_rows_match_brute_force(spark, sf001):
+def test_late_rows_match_brute_force(spark, sf001):
     import datetime as dt
     import re
-    from tillroll.plans import loads
     raw = spark.read.parquet(f"{sf001}/date_details.parquet")
-    ok = {r.row_label for r in loads.date_time_checks(raw).where(F.col("_reason").isNull()).collect()}
     newest, expected = None, {}
     for r in sorted(raw.collect(), key=lambda r: r.row_label):
         t = None
         parts_ok = all(re.fullmatch(r"[0-9]+", x or "") for x in (r.year, r.month, r.day))
-        if r.row_label in ok and parts_ok and re.fullmatch(r"[0-9]{2}:[0-9]{2}:[0-9]{2}", r.timestamp or ""):
+        if parts_ok and int(r.year) < 2025 and re.fullmatch(r"[0-9]{2}:[0-9]{2}:[0-9]{2}", r.timestamp or ""):
             try:
                 t = dt.datetime.strptime(f"{int(r.year):04d}-{int(r.month):02d}-{int(r.day):02d} {r.timestamp}",
                                          "%Y-%m-%d %H:%M:%S")
@@ -163,7 +161,7 @@ def test_late_rows_from_loadable_rows_match_brute_force(spark, sf001):
             if newest is not None and (newest - t).total_seconds() > 86400:
                 expected[r.row_label] = int((newest - t).total_seconds())
             newest = t if newest is None else max(newest, t)
-    got = {r.row_label: r.lateness_seconds for r in checks.late_rows(raw, only_loadable=True).collect()}
+    got = {r.row_label: r.lateness_seconds for r in checks.late_rows(raw).collect()}
     assert got == expected
 
 

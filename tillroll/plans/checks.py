@@ -81,12 +81,14 @@ def orphan_counts_all(orders_clean: DataFrame, dims: list[tuple[str, DataFrame]]
         known = keys if known is None else known.unionByName(keys)
     joined = per_value.join(known.withColumn("_known", F.lit(True)), ["key_column", "value"], "left")
     orphan = F.col("value").isNotNull() & F.col("_known").isNull()
-    out = joined.groupBy("key_column").agg(
+    keys = orders_clean.sparkSession.createDataFrame([(k,) for k in names], "key_column string")
+    counted = joined.groupBy("key_column").agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("order_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_count"),
         F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_count"),
         F.coalesce(F.sum(F.when(orphan, F.col("_units"))), F.lit(0)).cast("bigint").alias("orphan_units"))
-    return out
+    # without orders, every key still has its row
+    return keys.join(counted, "key_column", "left").fillna(0)
 
 
 def date_time_rejects(date_details: DataFrame) -> DataFrame:
@@ -117,22 +119,18 @@ def store_rejects(fetched: DataFrame, keep_missing: bool = False) -> DataFrame:
 
 
 def late_rows(date_details: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS,
-              block_size: int = 1 << 20, only_loadable: bool = False) -> DataFrame:
+              block_size: int = 1 << 20, year_limit: int = loads.YEAR_LIMIT) -> DataFrame:
     """Rows whose sale time lies more than ``delay_seconds`` behind the newest earlier one.
 
     A row has a sale time when its year, month and day are integer text of a
-    real date and its time is ``HH:mm:ss``.  With ``only_loadable``, rows the
-    date-time load would reject (a month 13 or year 2031 copy, an unknown
-    part of day) have none, so they neither count as late nor move the
+    real date before ``year_limit`` and its time is ``HH:mm:ss``.  Other rows,
+    such as bad copies dated years ahead, neither count as late nor move the
     newest time forward.
     """
     integer = r"\A[0-9]+\z"
     parts = {c: F.when(F.col(c).rlike(integer), F.col(c).try_cast("int")) for c in ("year", "month", "day")}
     sale_time = assemble_timestamp(parts["year"], parts["month"], parts["day"], "timestamp", STRICT_CLOCK_TIME)
-    if only_loadable:
-        reason = loads.date_time_checks(date_details).select("row_label", "_reason")
-        date_details = date_details.join(reason, "row_label")
-        sale_time = F.when(F.col("_reason").isNull(), sale_time)
+    sale_time = F.when(parts["year"] < year_limit, sale_time)
     timed = date_details.select("row_label", "date_uuid", sale_time.alias("sale_time"))
     with_max = running_max_before(timed, "row_label", "sale_time", block_size, "_newest")
     lateness = seconds_between("sale_time", "_newest")
@@ -218,8 +216,6 @@ def title_case_store_types(spark: SparkSession, source_dir: str) -> DataFrame:
     return fetched.select("store_number", "store_type", title_case("store_type").alias("store_type_title"))
 
 
-def late_sale_times(spark: SparkSession, source_dir: str, delay_seconds: int = DEFAULT_DELAY_SECONDS,
-                    only_loadable: bool = False) -> DataFrame:
+def late_sale_times(spark: SparkSession, source_dir: str, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
     """Sale-time rows arriving more than ``delay_seconds`` behind the newest sale time seen."""
-    return late_rows(tables.read_source(spark, source_dir, tables.DATE_DETAILS), delay_seconds,
-                     only_loadable=only_loadable)
+    return late_rows(tables.read_source(spark, source_dir, tables.DATE_DETAILS), delay_seconds)

@@ -545,7 +545,7 @@ WITH t AS (
   SELECT row_label, date_uuid,
          CASE WHEN regexp_matches("year", '^[0-9]+$') AND regexp_matches("month", '^[0-9]+$')
                    AND regexp_matches("day", '^[0-9]+$') AND regexp_matches("timestamp", '^[0-9]{2}:[0-9]{2}:[0-9]{2}$')
-                   AND TRY_CAST("year" AS INTEGER) BETWEEN 0 AND 9999
+                   AND TRY_CAST("year" AS INTEGER) BETWEEN 0 AND 2024
               THEN TRY_CAST(printf('%04d-%02d-%02d ', TRY_CAST("year" AS INTEGER), TRY_CAST("month" AS INTEGER),
                                    TRY_CAST("day" AS INTEGER)) || "timestamp" AS TIMESTAMP) END AS sale_time
   FROM date_details),

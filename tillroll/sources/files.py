@@ -15,8 +15,7 @@ PRODUCT_TEXT_COLUMNS = ("product_name", "product_price", "weight", "category", "
                         "date_added", "uuid", "removed", "product_code")
 DATE_TEXT_COLUMNS = ("timestamp", "month", "year", "day", "time_period", "date_uuid")
 
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-                "encoding": "UTF-8"}
+_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -35,16 +34,17 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str],
-                  tokens: Sequence[str] = NULL_TOKENS, key: str | None = "csv_row") -> DataFrame:
+             tokens: Sequence[str] = NULL_TOKENS, key: str | None = "csv_row", multi_line: bool = True) -> DataFrame:
     """Read CSV files with a header under a fixed all-text schema.
 
-    Quoted fields may hold commas, doubled quotes and line breaks.  Cells
+    Quoted fields may hold commas, doubled quotes and, with ``multi_line``, line
+    breaks; without it, a large file is shared by many tasks.  Cells
     exactly equal to one of ``tokens`` read as NULL.  ``key``, when given, is
     the leading row-position column and is read as a number.
     """
     names = ([key] if key else []) + list(columns)
     schema = StructType([StructField(n, StringType()) for n in names])
-    df = (spark.read.options(**_CSV_OPTIONS)
+    df = (spark.read.options(**_CSV_OPTIONS).option("multiLine", str(multi_line).lower())
           .option("mode", "PERMISSIVE").option("nullValue", None)
           .schema(schema).csv(path))
     df = null_tokens(df, list(columns), tokens)
@@ -77,8 +77,8 @@ def read_json_table(spark: SparkSession, path: str, label: str = "row_label",
 
     ``orient="columns"``: documents ``{column: {label: value}}``.  Every
     column is read as a map from label to text, so values (the time of day
-    included) stay exactly as written.  Rows are rebuilt inside each
-    document from the union of its labels; nothing is shuffled.
+    included) stay exactly as written.  The cells of each document are then
+    grouped by label, so a large document is shared by many tasks.
     ``orient="records"``: one object per row (see ``read_json_records``).
     """
     if orient == "records":
@@ -86,12 +86,14 @@ def read_json_table(spark: SparkSession, path: str, label: str = "row_label",
     if orient != "columns":
         raise ValueError(f"unknown JSON layout {orient!r}; expected 'columns' or 'records'")
     schema = StructType([StructField(c, MapType(StringType(), StringType())) for c in columns])
-    docs = spark.read.schema(schema).option("multiLine", str(multi_line).lower()).json(path)
-    labels = F.array_distinct(F.flatten(F.array(*[F.coalesce(F.map_keys(F.col(c)), F.array().cast("array<string>"))
-                                                  for c in columns])))
-    exploded = docs.select(*columns, F.explode(labels).alias("_label"))
-    return exploded.select(F.col("_label").try_cast("bigint").alias(label),
-                           *[F.try_element_at(F.col(c), F.col("_label")).alias(c) for c in columns])
+    docs = (spark.read.schema(schema).option("multiLine", str(multi_line).lower()).json(path)
+            .withColumn("_document", F.monotonically_increasing_id()))
+    named = F.explode(F.array(*[F.struct(F.lit(k).alias("column"), F.col(c).alias("cells")) for k, c in enumerate(columns)]))
+    cells = (docs.select("_document", named.alias("_part"))
+             .select("_document", "_part.column", F.explode("_part.cells").alias("_label", "value")))
+    rows = cells.groupBy("_document", "_label").agg(
+        *[F.max(F.when(F.col("column") == k, F.col("value"))).alias(c) for k, c in enumerate(columns)])
+    return rows.select(F.col("_label").try_cast("bigint").alias(label), *columns)
 
 
 def read_json_records(spark: SparkSession, path: str, columns: Sequence[str] = DATE_TEXT_COLUMNS,

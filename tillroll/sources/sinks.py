@@ -4,9 +4,10 @@ A replace writes a new version of the table into a folder of its own and then
 adds a small pointer file that makes it current.  Until then readers see the
 version before, so a failed write loses nothing and can simply be repeated, and
 loads that run side by side never mix.  Earlier versions stay for those still
-reading them, until the storage's own expiry removes them.  A merge rewrites
-only the hash buckets its updates touch; a batch load writes each batch to its
-own partition so that rerunning a batch replaces it instead of adding it twice.
+reading them; ``table_versions`` tells which folders these are, so that a clean-up
+by age spares the current one.  Merges write versions too, so loads, merges and
+streams can share a table.  A batch load writes each batch to its own partition so that
+rerunning a batch replaces it instead of adding it twice.
 """
 
 from __future__ import annotations
@@ -18,12 +19,9 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import last_by
-from tillroll.session import cut_lineage
 
-BUCKET_COL = "_bucket"
 # File marking a folder as a table this library wrote; only such folders are ever replaced.
 TABLE_MARKER = "_tillroll_table"
 # Folder of pointer files: the last name in order is the folder of the current version.
@@ -90,13 +88,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def table_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of all complete versions of the table at ``path``, the current one last.
+
+    All but the last may be removed once nobody reads them any more.
+    """
+    fs, pointers, _ = _hadoop(spark, posixpath.join(path, CURRENT))
+    names = [status.getPath().getName() for status in fs.listStatus(pointers)] if fs.exists(pointers) else []
+    return [posixpath.join(path, VERSIONS, name) for name in sorted(names)]
+
+
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """Folder of the current version of the table at ``path``, if it has any."""
+    return next(reversed(table_versions(spark, path)), None)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The current version of the table at ``path``, or None when nothing has been written there yet."""
-    fs, pointers, _ = _hadoop(spark, posixpath.join(path, CURRENT))
-    if fs.exists(pointers):
-        versions = [status.getPath().getName() for status in fs.listStatus(pointers)]
-        if versions:
-            return spark.read.parquet(posixpath.join(path, VERSIONS, max(versions)))
+    folder = current_folder(spark, path)
+    if folder:
+        return spark.read.parquet(folder)
     if not path_exists(spark, path):
         return None
     try:
@@ -105,34 +116,39 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def key_bucket(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def merge_latest(updates: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Merge ``updates`` into the table at ``path``: per key, the latest row by ``order_by`` wins.
+
+    The table may have been written by a load, a merge or a stream.  Rows
+    without one of the columns in ``order_by`` count as older than all others.
+    Merging the same updates twice, or in any split into batches, gives the same
+    table.  The merged rows become a new version, so a merge that stops midway
+    leaves the table as it was.
+    """
+    newest = last_by(updates, keys, order_by)
+    current = read_table(updates.sparkSession, path)
+    if current is not None:
+        newest = last_by(current.unionByName(newest, allowMissingColumns=True), keys, order_by)
+    return replace_table(newest, path)
 
 
-def merge_latest(updates: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str],
-                 buckets: int = 64) -> DataFrame:
-    """Merge ``updates`` into the table at ``path``: per key, the latest row by ``order_by`` wins.
+def name_table(spark: SparkSession, path: str, database: str, name: str) -> None:
+    """Let ``database``.``name`` in Spark's catalog read the current version of the table at ``path``.
 
-    The table is partitioned into ``buckets`` hash buckets of the key.  Only
-    the buckets an update touches are read, merged and rewritten (dynamic
-    partition overwrite); the merged buckets are checkpointed first because
-    a job may not overwrite the files it is reading.  Merging the same
-    updates twice, or in any split into batches, gives the same table.
+    One statement moves an existing name to the new version, so a query by
+    name sees either version whole.  A name that stands for another table, or
+    for other columns, is refused.
     """
-    spark = updates.sparkSession
-    claim_table(spark, path)
-    newest = last_by(updates, keys, order_by).withColumn(BUCKET_COL, key_bucket(keys, buckets))
-    current = read_table(spark, path)
-    if current is None:
-        merged = newest
-    else:
-        touched = [r[0] for r in newest.select(BUCKET_COL).distinct().collect()]
-        if not touched:
-            return current.drop(BUCKET_COL)
-        existing = current.where(F.col(BUCKET_COL).isin(touched)).select(*newest.columns)
-        merged = last_by(existing.unionByName(newest), [*keys, BUCKET_COL], order_by)
-    merged = cut_lineage(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COL).parquet(path))
-    mark_table(spark, path)
-    return spark.read.parquet(path).drop(BUCKET_COL)
+    folder, full = current_folder(spark, path), f"`{database}`.`{name}`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    if not spark.catalog.tableExists(full):
+        spark.catalog.createTable(full, path=folder, source="parquet")
+        spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ('{TABLE_MARKER}' = '{path}')")
+        return
+    properties = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {full}").collect()}
+    if properties.get(TABLE_MARKER) != path:
+        raise ValueError(f"refusing to move {full}: it does not stand for the table at {path}")
+    if spark.table(full).dtypes != spark.read.parquet(folder).dtypes:
+        raise ValueError(f"the columns of {full} have changed: drop the name before loading them")
+    spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(full)

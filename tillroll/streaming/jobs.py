@@ -142,7 +142,7 @@ def stream_hourly_counts(spark: SparkSession, source: str, dates: DataFrame, tar
         merge_latest(batch.withColumn("_batch", F.lit(batch_id)), target, ["hour_start"], ["_batch"])
 
     _run(out.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return spark.read.parquet(target).drop("_batch", "_bucket")
+    return read_table(spark, target).drop("_batch")
 
 
 # --- stores -------------------------------------------------------------------
@@ -156,7 +156,7 @@ def stream_store_records(spark: SparkSession, source: str, target: str, checkpoi
         merge_store_replies(batch, target)
 
     _run(read_stream(spark, source, schema, max_files).writeStream.foreachBatch(merge), checkpoint)
-    return spark.read.parquet(target).drop("_bucket")
+    return read_table(spark, target)
 
 
 # --- sale times ---------------------------------------------------------------
