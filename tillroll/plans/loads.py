@@ -172,8 +172,17 @@ def finish_products(checked: DataFrame) -> DataFrame:
 
 
 def clean_products(listing: DataFrame) -> DataFrame:
-    """The product dimension, without the identifier check (for lazy use)."""
-    return finish_products(product_rows_before_check(listing))
+    """The product dimension for reports that clean the catalogue as they run.
+
+    A product code that stands in several rows would count its orders several
+    times, so it stops the report, as it stops the load.
+    """
+    rows = product_rows_before_check(listing)
+    others = [c for c in rows.columns if c != "product_code"]
+    per_code = rows.groupBy("product_code").agg(F.count("*").alias("_n"), F.min(F.struct(*others)).alias("_row"))
+    repeated = F.raise_error(F.concat(F.lit("product code repeats: "), F.col("product_code")))
+    only = per_code.select("product_code", F.when(F.col("_n") == 1, F.col("_row")).otherwise(repeated).alias("_row"))
+    return finish_products(only.select("product_code", "_row.*"))
 
 
 class IdentifierError(ValueError):
