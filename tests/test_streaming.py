@@ -4,6 +4,7 @@ import os
 import uuid
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll import tables
@@ -165,3 +166,36 @@ def test_store_stream_survives_restart(spark, sf001, scratch):
     cols = expected.columns
     assert sorted(map(tuple, streamed.select(*cols).collect()), key=repr) == \
         sorted(map(tuple, expected.collect()), key=repr)
+
+
+@pytest.fixture
+def few_partitions(spark):
+    """Every partition keeps state stores of its own, which take long to open for few rows."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_sales_are_dated_whichever_stream_is_ahead(spark, sf001, scratch, few_partitions):
+    """Either stream first, cut differently, stopped in between, and with rows that arrive again."""
+    orders, details = (tables.read_source(spark, sf001, t) for t in (tables.ORDERS, tables.DATE_DETAILS))
+    time = jobs.assemble_timestamp("year", "month", "day", "timestamp").alias("sale_time")
+    columns = ["index", "date_uuid", "sale_time", "user_uuid", "store_code", "product_code", "product_quantity"]
+    expected = loads.clean_orders(orders).join(loads.clean_date_times(details).select("date_uuid", time), "date_uuid").select(columns)
+    expected = sorted((tuple(r) for r in expected.collect()), key=repr)
+    for order_parts, time_parts, orders_first in ((3, 2, True), (2, 3, False)):
+        base = os.path.join(scratch, f"stream-{uuid.uuid4().hex}")
+        sides = [(split_into_files(orders, "level_0", os.path.join(base, "staged-orders"), order_parts), os.path.join(base, "orders")),
+                 (split_into_files(details, "row_label", os.path.join(base, "staged-times"), time_parts), os.path.join(base, "times-inbox"))]
+        ahead, behind = sides if orders_first else sides[::-1]
+        arrive(ahead[0], ahead[1])
+        arrive(behind[0][:1], behind[1])
+        run = lambda: jobs.stream_orders_with_times(spark, sides[0][1], sides[1][1], os.path.join(base, "job"), max_files=1)
+        first = run().count()
+        assert 0 < first < len(expected)
+        arrive(behind[0][1:], behind[1])
+        again = os.path.join(base, "again")
+        orders.limit(500).coalesce(1).write.parquet(again)
+        arrive([again], sides[0][1])
+        assert sorted((tuple(r) for r in run().select(columns).collect()), key=repr) == expected

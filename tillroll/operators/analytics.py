@@ -126,6 +126,25 @@ def next_event(df: DataFrame, group: Sequence[str], time_col: str, bucket: Colum
             .drop("_bucket", "_local_next", "_following"))
 
 
+def previous_row(df: DataFrame, group: Sequence[str], order: Sequence[str], bucket: Column,
+                 out_col: str = "previous") -> DataFrame:
+    """Add the row before, as a struct of the ``order`` columns, within ``group`` (NULL for the first).
+
+    ``bucket`` never decreases along ``order``.  The window runs per (group,
+    bucket), and the first row of a bucket takes the last row of the bucket
+    before it from a table with one row per bucket, so that a group with very
+    many rows is spread over tasks.
+    """
+    row = F.struct(*order)
+    keyed = df.withColumn("_bucket", bucket)
+    local = keyed.withColumn("_local", F.lag(row).over(Window.partitionBy(*group, "_bucket").orderBy(*order)))
+    lasts = keyed.groupBy(*group, "_bucket").agg(F.max(row).alias("_last"))
+    carried = lasts.withColumn(
+        "_carried", F.lag("_last").over(Window.partitionBy(*group).orderBy("_bucket"))).drop("_last")
+    return (local.join(carried, [*group, "_bucket"], "left")
+            .withColumn(out_col, F.coalesce("_local", "_carried")).drop("_bucket", "_local", "_carried"))
+
+
 def running_max_before(df: DataFrame, order_col: str, value_col: str, block_size: int = 1 << 20,
                        out_col: str = "max_before") -> DataFrame:
     """Add the largest ``value_col`` among rows earlier in ``order_col`` order.

@@ -151,18 +151,24 @@ def clean_stores(fetched: DataFrame, keep_missing: bool = False) -> DataFrame:
 
 # --- products ------------------------------------------------------------
 
-def product_rows_before_check(listing: DataFrame) -> DataFrame:
-    """Catalogue rows cleaned up to the identifier check (repeats removed)."""
-    df = null_tokens(listing)
-    df = df.withColumn("converted_weight", weight_to_kg("weight"))
-    df = drop_incomplete(df)
-    df = df.withColumns({
+def weigh_products(listing: DataFrame) -> DataFrame:
+    """Catalogue rows with missing values as NULL and the weight in kilograms."""
+    return null_tokens(listing).withColumn("converted_weight", weight_to_kg("weight"))
+
+
+def tidy_products(df: DataFrame) -> DataFrame:
+    """Normalise names and categories, read prices and dates."""
+    return df.withColumns({
         "product_name": normalize_text("product_name", case="lower", strip=True),
         "category": normalize_text("category", case="lower", strip=True),
         "product_price": parse_price("product_price"),
         "date_added": parse_mixed_dates("date_added", MIXED_DATE_FORMATS),
     })
-    return distinct_rows(df, ignore=["csv_row"])
+
+
+def product_rows_before_check(listing: DataFrame) -> DataFrame:
+    """Catalogue rows cleaned up to the identifier check (repeats removed)."""
+    return distinct_rows(tidy_products(drop_incomplete(weigh_products(listing))), ignore=["csv_row"])
 
 
 def finish_products(checked: DataFrame) -> DataFrame:

@@ -231,6 +231,32 @@ def stream_sale_times(spark: SparkSession, source: str, target: str, quarantine:
     return spark.read.parquet(target).select(*loads.DATE_COLUMNS)
 
 
+# --- orders and sale times together ---------------------------------------------
+
+def stream_orders_with_times(spark: SparkSession, orders: str, date_details: str, base: str,
+                             max_files: int | None = None) -> DataFrame:
+    """Join orders with their sale times while both arrive, whichever comes first.
+
+    Sale times are first cleaned into a table of their own, in which the first
+    arrival of each sale id wins; that table and the orders are then joined as
+    streams.  Both sides stay in the state store without a time limit, so no
+    sale is given up as late.  Each match is appended once, also after a restart.
+    """
+    order_schema = spark.read.parquet(orders).schema
+    times = _join(base, "times")
+    stream_sale_times(spark, date_details, times, _join(base, "quarantine"), _join(base, "times_checkpoint"), max_files)
+    # A batch of sale times repeated after a crash comes in new files with the same rows.
+    dated = read_stream(spark, times, spark.read.parquet(times).schema, max_files).select(
+        "date_uuid", assemble_timestamp("year", "month", "day", "timestamp").alias("sale_time")).where(
+        F.col("date_uuid").isNotNull()).dropDuplicates(["date_uuid"])
+    cleaned = clean_order_stream(read_stream(spark, orders, order_schema, max_files).where(F.col("date_uuid").isNotNull()))
+    sales = cleaned.join(dated, "date_uuid").select(
+        "index", "date_uuid", "sale_time", "user_uuid", "store_code", "product_code", "product_quantity")
+    target = _join(base, "sales")
+    _run(sales.writeStream.format("parquet").outputMode("append").option("path", target), _join(base, "sales_checkpoint"))
+    return spark.read.schema(sales.schema).parquet(target)
+
+
 # --- jobs over the landed sources -------------------------------------------------
 
 def _stream_dir(spark: SparkSession, name: str, source_dir: str, streamed: str, *joined: str) -> str:
@@ -292,3 +318,10 @@ def stream_date_times(spark: SparkSession, source_dir: str) -> DataFrame:
     base = _stream_dir(spark, "stream_date_times", source_dir, tables.DATE_DETAILS)
     return stream_sale_times(spark, tables.table_path(source_dir, tables.DATE_DETAILS), _join(base, "dim"),
                              _join(base, "quarantine"), _join(base, "checkpoint"))
+
+
+def stream_dated_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with their sale times, from the order stream and the sale-time stream."""
+    base = _stream_dir(spark, "stream_dated_sales", source_dir, tables.ORDERS, tables.DATE_DETAILS)
+    return stream_orders_with_times(spark, tables.table_path(source_dir, tables.ORDERS),
+                                    tables.table_path(source_dir, tables.DATE_DETAILS), base)
