@@ -4,7 +4,6 @@ import os
 import uuid
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from tillroll import tables
@@ -168,16 +167,7 @@ def test_store_stream_survives_restart(spark, sf001, scratch):
         sorted(map(tuple, expected.collect()), key=repr)
 
 
-@pytest.fixture
-def few_partitions(spark):
-    """Every partition keeps state stores of its own, which take long to open for few rows."""
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "2")
-    yield
-    spark.conf.set("spark.sql.shuffle.partitions", before)
-
-
-def test_sales_are_dated_whichever_stream_is_ahead(spark, sf001, scratch, few_partitions):
+def test_sales_are_dated_whichever_stream_is_ahead(spark, sf001, scratch):
     """Either stream first, cut differently, stopped in between, and with rows that arrive again."""
     orders, details = (tables.read_source(spark, sf001, t) for t in (tables.ORDERS, tables.DATE_DETAILS))
     time = jobs.assemble_timestamp("year", "month", "day", "timestamp").alias("sale_time")
