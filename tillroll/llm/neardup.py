@@ -142,7 +142,7 @@ def frequent_shingles(docs: DataFrame, sample: int = SAMPLE, least: int = FREQUE
     made = map_text(rows.distinct() if count <= sample else rows, [("shingles", "array<long>")],
                     lambda: lambda texts: [[shingle_set(t).astype(np.int64) for t in texts]])
     often = made.select(F.explode("shingles").alias("s")).groupBy("s").count().where(F.col("count") >= least)
-    return np.sort(np.array([row["s"] for row in often.toLocalIterator()], np.int64).astype(np.uint64))
+    return np.sort(np.array([row["s"] for row in often.select("s").collect()], np.int64).astype(np.uint64))
 
 
 def shared_segments(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -214,9 +214,9 @@ def _are_linked(x, y) -> bool:
 def verify_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The candidate pairs that are near duplicates, by their whole sets.
 
-    ``nodes`` gives for each ``fp`` one document; only texts of candidates are read again.
+    ``pairs`` is read twice, so it should be a stored table.  ``nodes`` gives for
+    each ``fp`` one document; only texts of candidates are read again.
     """
-    pairs = cut_lineage(pairs)
     wanted = pairs.select(F.col("a").alias("fp")).union(pairs.select("b")).distinct()
     ids = cut_lineage(nodes.join(wanted, "fp").select(F.col("doc_id").alias("id")).distinct())
     if ids.count() <= BROADCAST_IDS:
@@ -336,15 +336,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # each set against the pivot it meets most often: that links most copies of a text to one of them
     met = store(shared.where("rank > 1").groupBy("fp", "pivot").count(), "met-pivots")
     best = met.groupBy("fp").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
-    groups = connected_components(verify_links(
-        _compare(best.select(F.col("fp").alias("a"), "b"), nodes, "bits", _may_link), nodes, docs))
+    likely = cut_lineage(_compare(best.select(F.col("fp").alias("a"), "b"), nodes, "bits", _may_link))
+    groups = connected_components(verify_links(likely, nodes, docs))
     # then all texts that meet at a pivot: joining the closest ones leaves few groups in which all the rest can link
     members = met.select("pivot", "fp").union(met.select("pivot", F.col("pivot").alias("fp")).distinct())
+    joined = True
     for closest in (True, True, True, False):
+        if closest and not joined:  # the same candidates would come again
+            continue
         marked = members.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
             "pivot", "fp", F.coalesce("component", "fp").alias("group"))
-        new = verify_links(candidate_pairs(marked, nodes, closest), nodes, docs)
-        if not new.isEmpty():
+        pairs = cut_lineage(candidate_pairs(marked, nodes, closest))
+        if pairs.isEmpty():  # no text has a partner left outside its group
+            break
+        new = verify_links(pairs, nodes, docs)
+        joined = not new.isEmpty()
+        if joined:
             # groups stand for the links found before
             groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(new))
     return _number_groups(known, groups)
