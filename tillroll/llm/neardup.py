@@ -41,7 +41,7 @@ SHARED, UNION = 75, 100
 BANDS = np.array([1, *(6 << k for k in range(40))])
 #: Texts whose frequent shingles are left out of segments where enough others remain, and how many must share one.
 SAMPLE, FREQUENT = 20_000, 8
-#: Ids up to this number are broadcast when texts are looked up; more are joined by a shuffle.
+#: Ids and groups up to this number are broadcast when they are looked up; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 #: Texts of one side of a block at most, about, and rows that a task holds at once besides.
 BLOCK, CHUNK = 4096, 8192
@@ -340,12 +340,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = connected_components(verify_links(likely, nodes, docs))
     # then all texts that meet at a pivot: joining the closest ones leaves few groups in which all the rest can link
     members = met.select("pivot", "fp").union(met.select("pivot", F.col("pivot").alias("fp")).distinct())
+    near = F.broadcast if nodes.count() <= BROADCAST_IDS else lambda df: df
     joined = True
-    for closest in (True, True, True, False):
+    for closest in (True, True, False):
         if closest and not joined:  # the same candidates would come again
             continue
-        marked = members.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
-            "pivot", "fp", F.coalesce("component", "fp").alias("group"))
+        marked = cut_lineage(members.join(near(groups.withColumnRenamed("node", "fp")), "fp", "left").select(
+            "pivot", "fp", F.coalesce("component", "fp").alias("group")))
         pairs = cut_lineage(candidate_pairs(marked, nodes, closest))
         if pairs.isEmpty():  # no text has a partner left outside its group
             break
