@@ -5,6 +5,7 @@ import json
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll import tables
@@ -189,6 +190,27 @@ def test_fetch_resumes_with_keys_that_never_succeeded(spark, scratch):
     assert latest == {0: "x", 1: "x", 2: "x", 3: "y", 4: "x", 5: "x"}
 
 
+def breaking_service(url, headers, timeout):
+    """Made-up store service for the test: the call for store 17 ends the whole fetch."""
+    if url.endswith("/17"):
+        raise RuntimeError("the fetch was stopped")
+    return flaky_service(url, headers, timeout)
+
+
+def test_stopped_fetch_keeps_the_replies_of_finished_blocks(spark, scratch):
+    keys = spark.range(10, 30).withColumnRenamed("id", "store_number")
+    landed = fresh(scratch, "stopped")
+    options = {"partitions": 2, "backoff": 0.0, "block_size": 4}
+    with pytest.raises(Exception, match="the fetch was stopped"):
+        ingest.fetch_and_land(spark, keys, "http://service/stores/{key}", landed, transport=breaking_service, **options)
+    before = {r.store_number for r in spark.read.parquet(landed).collect()}
+    assert before and 17 not in before
+    after = ingest.fetch_and_land(spark, keys, "http://service/stores/{key}", landed, transport=healed_service, **options)
+    assert after.count() == 20  # no key was called again after its success
+    latest = {r.store_number: r.address for r in latest_successes(after).collect()}
+    assert latest == {key: "x" if key in before else "y" for key in range(10, 30)}
+
+
 def test_json_records_round_trip(spark, sf001, scratch):
     from tillroll.sources.files import read_json_table
     details = tables.read_source(spark, sf001, tables.DATE_DETAILS)

@@ -44,12 +44,13 @@ def read_card_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fetch_and_land(spark: SparkSession, keys: DataFrame, url_template: str, replies_path: str,
                    headers: dict[str, str] | None = None, transport=None, partitions: int = 8,
-                   **fetch_options) -> DataFrame:
+                   block_size: int = 10_000, **fetch_options) -> DataFrame:
     """Call the store service for every key that has not yet succeeded and land the replies.
 
     Replies already landed at ``replies_path`` are kept; keys with a
-    status-200 reply there are never called again, so a stopped fetch is
-    resumed by running this again.  Returns all landed replies.
+    status-200 reply there are never called again.  Replies land in blocks of
+    about ``block_size`` keys, so a fetch that is stopped and run again repeats
+    the calls of one block at most.  Returns all landed replies.
     """
     landed = read_table(spark, replies_path)
     todo = keys
@@ -59,10 +60,14 @@ def fetch_and_land(spark: SparkSession, keys: DataFrame, url_template: str, repl
     options = dict(fetch_options)
     if transport is not None:
         options["transport"] = transport
-    replies = fetch_records(todo, url_template, headers, partitions=partitions,
-                            key_col=keys.columns[0], **options)
     claim_table(spark, replies_path)
-    replies.write.mode("append").parquet(replies_path)
+    todo = cut_lineage(todo)  # what is still to be called must not change as replies land
+    key = keys.columns[0]
+    blocks = max(1, math.ceil(todo.count() / block_size))
+    for block in range(blocks):
+        part = todo.where(F.pmod(F.xxhash64(key), F.lit(blocks)) == block)
+        replies = fetch_records(part, url_template, headers, partitions=partitions, key_col=key, **options)
+        replies.write.mode("append").parquet(replies_path)
     mark_table(spark, replies_path)
     return spark.read.parquet(replies_path)
 
