@@ -1,4 +1,8 @@
-"""Streaming versions of the order, store and sale-time loads and reports."""
+"""Streaming versions of the order, store and sale-time loads and reports.
+
+Dimensions that a stream joins are written once when it starts, not cleaned
+again in every micro-batch.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +21,7 @@ from tillroll.plans import loads
 from tillroll.plans.ingest import merge_store_replies
 from tillroll.sources.sinks import claim_table, mark_table, merge_latest, read_table, replace_table
 from tillroll.plans.warehouse import Warehouse
-from tillroll.session import job_dir
+from tillroll.session import cut_lineage, job_dir
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_WATERMARK = "1 day"
@@ -93,8 +97,8 @@ def stream_monthly_revenue(spark: SparkSession, source: str, products: DataFrame
     use_rocksdb_state(spark)
     schema = spark.read.parquet(source).schema
     cleaned = clean_order_stream(read_stream(spark, source, schema, max_files))
-    joined = (cleaned.join(products.select("product_code", "product_price"), "product_code")
-              .join(dates.select("date_uuid", "year", "month"), "date_uuid"))
+    joined = (cleaned.join(cut_lineage(products.select("product_code", "product_price")), "product_code")
+              .join(cut_lineage(dates.select("date_uuid", "year", "month")), "date_uuid"))
     per_month = joined.groupBy("year", "month").agg(
         F.sum("product_quantity").cast("bigint").alias("units"),
         F.sum(F.col("product_price") * F.col("product_quantity")).cast("decimal(38,2)").alias("total_sales"))
@@ -108,8 +112,8 @@ def stream_daily_channels(spark: SparkSession, source: str, dates: DataFrame, re
     use_rocksdb_state(spark)
     schema = spark.read.parquet(source).schema
     cleaned = clean_order_stream(read_stream(spark, source, schema, max_files))
-    dated = cleaned.join(dates.select("date_uuid", assemble_date("year", "month", "day").alias("sale_date")),
-                         "date_uuid").where(F.col("sale_date").isNotNull())
+    days = dates.select("date_uuid", assemble_date("year", "month", "day").alias("sale_date"))
+    dated = cleaned.join(cut_lineage(days.where(F.col("sale_date").isNotNull())), "date_uuid")
     per_day = dated.groupBy("sale_date", sales_channel(F.col("store_code")).alias("channel")).agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("product_quantity").cast("bigint").alias("units"))
     _run(per_day.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(results)), checkpoint)
@@ -130,7 +134,8 @@ def stream_hourly_counts(spark: SparkSession, source: str, dates: DataFrame, tar
     schema = spark.read.parquet(source).schema
     cleaned = clean_order_stream(read_stream(spark, source, schema, max_files))
     sale_time = assemble_timestamp("year", "month", "day", "timestamp")
-    timed = cleaned.join(dates.select("date_uuid", ntz_as_utc_instant(sale_time).alias("event_time")), "date_uuid")
+    times = cut_lineage(dates.select("date_uuid", ntz_as_utc_instant(sale_time).alias("event_time")))
+    timed = cleaned.join(times, "date_uuid")
     hourly = (timed.where(F.col("event_time").isNotNull()).withWatermark("event_time", watermark)
               .groupBy(F.window("event_time", "1 hour")).agg(
                   F.count(F.lit(1)).alias("order_count"),
