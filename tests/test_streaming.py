@@ -94,32 +94,37 @@ def test_store_stream_matches_merge(spark, sf001):
     assert streamed == merged
 
 
-class FakeState:
-    """Stands in for Spark's group state in a direct call of the state function."""
+def test_first_arrival_streams_chunks(spark):
+    columns = ["timestamp", "month", "year", "day", "time_period", "date_uuid", "row_label", "_new"]
+    schema = "timestamp string, month int, year int, day int, time_period string, date_uuid string, row_label long, _new boolean"
 
-    def __init__(self, exists=False):
-        self.exists = exists
-        self.updated = None
+    def decide(labels, new):
+        rows = [("10:00:00", 1, 2020, 1, "Morning", "x", label, False) for label in labels]
+        marks = [(*[None] * 5, "x", None, True)] if new else []
+        out = jobs.mark_first_arrivals(spark.createDataFrame(rows + marks, schema).repartition(3))
+        assert out.columns == [*columns[:-1], "reason"]
+        return [(r.row_label, r.reason) for r in out.orderBy("row_label").collect()]
 
-    def update(self, value):
-        self.updated = value
+    assert decide([9, 7, 3, 12, 5], new=True) == [(3, None), *((label, "duplicate_uuid") for label in (5, 7, 9, 12))]
+    assert decide([1], new=False) == [(1, "duplicate_uuid")]
 
 
-def test_first_arrival_streams_chunks():
-    import pandas as pd
-
-    def chunk(labels):
-        return pd.DataFrame({"timestamp": "10:00:00", "month": 1, "year": 2020, "day": 1, "time_period": "Morning",
-                             "date_uuid": "x", "row_label": labels})
-
-    state = FakeState()
-    out = pd.concat(list(jobs._first_arrival(("x",), iter([chunk([9, 7]), chunk([3, 12]), chunk([5])]), state)))
-    kept = out[out["reason"].isna()]
-    assert kept["row_label"].tolist() == [3]
-    assert sorted(out[out["reason"] == "duplicate_uuid"]["row_label"]) == [5, 7, 9, 12]
-    assert state.updated == (True,)
-    seen = pd.concat(list(jobs._first_arrival(("x",), iter([chunk([1])]), FakeState(exists=True))))
-    assert seen["reason"].tolist() == ["duplicate_uuid"]
+def test_sale_ids_seen_before_a_restart_go_to_quarantine(spark, scratch):
+    base = os.path.join(scratch, f"stream-{uuid.uuid4().hex}")
+    inbox, quarantine = os.path.join(base, "inbox"), os.path.join(base, "quarantine")
+    schema = "row_label long, timestamp string, month string, year string, day string, time_period string, date_uuid string"
+    # made-up sale times: repeated ids, also without one, within and across arrivals
+    arrivals = [[(4, "a"), (2, "a"), (3, None), (5, None)], [(1, "a"), (6, "b"), (7, None), (8, "b")]]
+    for k, rows in enumerate(arrivals):
+        staged = os.path.join(base, f"part-{k}")
+        spark.createDataFrame([(label, f"10:00:0{label}", "1", "2020", "1", "Morning", key) for label, key in rows], schema) \
+            .coalesce(1).write.parquet(staged)
+        arrive([staged], inbox)
+        out = jobs.stream_sale_times(spark, inbox, os.path.join(base, "dim"), quarantine, os.path.join(base, "checkpoint"))
+    assert {(r.date_uuid, r.timestamp[-1]) for r in out.collect()} == {("a", "2"), (None, "3"), ("b", "6")}
+    assert out.count() == 3
+    again = spark.read.parquet(os.path.join(quarantine, "dup")).collect()
+    assert sorted(r.row_label for r in again) == [1, 4, 5, 7, 8]
 
 
 def test_hourly_counts_with_and_without_late_rows(spark, sf001, scratch):
