@@ -236,3 +236,25 @@ def test_batches_compare_rows_before_blanking_cards(spark, scratch):
     expected = loads.clean_orders(orders)
     assert rows_of(got, loads.ORDER_COLUMNS) == rows_of(expected, loads.ORDER_COLUMNS)
     assert got.count() == 3
+
+
+def test_whole_stored_orders_are_not_shuffled_for_a_later_batch(spark, scratch):
+    base = os.path.join(scratch, f"orders-{uuid.uuid4().hex}")
+    # made-up orders: each number comes again in the second half, one of them changed
+    rows = [(k, k % 50, "d", None, "u", "4111", "s", "p", None, 1 + (k == 99)) for k in range(100)]
+    orders = spark.createDataFrame(rows, "level_0 long, index long, date_uuid string, first_name string, user_uuid string, "
+                                         "card_number string, store_code string, product_code string, col_1 string, "
+                                         "product_quantity long").withColumn("last_name", F.lit(None).cast("string"))
+    ingest.load_orders_in_batches(orders, base, batches=2, stop_after=1)
+    hashed = orders.select(*ingest.ORDER_DEDUP_COLUMNS).withColumn(
+        ingest.ROW_HASH, F.xxhash64(*ingest.ORDER_DEDUP_COLUMNS))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        new = ingest._not_in_earlier_batches(spark, hashed, base, 1)
+        assert [(r["index"], r.product_quantity) for r in new.collect()] == [(49, 2)]
+        plan = new._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("BroadcastHashJoin") == 3 and plan.count("SortMergeJoin") == 1
+    assert ingest.load_orders_in_batches(orders, base, batches=2).count() == 51

@@ -196,9 +196,9 @@ def load_orders_in_batches(orders: DataFrame, target: str, batches: int = 8,
     ran = 0
 
     def new_rows(part: DataFrame) -> DataFrame:
-        rows = (drop_columns(part, loads.ORDER_DROPPED).select(*ORDER_DEDUP_COLUMNS).distinct()
-                .withColumn(ROW_HASH, F.xxhash64(*[F.col(c) for c in ORDER_DEDUP_COLUMNS])))
-        return _not_in_earlier_batches(spark, rows, target, b) if b > 0 else rows
+        rows = drop_columns(part, loads.ORDER_DROPPED).select(*ORDER_DEDUP_COLUMNS).withColumn(
+            ROW_HASH, F.xxhash64(*[F.col(c) for c in ORDER_DEDUP_COLUMNS]))
+        return _not_in_earlier_batches(spark, rows, target, b) if b > 0 else rows.distinct()
 
     def write(rows: DataFrame) -> None:
         cleaned = flag_and_null_invalid_cards(rows.withColumn("_source_card_number", F.col("card_number")))
@@ -218,8 +218,9 @@ def load_orders_in_batches(orders: DataFrame, target: str, batches: int = 8,
             upto = min(at + width, hi + 1)
             write(new_rows(orders.where((F.col("level_0") >= at) & (F.col("level_0") < upto))))
             at, b, ran = upto, b + 1, ran + 1
-    rest = cut_lineage(new_rows(orders.where(uncovered)))
-    if not rest.isEmpty():
+    late = orders.where(uncovered)
+    rest = None if late.isEmpty() else cut_lineage(new_rows(late))
+    if rest is not None and not rest.isEmpty():
         if stop_after is not None and ran >= stop_after:
             return None
         write(rest)
@@ -229,23 +230,32 @@ def load_orders_in_batches(orders: DataFrame, target: str, batches: int = 8,
 
 
 ROW_HASH = "_row_hash"
+#: Row hashes up to this number are broadcast when stored rows are looked up; more are joined by a shuffle.
+BROADCAST_HASHES = 1_000_000
 
 
 def _not_in_earlier_batches(spark: SparkSession, rows: DataFrame, target: str, batch: int) -> DataFrame:
-    """The rows of ``rows`` equal to no row stored by an earlier batch (NULLs compare equal)."""
+    """The distinct rows of ``rows`` equal to no row stored by an earlier batch (NULLs compare equal).
+
+    The hashes that both have are found first, from that column alone.  Whole
+    rows are then shuffled once, and stored ones only where their hash is met again.
+    """
     earlier = spark.read.parquet(target).where(F.col("batch") < batch)
-    seen_hashes = earlier.select(ROW_HASH)
-    unseen = rows.join(seen_hashes, ROW_HASH, "left_anti")
-    maybe_seen = rows.join(seen_hashes, ROW_HASH, "left_semi")
+    met = cut_lineage(rows.select(ROW_HASH).distinct().join(earlier.select(ROW_HASH), ROW_HASH, "left_semi"))
+    count = met.count()
+    if not count:
+        return rows.distinct()
+    if count <= BROADCAST_HASHES:
+        met = F.broadcast(met)
     stored = {c: ("_source_card_number" if c == "card_number" else c) for c in ORDER_DEDUP_COLUMNS}
-    earlier_rows = (earlier.join(maybe_seen.select(ROW_HASH).distinct(), ROW_HASH, "left_semi")
+    earlier_rows = (earlier.join(met, ROW_HASH, "left_semi")
                     .select(F.col(ROW_HASH).alias("_e_hash"),
                             *[F.col(src).alias(f"_e_{c}") for c, src in stored.items()]))
     same = (F.col(ROW_HASH) == F.col("_e_hash"))
     for c in ORDER_DEDUP_COLUMNS:
         same = same & F.col(c).eqNullSafe(F.col(f"_e_{c}"))
-    still_new = maybe_seen.join(earlier_rows, same, "left_anti")
-    return unseen.unionByName(still_new)
+    still_new = rows.join(met, ROW_HASH, "left_semi").distinct().join(earlier_rows, same, "left_anti")
+    return rows.join(met, ROW_HASH, "left_anti").distinct().unionByName(still_new)
 
 
 def _order_target(spark: SparkSession, source_dir: str) -> str:
