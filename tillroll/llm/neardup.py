@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import map_text, mix, read_table, sample_rows, store, window_hashes, word_hashes
+from tillroll.llm.texts import free_model, map_text, mix, read_table, sample_rows, store, window_hashes, word_hashes
 from tillroll.operators.components import connected_components
 from tillroll.session import cut_lineage
 
@@ -151,6 +151,7 @@ def shared_segments(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     A task emits the signatures of equal sets once, so that copies never pile up.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_model()
         seen: set[int] = {0}
         for batch in batches:
             keys, values = [], []
@@ -187,6 +188,7 @@ def shared_segments(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 def _compare(pairs: DataFrame, sides: DataFrame, value: str, accept) -> DataFrame:
     """Pairs ``a``, ``b`` whose two values, looked up by ``fp``, are accepted."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_model()
         for batch in batches:
             keep = [accept(x.as_buffer(), y.as_buffer()) for x, y in zip(batch.column(2), batch.column(3))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -280,6 +282,7 @@ def candidate_pairs(members: DataFrame, nodes: DataFrame, closest: bool) -> Data
     proposes only the most similar partner that it meets at a pivot.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_model()
         held, rows = [], 0
         for batch in batches:
             held.append(batch)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Callable, Iterator
 
@@ -43,11 +44,24 @@ def worker_model(build: Callable, *args):
     A worker keeps one model: another one, or a task of ``map_text`` without any, frees it.
     """
     if (build, args) not in _kept:
-        _kept.clear()
+        free_model()
         _kept[build, args] = build(*args)
     return _kept[build, args]
 
 
+def free_model() -> None:
+    """Drop the model that this worker process keeps, and give unused memory back to the system.
+
+    A task must call this function, not clear ``_kept``: Spark sends a task's own
+    code with copies of the variables that it names.
+    """
+    _kept.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library keeps freed memory otherwise
+    if trim:
+        trim(0)
+
+
 def set_columns_aside(df: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """Rename all columns but ``used``, so that columns added later can't clash with them.
 
@@ -75,7 +89,7 @@ def map_text(df: DataFrame, fields: list[tuple[str, str]], make: Callable[[], Ca
         from pyspark.sql.pandas.types import to_arrow_type
         arrow = [to_arrow_type(kind) for kind in kinds]
         if not model:
-            _kept.clear()
+            free_model()
         run = make(worker_model(*model)) if model else make()
         for batch in batches:
             for part in slices(batch, len(keep)):
