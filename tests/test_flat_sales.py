@@ -47,6 +47,16 @@ def test_subtotals_equal_separate_sums(sales):
     assert flat_sales.summarise_sales(sales.limit(0)).collect() == []
 
 
+def test_each_buyer_is_marked_once_for_every_level(spark):
+    rows = [(c, t, k, u) for u in ("a", "b", None) for c in ("GB", None) for t in ("Local", "Outlet", None) for k in ("toys", None)
+            if (u, t) != ("b", "Outlet")]
+    marked = flat_sales.mark_buyers(spark.createDataFrame(rows, [*flat_sales.LEVELS, "user_uuid"])).collect()
+    assert sorted((tuple(r[:4]) for r in marked), key=repr) == sorted(rows, key=repr)
+    for level in range(8):
+        kept = lambda r: (r[3], *(None if level >> 2 - i & 1 else (r[i],) for i in range(3)))
+        assert sorted((kept(r) for r in marked if r["_buyers"][level]), key=repr) == sorted({kept(r) for r in rows if r[3]}, key=repr)
+
+
 def test_missing_keys_are_spread_over_tasks(spark):
     fact = spark.range(1000).selectExpr("id as index", "if(id < 10, string(id), null) as code")
     dimension = spark.createDataFrame([("1", "one"), (None, "none")], "code string, name string")

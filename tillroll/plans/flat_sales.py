@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import assemble_timestamp
@@ -51,20 +51,52 @@ def flat_sales(wh: Warehouse) -> DataFrame:
         (F.col("product_price") * F.col("product_quantity")).cast("decimal(38,2)").alias("revenue"))
 
 
+def mark_buyers(per_buyer: DataFrame) -> DataFrame:
+    """Adds ``_buyers``: for each level, by its grouping id, 1 on one row of every buyer and combination, else 0.
+
+    ``per_buyer`` holds each combination of a buyer once.  The rows of a buyer
+    are put in three orders whose leading columns are all the levels, so that
+    no row has to be repeated for each level.
+    """
+    country, store_type, category = LEVELS
+    marked, marks = per_buyer, {0: F.lit(True)}
+    for order, lengths in [((country, store_type, category), (0, 1, 2)), ((store_type, category, country), (1, 2)),
+                           ((category, country, store_type), (1, 2))]:
+        before = f"_before_{order[0]}"
+        rows = Window.partitionBy("user_uuid").orderBy(*order)
+        marked = marked.withColumn(before, F.lag(F.struct(*order)).over(rows))
+        for length in lengths:
+            level = sum(1 << place for place, column in enumerate(reversed(LEVELS)) if column in order[length:])
+            marks[level] = F.col(before).isNull()
+            for column in order[:length]:
+                marks[level] |= ~F.col(before)[column].eqNullSafe(F.col(column))
+            marked = marked.withColumn(f"_first_{level}", marks[level])
+            marks[level] = F.col(f"_first_{level}")
+        marked = marked.drop(before)
+    known = F.col("user_uuid").isNotNull()
+    return marked.select(*per_buyer.columns, F.array(
+        *[(known & marks[level]).cast("bigint") for level in sorted(marks)]).alias("_buyers"))
+
+
 def summarise_sales(sales: DataFrame) -> DataFrame:
     """Orders, units, buyers and revenue for each combination of country, store type and category, and all subtotals.
 
     A totalled column is NULL and has its flag set; NULL without the flag is an
     unknown value.  Orders are first reduced to one row per combination and
-    buyer, so that levels are formed from far fewer rows, and buyers are
-    counted anew on every level.
+    buyer, where each buyer is marked once for every level, and then to one row
+    per combination, so that the subtotals are formed from very few rows.
     """
     per_buyer = sales.groupBy(*LEVELS, "user_uuid").agg(
         F.count("*").alias("_orders"), F.sum("product_quantity").alias("_units"), F.sum("revenue").alias("_revenue"))
-    return per_buyer.cube(*LEVELS).agg(
+    levels = range(1 << len(LEVELS))
+    combined = mark_buyers(per_buyer).groupBy(*LEVELS).agg(
+        F.sum("_orders").alias("_orders"), F.sum("_units").alias("_units"), F.sum("_revenue").alias("_revenue"),
+        *[F.sum(F.col("_buyers")[level]).alias(f"_buyers_{level}") for level in levels])
+    return combined.cube(*LEVELS).agg(
         *[(F.grouping(column) == 1).alias(flag) for column, flag in LEVELS.items()],
         F.sum("_orders").alias("order_count"), F.sum("_units").cast("bigint").alias("units"),
-        F.count_distinct("user_uuid").alias("buyers"), F.sum("_revenue").cast("decimal(38,2)").alias("total_sales"))
+        F.array(*[F.sum(f"_buyers_{level}") for level in levels])[F.grouping_id().cast("int")].alias("buyers"),
+        F.sum("_revenue").cast("decimal(38,2)").alias("total_sales"))
 
 
 def publish_flat_sales(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
