@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.plans import card_travel, customers
 from tillroll.plans.warehouse import Warehouse
@@ -36,6 +37,13 @@ def test_companions_count_every_customer(spark, block):
     assert customers.companions(orders.limit(0), products).collect() == []
 
 
+def test_pairs_are_spread_by_their_number(spark):
+    bought = spark.range(60).selectExpr("'all' as user_uuid", "concat('p', id) as product_code")
+    pairs = customers.count_common_customers(bought, block=8, task_pairs=100)
+    per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60 * 59 // 2 and len(per_task) > 12 and max(per_task) < 250
+
+
 def test_companions_of_all_products(spark, sf001):
     wh = Warehouse(spark, sf001)
     known = {r.product_code for r in wh.products.collect()}

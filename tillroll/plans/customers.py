@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,24 +13,41 @@ from tillroll.session import cut_lineage
 
 # Products of one customer that are paired in one step.
 BLOCK = 256
+# Pairs of products that one task forms or counts, about.
+TASK_PAIRS = 1_000_000
 
 
-def count_common_customers(bought: DataFrame, block: int = BLOCK) -> DataFrame:
+def count_common_customers(bought: DataFrame, block: int = BLOCK, task_pairs: int = TASK_PAIRS) -> DataFrame:
     """Distinct customers who bought both products, for each pair ``product_code`` < ``other_code``.
 
     ``bought`` holds each (user_uuid, product_code) once.  A customer's products
     are cut into blocks and every two blocks meet under a key of their own, so
     the pairs of a customer who bought nearly everything are formed by many
     tasks.  Pairs are counted where they are formed before they are shuffled.
+    They can be far more than the rows of ``bought``, so their number, not the
+    size of the input, decides over how many tasks they are spread.
     """
-    blocks = bought.groupBy("user_uuid").agg(F.ceil(F.count(F.lit(1)) / block).alias("_blocks"))
-    placed = bought.join(blocks, "user_uuid").withColumn("_own", F.pmod(F.xxhash64("product_code"), F.col("_blocks")))
-    meeting = placed.withColumn("_met", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)))
-    left = meeting.select("user_uuid", F.col("_own").alias("_a"), F.col("_met").alias("_b"), "product_code")
-    right = meeting.select("user_uuid", F.col("_met").alias("_a"), F.col("_own").alias("_b"),
-                           F.col("product_code").alias("other_code"))
-    pairs = left.join(right, ["user_uuid", "_a", "_b"]).where(F.col("product_code") < F.col("other_code"))
-    return pairs.groupBy("product_code", "other_code").agg(F.count(F.lit(1)).alias("common_customers"))
+    size = F.count(F.lit(1))
+    baskets = bought.groupBy("user_uuid").agg(size.alias("_size"), F.ceil(size / block).alias("_blocks"))
+    pairs = baskets.agg(F.sum(F.col("_size").cast("double") * (F.col("_size") - 1) / 2)).first()[0] or 0
+    tasks = max(bought.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / task_pairs))
+    # One customer's rows are spread before they are repeated for each block.
+    placed = (bought.join(baskets, "user_uuid").repartition(tasks, "user_uuid", "product_code")
+              .withColumn("_own", F.pmod(F.xxhash64("product_code"), F.col("_blocks"))))
+    meeting = placed.withColumn("_met", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1))).select(
+        "user_uuid", "product_code", "_own", F.least("_own", "_met").alias("_a"), F.greatest("_own", "_met").alias("_b"))
+    # Several slices for each task, so that tasks get about equally many.
+    sliced = meeting.withColumn("_slice", F.pmod(F.xxhash64("user_uuid", "_a", "_b"), F.lit(16 * tasks)))
+    of = lambda side: F.collect_list(F.when(F.col("_own") == F.col(side), F.col("product_code")))
+    met = sliced.repartition(tasks, "_slice").groupBy("_slice", "user_uuid", "_a", "_b").agg(
+        of("_a").alias("_left"), of("_b").alias("_right"))
+    formed = (met.select("_slice", "_a", "_b", "_right", F.explode("_left").alias("_one"))
+              .select("_slice", "_a", "_b", "_one", F.explode("_right").alias("_two"))
+              .where((F.col("_a") < F.col("_b")) | (F.col("_one") < F.col("_two"))))
+    counted = formed.groupBy("_slice", F.least("_one", "_two").alias("product_code"),
+                             F.greatest("_one", "_two").alias("other_code")).agg(F.count(F.lit(1)).alias("_customers"))
+    return counted.repartition(tasks, "product_code", "other_code").groupBy("product_code", "other_code").agg(
+        F.sum("_customers").alias("common_customers"))
 
 
 def companions(orders: DataFrame, products: DataFrame, k: int = 5, block: int = BLOCK) -> DataFrame:
